@@ -64,3 +64,27 @@ def score_batch(batch: pa.RecordBatch, buckets_col: str, keep: Sequence[str], pa
         prob_arrays.append(pa.array(values_p, type=pa.float64(), mask=mask))
     names = list(keep) + list(score_names)
     return pa.RecordBatch.from_arrays(columns + [prediction] + prob_arrays, names)
+
+
+def first_delivery_state(key, frames, state, output_columns: Sequence[str], hold_seconds: float):
+    """Stateful dedup step for one post id: emit its earliest delivery once.
+
+    ``state`` holds the received-at time (epoch seconds) of the emitted
+    delivery. It is dropped once the event-time watermark has passed that
+    time plus ``hold_seconds``, after which no redelivery can arrive.
+    """
+    import pandas as pd
+
+    if state.hasTimedOut:
+        state.remove()
+        return
+    batch = pd.concat(list(frames), ignore_index=True)
+    if state.exists or batch.empty:
+        return
+    batch = batch.sort_values(["received_at", "_seq"], kind="mergesort")
+    first = batch.iloc[[0]]
+    received = pd.Timestamp(first["received_at"].iloc[0])
+    epoch_ms = int(received.value // 1_000_000)
+    state.update((epoch_ms,))
+    state.setTimeoutTimestamp(epoch_ms + int(hold_seconds * 1000))
+    yield first[list(output_columns)]
