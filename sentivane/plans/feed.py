@@ -101,3 +101,58 @@ def scored_parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Label and text of stored posts of either layout, read by column name."""
     return read_stored_posts(spark, [Inputs(spark, folder).path("stored_posts")])
 
+
+
+# Reference SQL (DuckDB) stating the same results over the tables as views.
+
+KEYWORD_FILTER_SQL = r"""
+WITH kw AS (
+  SELECT DISTINCT regexp_extract_all(lower(regexp_replace(keyword,
+           '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), '[\p{L}\p{Nd}]+') AS words
+  FROM tracked_keywords),
+posts AS (
+  SELECT *, regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+') AS pw FROM post_feed)
+SELECT post_id, user_id, created_at, lang, text FROM posts
+WHERE text IS NOT NULL
+  AND EXISTS (SELECT 1 FROM kw WHERE len(kw.words) > 0 AND list_has_all(posts.pw, kw.words))
+"""
+
+LANGUAGE_FILTER_SQL = r"""
+SELECT post_id, lang, text FROM post_feed WHERE lang = 'en'
+"""
+
+NONEMPTY_FILTER_SQL = r"""
+SELECT post_id, text FROM post_feed WHERE text IS NOT NULL AND text <> ''
+"""
+
+POST_PROJECTION_SQL = r"""
+SELECT post_id, text, created_at, latitude, longitude FROM post_feed
+"""
+
+LATE_ARRIVALS_SQL = r"""
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 600000000) AS late,
+       max((epoch_us(received_at) - epoch_us(created_at)) / 1e6) AS max_delay_s
+FROM post_feed GROUP BY 1
+"""
+
+DUPLICATE_DELIVERIES_SQL = r"""
+SELECT post_id, count(*) AS deliveries,
+       count(*) - count(DISTINCT (user_id, created_at, received_at, lang, text, latitude, longitude))
+         AS exact_copies,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM post_feed GROUP BY post_id HAVING count(*) > 1
+"""
+
+LANGUAGE_MIX_SQL = r"""
+SELECT lang, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS authors,
+       count(DISTINCT CASE WHEN text IS NULL
+             OR regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = ''
+             THEN post_id END) AS empty
+FROM post_feed GROUP BY lang
+"""
+
+SCORED_PARQUET_SCAN_SQL = r"""
+SELECT label, text FROM stored_posts
+"""

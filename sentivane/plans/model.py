@@ -221,3 +221,125 @@ def class_top_terms(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
         result = result.unionByName(part)
     order = Window.partitionBy("label").orderBy(F.col("lift").desc(), F.col("term"))
     return result.select("label", F.row_number().over(order).alias("rank"), "term", "lift")
+
+
+# Reference SQL (DuckDB) stating the same results over the tables as views.
+# Shared pieces: Java-style trim, the accepted-row rule, classifier terms and
+# the bucket hash (31 * h + code, modulo 2^20, character by character).
+
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+_ACCEPTED = r"""
+SELECT post_ref,
+       CASE {pol} WHEN '0' THEN 0.0 WHEN '1' THEN 1.0 WHEN '2' THEN 2.0 WHEN '4' THEN 1.0 END
+         AS label,
+       lower({txt}) AS text
+FROM {{table}}
+WHERE {pol} IN ('0', '1', '2', '4') AND text IS NOT NULL AND {txt} <> ''
+""".format(pol=_TRIM.format(x="polarity"), txt=_TRIM.format(x="text"))
+
+_TERMS = r"""
+list_concat(k, list_filter([
+  CASE WHEN len(k) >= 2 THEN k[1] || ' ' || k[2] END,
+  CASE WHEN len(k) >= 3 THEN k[2] || ' ' || k[3] END,
+  CASE WHEN len(k) >= 4 THEN k[3] || ' ' || k[4] END], lambda g: g IS NOT NULL))
+"""
+
+_KEPT = r"""
+list_filter(regexp_extract_all(
+  translate(regexp_replace(
+    regexp_replace({x}, '(https?://)?[0-9a-z.-]+\.[a-z.]{{2,6}}[/A-Za-z0-9_.-]*', '', 'g'),
+    '[a-z0-9_.-]+@[0-9a-z.-]+\.[a-z.]{{2,6}}', '', 'g'), '#@()-,_.:;', ''),
+  '[A-Za-z0-9_'']+'), lambda t: NOT list_contains(sw, t))
+"""
+
+_BUCKET = ("list_reduce(list_transform(string_split(term, ''), lambda c: ascii(c)), "
+           "lambda h, c: (h * 31 + c) % 1048576, 0)")
+
+LABELLED_CSV_SCAN_SQL = _ACCEPTED.format(table="train_posts")
+
+LABELLED_ROW_REJECTS_SQL = r"""
+SELECT source, polarity, post_ref, text, reason FROM (
+  SELECT 'train' AS source, *, 
+         CASE WHEN text IS NULL THEN 'missing_text'
+              WHEN {pol} NOT IN ('0', '1', '2', '4') OR polarity IS NULL THEN 'bad_polarity'
+              WHEN {txt} = '' THEN 'empty_text' END AS reason
+  FROM train_posts
+  UNION ALL
+  SELECT 'holdout' AS source, *,
+         CASE WHEN text IS NULL THEN 'missing_text'
+              WHEN {pol} NOT IN ('0', '1', '2', '4') OR polarity IS NULL THEN 'bad_polarity'
+              WHEN {txt} = '' THEN 'empty_text' END AS reason
+  FROM holdout_posts)
+WHERE reason IS NOT NULL
+""".format(pol=_TRIM.format(x="polarity"), txt=_TRIM.format(x="text"))
+
+UNION_EXAMPLES_SQL = """
+SELECT 'train' AS source, * FROM ({train})
+UNION ALL
+SELECT 'holdout' AS source, * FROM ({holdout})
+""".format(train=_ACCEPTED.format(table="train_posts"),
+           holdout=_ACCEPTED.format(table="holdout_posts"))
+
+_MODEL_CTES = """
+stops AS (SELECT list(DISTINCT word) AS sw FROM stop_words),
+acc AS ({train}),
+ex AS (SELECT label, {terms} AS terms FROM (SELECT label, {kept} AS k FROM acc, stops)),
+classes AS (SELECT label, count(*) AS n_docs, CAST(sum(len(terms)) AS BIGINT) AS n_terms
+            FROM ex GROUP BY label),
+tot AS (SELECT sum(n_docs) AS n, count(*) AS c FROM classes),
+cls AS (SELECT label, n_docs, n_terms,
+               ln(n_docs + 1.0) - ln((SELECT n FROM tot) + (SELECT c FROM tot)) AS prior,
+               ln(n_terms + 1048576.0) AS log_den FROM classes),
+counts AS (SELECT label, bucket, count(*) AS tf FROM (
+             SELECT label, {bucket} AS bucket FROM (SELECT label, unnest(terms) AS term FROM ex))
+           GROUP BY label, bucket)
+""".format(train=_ACCEPTED.format(table="train_posts"), terms=_TERMS,
+           kept=_KEPT.format(x="text"), bucket=_BUCKET)
+
+NAIVE_BAYES_FIT_SQL = """
+WITH {ctes}
+SELECT counts.label, CAST(bucket AS INTEGER) AS bucket, CAST(tf AS BIGINT) AS tf, n_docs, n_terms,
+       prior, ln(tf + 1.0) - log_den AS weight
+FROM counts JOIN cls USING (label)
+""".format(ctes=_MODEL_CTES)
+
+_HOLDOUT_SCORES = """
+WITH {ctes},
+hold AS (SELECT row_number() OVER () AS row_no, * FROM ({holdout})),
+hterms AS (SELECT row_no, label, text, {terms} AS terms
+           FROM (SELECT row_no, label, text, {kept} AS k FROM hold, stops)),
+hb AS (SELECT row_no, {bucket} AS bucket FROM (SELECT row_no, unnest(terms) AS term FROM hterms)),
+scores AS (
+  SELECT h.row_no, h.label AS actual, h.text, c.label AS cls,
+         c.prior + len(h.terms) * (0.0 - c.log_den)
+           + coalesce((SELECT sum(ln(ct.tf + 1.0)) FROM hb JOIN counts ct
+                       ON ct.bucket = hb.bucket AND ct.label = c.label
+                       WHERE hb.row_no = h.row_no), 0.0) AS score
+  FROM hterms h CROSS JOIN cls c),
+ranked AS (
+  SELECT *, max(score) OVER (PARTITION BY row_no) AS best FROM scores),
+pred AS (
+  SELECT row_no, actual, text,
+         min(cls) FILTER (WHERE score >= best - 1e-9) AS prediction,
+         sum(CASE WHEN cls = 0 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_negative,
+         sum(CASE WHEN cls = 1 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_positive,
+         sum(CASE WHEN cls = 2 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_neutral
+  FROM ranked GROUP BY row_no, actual, text)
+""".format(ctes=_MODEL_CTES, holdout=_ACCEPTED.format(table="holdout_posts"), terms=_TERMS,
+           kept=_KEPT.format(x="text"), bucket=_BUCKET)
+
+HOLDOUT_SCORING_SQL = _HOLDOUT_SCORES + """
+SELECT row_no, actual AS label, text, prediction, p_negative, p_positive, p_neutral FROM pred
+"""
+
+ACCURACY_SQL = _HOLDOUT_SCORES + """
+SELECT count(*) AS test_rows, count(*) FILTER (WHERE prediction = actual) AS correct,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE prediction = actual) / count(*) END AS accuracy
+FROM pred
+"""
+
+CONFUSION_MATRIX_SQL = _HOLDOUT_SCORES + """
+SELECT actual AS label, prediction, count(*) AS rows FROM pred GROUP BY 1, 2
+"""

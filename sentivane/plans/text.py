@@ -77,3 +77,78 @@ def label_names(spark: SparkSession, folder: str) -> DataFrame:
     return labels.select("label", rec.label_name("label").alias("name"),
                          rec.label_title("label").alias("title"))
 
+
+
+# Reference SQL (DuckDB) stating the same results over the tables as views.
+
+STRIP_URLS_SQL = r"""
+SELECT post_id,
+       regexp_replace(text, '(https?://)?[0-9a-z.-]+\.[a-z.]{2,6}[/A-Za-z0-9_.-]*', '', 'g')
+         AS text_out
+FROM post_feed
+"""
+
+STRIP_EMAILS_SQL = r"""
+SELECT post_id,
+       regexp_replace(
+         regexp_replace(text, '(https?://)?[0-9a-z.-]+\.[a-z.]{2,6}[/A-Za-z0-9_.-]*', '', 'g'),
+         '[a-z0-9_.-]+@[0-9a-z.-]+\.[a-z.]{2,6}', '', 'g') AS text_out
+FROM post_feed
+"""
+
+STRIP_PUNCTUATION_SQL = r"""
+SELECT post_id, translate(text, '#@()-,_.:;', '') AS text_out FROM post_feed
+"""
+
+TOKENIZE_SQL = r"""
+SELECT post_id,
+       regexp_extract_all(
+         translate(regexp_replace(
+           regexp_replace(text, '(https?://)?[0-9a-z.-]+\.[a-z.]{2,6}[/A-Za-z0-9_.-]*', '', 'g'),
+           '[a-z0-9_.-]+@[0-9a-z.-]+\.[a-z.]{2,6}', '', 'g'), '#@()-,_.:;', ''),
+         '[A-Za-z0-9_'']+') AS tokens
+FROM post_feed
+"""
+
+EXTRACT_TERMS_SQL = r"""
+WITH stops AS (SELECT list(DISTINCT word) AS sw FROM stop_words),
+kept AS (
+  SELECT post_id,
+         CASE WHEN text IS NULL THEN NULL ELSE list_filter(
+           regexp_extract_all(
+             translate(regexp_replace(
+               regexp_replace(text, '(https?://)?[0-9a-z.-]+\.[a-z.]{2,6}[/A-Za-z0-9_.-]*', '', 'g'),
+               '[a-z0-9_.-]+@[0-9a-z.-]+\.[a-z.]{2,6}', '', 'g'), '#@()-,_.:;', ''),
+             '[A-Za-z0-9_'']+'),
+           lambda t: NOT list_contains(sw, t)) END AS k
+  FROM post_feed, stops)
+SELECT post_id,
+       CASE WHEN k IS NULL THEN NULL ELSE list_concat(k, list_filter([
+         CASE WHEN len(k) >= 2 THEN k[1] || ' ' || k[2] END,
+         CASE WHEN len(k) >= 3 THEN k[2] || ' ' || k[3] END,
+         CASE WHEN len(k) >= 4 THEN k[3] || ' ' || k[4] END], lambda g: g IS NOT NULL)) END AS terms
+FROM kept
+"""
+
+NORMALIZE_TEXT_SQL = r"""
+SELECT post_ref, lower(regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS text_norm
+FROM train_posts
+"""
+
+CLEAN_TEXT_SQL = r"""
+SELECT text,
+       CASE WHEN c = '' THEN NULL
+            ELSE regexp_replace(c, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') END AS cleaned
+FROM (SELECT text,
+             translate(regexp_replace(
+               regexp_replace(text, '(https?://)?[0-9a-z.-]+\.[a-z.]{2,6}[/A-Za-z0-9_.-]*', '', 'g'),
+               '[a-z0-9_.-]+@[0-9a-z.-]+\.[a-z.]{2,6}', '', 'g'), '#@()-,_.:;', '') AS c
+      FROM stored_posts)
+"""
+
+LABEL_NAMES_SQL = r"""
+SELECT label,
+       CASE label WHEN 0 THEN 'negative' WHEN 1 THEN 'positive' WHEN 2 THEN 'neutral' END AS name,
+       CASE label WHEN 0 THEN 'Negative' WHEN 1 THEN 'Positive' WHEN 2 THEN 'Neutral' END AS title
+FROM (SELECT DISTINCT label FROM stored_posts)
+"""
