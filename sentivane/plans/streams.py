@@ -17,13 +17,21 @@ from sentivane.operators.bayes import NaiveBayesModel
 from sentivane.operators.evaluation import prediction_report
 from sentivane.plans.common import Inputs, trained_model
 from sentivane.session import run_dir
-from sentivane.sources.tables import POST_SCHEMA
+from sentivane.sources.tables import POST_SCHEMA, STORED_SCHEMA
 from sentivane.streaming import jobs as sj
-from sentivane.streaming.feed import batch_writer, post_stream, read_batches, run_to_end
+from sentivane.streaming.feed import (
+    batch_writer,
+    feed_location,
+    post_stream,
+    read_batches,
+    run_to_end,
+)
 
 
-#: File name of the feed inside a folder of tables.
-FEED_GLOB = "post_feed.parquet"
+def _feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+          with_position: bool = False) -> DataFrame:
+    watched, name = feed_location(Inputs(spark, folder).path("post_feed"))
+    return post_stream(spark, watched, name, max_files_per_trigger, with_position)
 
 
 def _folders(spark: SparkSession, name: str, base: str | None) -> tuple[str, str]:
@@ -35,7 +43,7 @@ def post_stream_source(spark: SparkSession, folder: str, base: str | None = None
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Every feed row exactly once, as delivered by the stream."""
     out, checkpoint = _folders(spark, "post_stream", base)
-    stream = post_stream(spark, folder, FEED_GLOB, max_files_per_trigger)
+    stream = _feed(spark, folder, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(batch_writer(out))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
@@ -46,12 +54,12 @@ def stream_featurize(spark: SparkSession, folder: str, base: str | None = None)
     """Bucket counts of every streamed row with non-empty text."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_features", base)
-    stream = post_stream(spark, folder, FEED_GLOB, with_position=True)
+    stream = _feed(spark, folder, with_position=True)
     features = sj.featurize_stream(stream, inputs.settings())
     query = (features.writeStream.foreachBatch(batch_writer(out))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
-    return read_batches(spark, out)
+    return read_batches(spark, out, features.schema)
 
 
 def _model(inputs: Inputs) -> NaiveBayesModel:
@@ -62,19 +70,20 @@ def stream_predict(spark: SparkSession, folder: str, base: str | None = None) ->
     """Prediction and probabilities of every streamed row with non-empty text."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_predictions", base)
-    stream = post_stream(spark, folder, FEED_GLOB)
+    stream = _feed(spark, folder)
     scored = sj.predict_stream(stream, _model(inputs), keep=("post_id", "text", "created_at"))
-    query = (scored.drop("text").writeStream.foreachBatch(batch_writer(out))
+    rows = scored.drop("text")
+    query = (rows.writeStream.foreachBatch(batch_writer(out))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
-    return read_batches(spark, out)
+    return read_batches(spark, out, rows.schema)
 
 
 def stream_batch_report(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """The union of the per-batch prediction reports of the scored stream."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_reports", base)
-    stream = post_stream(spark, folder, FEED_GLOB)
+    stream = _feed(spark, folder)
     scored = sj.predict_stream(stream, _model(inputs), keep=("post_id", "text"))
     query = (scored.writeStream.foreachBatch(batch_writer(out, prediction_report))
              .option("checkpointLocation", checkpoint).start())
@@ -86,19 +95,19 @@ def stream_dedup_posts(spark: SparkSession, folder: str, base: str | None = None
     """The first delivery of every post id, from the stream."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_dedup", base)
-    stream = post_stream(spark, folder, FEED_GLOB, with_position=True)
+    stream = _feed(spark, folder, with_position=True)
     firsts = sj.dedup_stream(stream)
     query = (firsts.writeStream.outputMode("append").foreachBatch(batch_writer(out))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
-    return read_batches(spark, out)
+    return read_batches(spark, out, firsts.schema)
 
 
 def stream_keyword_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Distinct posts per tracked keyword, counted by the stream; unmatched keywords give 0."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_keywords", base)
-    stream = post_stream(spark, folder, FEED_GLOB)
+    stream = _feed(spark, folder)
     counts = sj.keyword_count_stream(stream, inputs.keywords)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -120,12 +129,12 @@ def live_scoring_job(spark: SparkSession, folder: str, base: str | None = None,
     """Score English keyword posts in micro-batches and append them to stored posts."""
     inputs = Inputs(spark, folder)
     root = (base or run_dir(spark, "live_scoring")).rstrip("/")
-    stream = post_stream(spark, folder, FEED_GLOB)
+    stream = _feed(spark, folder)
     scored = sj.live_scoring(stream, _model(inputs), inputs.keywords)
     query = sj.start_scored_sink(scored, f"{root}/stored", f"{root}/reports",
                                  f"{root}/checkpoint", trigger=trigger)
     run_to_end(query)
-    return read_batches(spark, f"{root}/stored")
+    return read_batches(spark, f"{root}/stored", STORED_SCHEMA)
 
 
 def scored_stream_sink(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:

@@ -12,14 +12,17 @@ see every batch as a partition.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sentivane.functions.text import keyword_match, keyword_words
+from sentivane.session import local_path
 from sentivane.sources.tables import POST_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -46,6 +49,21 @@ def post_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return stream
 
 
+def feed_location(path: str) -> tuple[str, str | None]:
+    """Folder to watch and file-name filter for a feed stored at ``path``.
+
+    A feed written as a folder of files is watched as it is; a feed that is a
+    single local file is watched through its parent folder, restricted to
+    that file name.
+    """
+    local = local_path(path)
+    if "://" in path and not path.startswith("file:"):
+        return path, None
+    if os.path.isfile(local):
+        return os.path.dirname(local), os.path.basename(local)
+    return path, None
+
+
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  files_per_batch: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``, replacing it."""
@@ -61,12 +79,21 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every batch written by :func:`batch_writer`, without the batch column."""
+    """Every batch written by :func:`batch_writer`, without the batch column.
+
+    A stream that never produced a batch leaves no folder; with ``schema``
+    given that reads as an empty table.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields)
                                             + [T.StructField(BATCH_COLUMN, T.LongType())]))
-    return reader.parquet(path).drop(BATCH_COLUMN)
+    try:
+        return reader.parquet(path).drop(BATCH_COLUMN)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_to_end(query: StreamingQuery) -> None:
