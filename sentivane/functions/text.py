@@ -43,6 +43,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    An expression referenced several times inside one column (the token list
+    of an n-gram expression, the stripped text of ``clean_text``) would
+    otherwise be evaluated once per reference.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def java_trim(c: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020 (tabs, newlines, controls)."""
     return F.btrim(_col(c), F.lit(JAVA_TRIM_CHARS))
@@ -78,8 +88,7 @@ def clean_text(c: Column | str) -> Column:
 
     Whitespace-only remains trim to ``""`` rather than null.
     """
-    stripped = remove_links_and_chars(c)
-    return F.when(stripped != "", java_trim(stripped))
+    return bind(remove_links_and_chars(c), lambda s: F.when(s != "", java_trim(s)))
 
 
 def tokenize(c: Column | str) -> Column:
@@ -111,12 +120,16 @@ def head_ngrams(tokens: Column | str, n: int = 2) -> Column:
     tokens = _col(tokens)
     if n < 2:
         return tokens
-    grams = [
-        F.when(F.size(tokens) >= i + j, F.array_join(F.slice(tokens, i + 1, j), " "))
-        for i in range(n + 1)
-        for j in range(2, n + 1)
-    ]
-    return F.concat(tokens, F.filter(F.array(*grams), lambda g: g.isNotNull()))
+
+    def with_grams(t: Column) -> Column:
+        grams = [
+            F.when(F.size(t) >= i + j, F.array_join(F.slice(t, i + 1, j), " "))
+            for i in range(n + 1)
+            for j in range(2, n + 1)
+        ]
+        return F.concat(t, F.filter(F.array(*grams), lambda g: g.isNotNull()))
+
+    return bind(tokens, with_grams)
 
 
 def extract_terms(text: Column | str, stop_words: Iterable[str], n: int = 2) -> Column:
@@ -146,14 +159,16 @@ def keyword_match(words: Column | str, keywords: Sequence[Sequence[str]]) -> Col
     ``keywords`` is a list of word lists, as returned by
     :func:`sentivane.sources.tables.keyword_word_lists`. An empty list matches nothing.
     """
-    words = _col(words)
-    result = F.lit(False)
-    for keyword in keywords:
-        clause = F.lit(True)
-        for word in keyword:
-            clause = clause & F.array_contains(words, word)
-        result = result | clause
-    return F.coalesce(result, F.lit(False))
+    def matches(w: Column) -> Column:
+        result = F.lit(False)
+        for keyword in keywords:
+            clause = F.lit(True)
+            for word in keyword:
+                clause = clause & F.array_contains(w, word)
+            result = result | clause
+        return F.coalesce(result, F.lit(False))
+
+    return bind(_col(words), matches)
 
 
 def word_count(phrase: Column | str) -> Column:

@@ -40,7 +40,8 @@ from sentivane.functions.hashing import NUM_BUCKETS
 from sentivane.functions.records import PROBABILITY_COLUMNS
 from sentivane.functions.text import extract_terms
 from sentivane.operators import kernels
-from sentivane.operators.features import hashing_tf, term_buckets
+from sentivane.operators.features import term_buckets
+from sentivane.session import work_dir
 from sentivane.sources.tables import collect_bounded
 
 #: Scores closer than this are a tie, which goes to the lowest label.
@@ -52,6 +53,9 @@ MAX_DENSE_CELLS = 1 << 26
 #: Largest number of distinct labels a model may have.
 MAX_CLASSES = 1000
 
+#: Bucket id of the per-example marker row that counts documents while fitting.
+DOC_MARKER = -1
+
 SCORE_FIELDS = [T.StructField("prediction", T.DoubleType())] + [
     T.StructField(name, T.DoubleType()) for name in PROBABILITY_COLUMNS.values()
 ]
@@ -180,19 +184,32 @@ COUNTS_SCHEMA = T.StructType([
 
 
 def fit_naive_bayes(examples: DataFrame, settings: FeatureSettings,
-                    terms_col: str = "terms", label_col: str = "label") -> NaiveBayesModel:
+                    terms_col: str = "terms", label_col: str = "label",
+                    checkpoint: bool = True) -> NaiveBayesModel:
     """Fit on rows of ``label`` and ``terms``; examples without terms still count.
 
-    Both tables are aggregations keyed by class (and bucket), so a hot class
-    only grows partial aggregates, never one task's input.
+    One aggregation keyed by ``(label, bucket)`` produces both tables: every
+    example contributes a marker row (bucket -1) that counts documents, and
+    one row per term. Partial aggregation runs on the map side, so a hot
+    class only grows partial aggregates. The result has at most
+    ``classes x (D + 1)`` rows and is checkpointed to the shared checkpoint
+    folder, so scoring, saving and reporting reuse it without refitting.
     """
+    buckets = F.coalesce(term_buckets(F.col(terms_col), settings.num_buckets),
+                         F.array().cast("array<int>"))
     rows = examples.select(F.col(label_col).cast("double").alias("label"),
-                           F.col(terms_col).alias("terms"))
-    classes = rows.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.sum(F.coalesce(F.size("terms"), F.lit(0))).cast("long").alias("n_terms"))
-    counts = hashing_tf(rows, ["label"], "terms", settings.num_buckets)
-    return NaiveBayesModel(classes, counts.select("label", "bucket", "tf"), settings)
+                           F.explode(F.concat(F.array(F.lit(DOC_MARKER)), buckets)).alias("bucket"))
+    table = rows.groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    if checkpoint:
+        work_dir(table.sparkSession)
+        table = table.checkpoint(eager=True)
+    classes = table.groupBy("label").agg(
+        F.sum(F.when(F.col("bucket") == DOC_MARKER, F.col("n"))).cast("long").alias("n_docs"),
+        F.coalesce(F.sum(F.when(F.col("bucket") != DOC_MARKER, F.col("n"))), F.lit(0))
+        .cast("long").alias("n_terms"))
+    counts = table.where(F.col("bucket") != DOC_MARKER).select(
+        "label", F.col("bucket").cast("int").alias("bucket"), F.col("n").cast("long").alias("tf"))
+    return NaiveBayesModel(classes, counts, settings)
 
 
 class _Scorer:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentivane.operators.bayes import FeatureSettings, NaiveBayesModel, fit_naive_bayes
+from sentivane.session import spread
 from sentivane.sources.labelled import labelled_rows, read_labelled
 from sentivane.sources.tables import (
     keyword_word_lists,
@@ -38,11 +39,11 @@ class Inputs:
 
     @property
     def posts(self) -> DataFrame:
-        return read_posts(self.spark, self.path("post_feed"))
+        return spread(read_posts(self.spark, self.path("post_feed")))
 
     @property
     def stored(self) -> DataFrame:
-        return self.table("stored_posts")
+        return spread(self.table("stored_posts"))
 
     @property
     def lexicon(self) -> DataFrame:
@@ -53,7 +54,7 @@ class Inputs:
         return read_labelled(self.spark, self.path(name))
 
     def accepted(self, name: str, numbered: bool = False) -> DataFrame:
-        return labelled_rows(self.labelled(name), numbered=numbered)
+        return spread(labelled_rows(self.labelled(name), numbered=numbered))
 
     @cached_property
     def stop_words(self) -> list[str]:
