@@ -54,7 +54,8 @@ class Inputs:
         return read_labelled(self.spark, self.path(name))
 
     def accepted(self, name: str, numbered: bool = False) -> DataFrame:
-        return spread(labelled_rows(self.labelled(name), numbered=numbered))
+        raw = self.labelled(name)
+        return spread(labelled_rows(raw, numbered=numbered), scan=raw)
 
     @cached_property
     def stop_words(self) -> list[str]:

@@ -124,16 +124,32 @@ def stream_keyword_counts(spark: SparkSession, folder: str, base: str | None = N
             .select("keyword", F.coalesce("posts", F.lit(0)).cast("long").alias("posts")))
 
 
-def live_scoring_job(spark: SparkSession, folder: str, base: str | None = None,
-                     trigger: str = sj.LIVE_TRIGGER) -> DataFrame:
-    """Score English keyword posts in micro-batches and append them to stored posts."""
+def start_live_scoring(spark: SparkSession, folder: str, base: str,
+                       trigger: str = sj.LIVE_TRIGGER, available_now: bool = False):
+    """Start the live job: English keyword posts scored in micro-batches.
+
+    Runs until stopped with the 30-second processing-time trigger; with
+    ``available_now=True`` it processes the feed available now and stops.
+    Stored records go to ``base/stored``, per-batch reports to
+    ``base/reports`` and progress to ``base/checkpoint``.
+    """
     inputs = Inputs(spark, folder)
-    root = (base or run_dir(spark, "live_scoring")).rstrip("/")
+    root = base.rstrip("/")
     stream = _feed(spark, folder)
     scored = sj.live_scoring(stream, _model(inputs), inputs.keywords)
-    query = sj.start_scored_sink(scored, f"{root}/stored", f"{root}/reports",
-                                 f"{root}/checkpoint", trigger=trigger)
-    run_to_end(query)
+    return sj.start_scored_sink(scored, f"{root}/stored", f"{root}/reports",
+                                f"{root}/checkpoint", trigger=trigger,
+                                available_now=available_now)
+
+
+def live_scoring_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Score the feed available now with the live job and return the stored records.
+
+    Re-running with the same ``base`` resumes from the checkpoint and adds no
+    row twice.
+    """
+    root = (base or run_dir(spark, "live_scoring")).rstrip("/")
+    run_to_end(start_live_scoring(spark, folder, root, available_now=True))
     return read_batches(spark, f"{root}/stored", STORED_SCHEMA)
 
 

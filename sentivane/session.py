@@ -95,19 +95,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int, known_bound: int | None = No
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, scan: DataFrame | None = None,
+           min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks before CPU-heavy work.
 
     A scan yields one task per file split, and a small file with a single
-    row group is a single split. When a batch DataFrame has fewer partitions
-    than the cluster has cores, its rows are dealt round-robin across that
-    many partitions; a large input already has more splits than cores and is
-    left as it is, so no shuffle is added at scale.
+    row group is a single split. When the file scan ``scan`` (``df`` itself
+    by default) has fewer splits than the cluster has cores, the rows of
+    ``df`` are dealt round-robin across that many partitions; a large input
+    already has more splits than cores and is left as it is, so no shuffle
+    is added at scale. Counting a plain scan's splits runs no job.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if (scan if scan is not None else df).rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
