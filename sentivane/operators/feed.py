@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentivane.functions.text import java_trim
@@ -76,10 +76,16 @@ def approx_daily_authors(posts: DataFrame, rsd: float = 0.01,
 
 
 def first_deliveries(posts: DataFrame) -> DataFrame:
-    """One row per post id: its earliest delivery (ties broken by the other columns)."""
+    """One row per post id: its earliest delivery (ties broken by the other columns).
+
+    One shuffle by post id and a sort within each partition; a post has only
+    a handful of deliveries, so no window partition is large.
+    """
     cols = [c for c in POST_COLUMNS if c in posts.columns and c not in ("post_id", "received_at")]
-    first = posts.groupBy("post_id").agg(F.min(F.struct("received_at", *cols)).alias("_first"))
-    return first.select("post_id", "_first.*")
+    order = Window.partitionBy("post_id").orderBy(
+        F.col("received_at").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in cols])
+    ranked = posts.withColumn("_n", F.row_number().over(order))
+    return ranked.where(F.col("_n") == 1).drop("_n")
 
 
 def score_feed(posts: DataFrame, model: NaiveBayesModel) -> DataFrame:

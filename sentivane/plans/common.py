@@ -37,9 +37,15 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    @property
+    def feed(self) -> DataFrame:
+        """The post feed as scanned, for work that starts with a shuffle or a cheap filter."""
+        return read_posts(self.spark, self.path("post_feed"))
+
     @property
     def posts(self) -> DataFrame:
-        return spread(read_posts(self.spark, self.path("post_feed")))
+        """The post feed spread over the cores, for per-row text work."""
+        return spread(self.feed)
 
     @property
     def stored(self) -> DataFrame:

@@ -22,14 +22,14 @@ def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_filter(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
     """Posts tagged with language ``lang``."""
-    return fl.language_filter(Inputs(spark, folder).posts, lang).select("post_id", "lang", "text")
+    return fl.language_filter(Inputs(spark, folder).feed, lang).select("post_id", "lang", "text")
 
 
 def author_capture(spark: SparkSession, folder: str, user_ids=None,
                    start: dt.datetime | None = None,
                    duration: dt.timedelta | None = None) -> DataFrame:
     """One author's posts created in a window; by default the busiest author's first week."""
-    posts = Inputs(spark, folder).posts
+    posts = Inputs(spark, folder).feed
     if user_ids is None or start is None or duration is None:
         author, first, span = busiest_author_window(posts)
         user_ids = [author] if user_ids is None else user_ids
@@ -41,33 +41,33 @@ def author_capture(spark: SparkSession, folder: str, user_ids=None,
 
 def nonempty_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Posts whose text is neither null nor empty."""
-    return fl.nonempty_filter(Inputs(spark, folder).posts).select("post_id", "text")
+    return fl.nonempty_filter(Inputs(spark, folder).feed).select("post_id", "text")
 
 
 def post_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring fields of every post."""
-    return fl.post_projection(Inputs(spark, folder).posts)
+    return fl.post_projection(Inputs(spark, folder).feed)
 
 
 def scored_post_record(spark: SparkSession, folder: str) -> DataFrame:
     """Every post's creation time and location in stored-record form."""
-    return fl.scored_post_record(Inputs(spark, folder).posts, keep=["post_id"])
+    return fl.scored_post_record(Inputs(spark, folder).feed, keep=["post_id"])
 
 
 def late_arrivals(spark: SparkSession, folder: str,
                   lateness: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Per creation day: deliveries, late deliveries and the largest delay."""
-    return fd.late_arrivals(Inputs(spark, folder).posts, lateness)
+    return fd.late_arrivals(Inputs(spark, folder).feed, lateness)
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Posts delivered more than once."""
-    return fd.duplicate_deliveries(Inputs(spark, folder).posts)
+    return fd.duplicate_deliveries(Inputs(spark, folder).feed)
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct posts, authors and empty posts per language tag."""
-    return fd.language_mix(Inputs(spark, folder).posts)
+    return fd.language_mix(Inputs(spark, folder).feed)
 
 
 def approx_daily_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def approx_daily_authors(spark: SparkSession, folder: str) -> DataFrame:
 def score_feed_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score every distinct post once, write it by creation date and read it back."""
     inputs = Inputs(spark, folder)
-    scored = fd.score_feed(inputs.posts, trained_model(inputs))
+    scored = fd.score_feed(inputs.feed, trained_model(inputs))
     target = output or run_dir(spark, "scored_feed")
     fd.write_scored_feed(scored, target)
     return spark.read.parquet(target).drop("created_date")
@@ -88,7 +88,7 @@ def score_feed_batch(spark: SparkSession, folder: str, output: str | None = None
 def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of the winning probability per predicted class."""
     inputs = Inputs(spark, folder)
-    return fd.confidence_quantiles(fd.score_feed(inputs.posts, trained_model(inputs)))
+    return fd.confidence_quantiles(fd.score_feed(inputs.feed, trained_model(inputs)))
 
 
 def rescore_stored_drift(spark: SparkSession, folder: str) -> DataFrame:

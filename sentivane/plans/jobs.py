@@ -64,7 +64,7 @@ def author_scoring_job(spark: SparkSession, folder: str, user_id: int | None = N
         model, _, _, _ = retrain_if_below(inputs, threshold)
         model.save(model_path)
     model = NaiveBayesModel.load(spark, model_path)
-    posts = inputs.posts
+    posts = inputs.feed
     if user_id is None or start is None or duration is None:
         author, first, span = busiest_author_window(posts)
         user_id = author if user_id is None else user_id

@@ -39,14 +39,14 @@ def union_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def _distinct_posts(inputs: Inputs) -> DataFrame:
     """Each post id once (its first delivery), with non-empty text."""
-    posts = inputs.posts.select("post_id", "received_at", "text")
+    posts = inputs.feed.select("post_id", "received_at", "text")
     return nonempty_filter(first_deliveries(posts)).select("post_id", "text")
 
 
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
     """Bucket counts of each distinct post's terms."""
     inputs = Inputs(spark, folder)
-    posts = first_deliveries(inputs.posts.select("post_id", "received_at", "text"))
+    posts = first_deliveries(inputs.feed.select("post_id", "received_at", "text"))
     terms = posts.where(F.col("text").isNotNull()).select(
         "post_id", F.col("text").alias("text"))
     with_terms = ft.post_terms(terms, inputs.stop_words, 2)

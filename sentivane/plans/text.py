@@ -26,7 +26,7 @@ def strip_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 def strip_punctuation(spark: SparkSession, folder: str) -> DataFrame:
     """Post text without the ten punctuation characters."""
-    posts = Inputs(spark, folder).posts
+    posts = Inputs(spark, folder).feed
     return posts.select("post_id", tx.strip_punctuation("text").alias("text_out"))
 
 
