@@ -41,7 +41,7 @@ from sentivane.functions.records import PROBABILITY_COLUMNS
 from sentivane.functions.text import extract_terms
 from sentivane.operators import kernels
 from sentivane.operators.features import term_buckets
-from sentivane.session import work_dir
+from sentivane.session import run_dir
 from sentivane.sources.tables import collect_bounded
 
 #: Scores closer than this are a tie, which goes to the lowest label.
@@ -176,6 +176,11 @@ CLASSES_SCHEMA = T.StructType([
     T.StructField("n_docs", T.LongType()),
     T.StructField("n_terms", T.LongType()),
 ])
+FIT_SCHEMA = T.StructType([
+    T.StructField("label", T.DoubleType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("n", T.LongType()),
+])
 COUNTS_SCHEMA = T.StructType([
     T.StructField("label", T.DoubleType()),
     T.StructField("bucket", T.IntegerType()),
@@ -185,24 +190,27 @@ COUNTS_SCHEMA = T.StructType([
 
 def fit_naive_bayes(examples: DataFrame, settings: FeatureSettings,
                     terms_col: str = "terms", label_col: str = "label",
-                    checkpoint: bool = True) -> NaiveBayesModel:
+                    materialize: bool = True) -> NaiveBayesModel:
     """Fit on rows of ``label`` and ``terms``; examples without terms still count.
 
     One aggregation keyed by ``(label, bucket)`` produces both tables: every
     example contributes a marker row (bucket -1) that counts documents, and
     one row per term. Partial aggregation runs on the map side, so a hot
     class only grows partial aggregates. The result has at most
-    ``classes x (D + 1)`` rows and is checkpointed to the shared checkpoint
-    folder, so scoring, saving and reporting reuse it without refitting.
+    ``classes x (D + 1)`` rows and is written once as a Parquet table in the
+    shared work folder, which cuts the lineage: scoring, saving and reports
+    read it back instead of refitting.
     """
     buckets = F.coalesce(term_buckets(F.col(terms_col), settings.num_buckets),
                          F.array().cast("array<int>"))
     rows = examples.select(F.col(label_col).cast("double").alias("label"),
                            F.explode(F.concat(F.array(F.lit(DOC_MARKER)), buckets)).alias("bucket"))
     table = rows.groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    if checkpoint:
-        work_dir(table.sparkSession)
-        table = table.checkpoint(eager=True)
+    if materialize:
+        spark = table.sparkSession
+        path = run_dir(spark, "model-fit")
+        table.write.parquet(path)
+        table = spark.read.schema(FIT_SCHEMA).parquet(path)
     classes = table.groupBy("label").agg(
         F.sum(F.when(F.col("bucket") == DOC_MARKER, F.col("n"))).cast("long").alias("n_docs"),
         F.coalesce(F.sum(F.when(F.col("bucket") != DOC_MARKER, F.col("n"))), F.lit(0))
@@ -215,9 +223,10 @@ def fit_naive_bayes(examples: DataFrame, settings: FeatureSettings,
 class _Scorer:
     """Dense per-class bucket corrections plus per-class constants, broadcast once."""
 
-    def __init__(self, labels: list[float], broadcast):
+    def __init__(self, labels: list[float], broadcast, classes: list):
         self.labels = labels
         self.broadcast = broadcast
+        self.classes = classes
 
     @staticmethod
     def build(model: NaiveBayesModel) -> "_Scorer":
@@ -246,7 +255,7 @@ class _Scorer:
             "corrections": corrections,
         }
         spark = model.classes.sparkSession
-        return _Scorer(labels, spark.sparkContext.broadcast(payload))
+        return _Scorer(labels, spark.sparkContext.broadcast(payload), classes)
 
     def apply(self, df: DataFrame, buckets_col: str) -> DataFrame:
         keep = [f for f in df.schema.fields if f.name != buckets_col]

@@ -35,12 +35,11 @@ def train_job(spark: SparkSession, folder: str, threshold: float = RETRAIN_THRES
     rejects = (labelled_rejects(inputs.labelled("train_posts"), "train")
                .unionByName(labelled_rejects(inputs.labelled("holdout_posts"), "holdout")))
     rejects.write.mode("overwrite").parquet(rejects_path)
-    model, first, retrained, final = retrain_if_below(inputs, threshold)
-    model.save(model_path)
-    train_rows = inputs.accepted("train_posts").agg(F.count(F.lit(1)).alias("train_rows"))
-    test_rows = inputs.accepted("holdout_posts").agg(F.count(F.lit(1)).alias("test_rows"))
-    rejected = spark.read.parquet(rejects_path).agg(F.count(F.lit(1)).alias("rejected_rows"))
-    row = (train_rows.first()[0], test_rows.first()[0], rejected.first()[0], first, retrained, final)
+    gate = retrain_if_below(inputs, threshold)
+    gate.model.save(model_path)
+    rejected = spark.read.parquet(rejects_path).count()
+    row = (gate.train_rows, gate.test_rows, rejected, gate.holdout_accuracy, gate.retrained,
+           gate.final_accuracy)
     return spark.createDataFrame(
         [row], "train_rows bigint, test_rows bigint, rejected_rows bigint, "
                "holdout_accuracy double, retrained boolean, final_accuracy double")
@@ -61,8 +60,7 @@ def author_scoring_job(spark: SparkSession, folder: str, user_id: int | None = N
     root = run_dir(spark, "author_scoring")
     if model_path is None:
         model_path = f"{root}/model"
-        model, _, _, _ = retrain_if_below(inputs, threshold)
-        model.save(model_path)
+        retrain_if_below(inputs, threshold).model.save(model_path)
     model = NaiveBayesModel.load(spark, model_path)
     posts = inputs.feed
     if user_id is None or start is None or duration is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,32 +115,46 @@ def holdout_sample(spark: SparkSession, folder: str) -> DataFrame:
     return ev.holdout_sample(_holdout_scored(Inputs(spark, folder)))
 
 
-def retrain_if_below(inputs: Inputs, threshold: float = 80.0,
-                     ngram: int = 2) -> tuple[NaiveBayesModel, float | None, bool, float | None]:
+@dataclass
+class GateResult:
+    """Outcome of training with the accuracy gate."""
+
+    model: NaiveBayesModel
+    train_rows: int
+    test_rows: int
+    holdout_accuracy: float | None
+    retrained: bool
+    final_accuracy: float | None
+
+
+def retrain_if_below(inputs: Inputs, threshold: float = 80.0, ngram: int = 2) -> GateResult:
     """Fit, evaluate, and refit once on train plus hold-out when accuracy is below ``threshold``.
 
-    Returns the final model, the hold-out accuracy, whether it retrained and
-    the final model's accuracy on the same hold-out rows (not held out after
-    retraining).
+    The final accuracy of a retrained model is measured on the same hold-out
+    rows it was trained on, so it is not a held-out figure. An empty hold-out
+    set gives a null accuracy and never retrains.
     """
     settings = inputs.settings(ngram)
     train = inputs.accepted("train_posts")
     holdout = inputs.accepted("holdout_posts", numbered=True)
     model = fit_on(train, settings)
-    first = ev.accuracy(ev.holdout_scoring(holdout, model)).first()["accuracy"]
-    if first is None or first >= threshold:
-        return model, first, False, first
+    train_rows = sum(int(r["n_docs"]) for r in model.scorer().classes)
+    first = ev.accuracy(ev.holdout_scoring(holdout, model)).first()
+    result = GateResult(model, train_rows, int(first["test_rows"]), first["accuracy"], False,
+                        first["accuracy"])
+    if first["accuracy"] is None or first["accuracy"] >= threshold:
+        return result
     both = train.select("label", "text").unionByName(holdout.select("label", "text"))
     final = fit_on(both, settings)
     second = ev.accuracy(ev.holdout_scoring(holdout, final)).first()["accuracy"]
-    return final, first, True, second
+    return GateResult(final, train_rows, result.test_rows, first["accuracy"], True, second)
 
 
 def gated_retrain(spark: SparkSession, folder: str, threshold: float = 80.0) -> DataFrame:
     """Class summary of the final model and whether it was retrained."""
-    model, _, retrained, _ = retrain_if_below(Inputs(spark, folder), threshold)
-    return model.classes.select("label", "n_docs", "n_terms",
-                                F.lit(retrained).alias("retrained"))
+    gate = retrain_if_below(Inputs(spark, folder), threshold)
+    return gate.model.classes.select("label", "n_docs", "n_terms",
+                                     F.lit(gate.retrained).alias("retrained"))
 
 
 def model_save(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

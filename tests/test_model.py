@@ -146,13 +146,15 @@ def test_accuracy_is_null_without_test_rows(spark):
 
 def test_gated_retrain_refits_when_below_threshold(spark, sf0001):
     inputs = Inputs(spark, sf0001)
-    model, first, retrained, final = plans.retrain_if_below(inputs, threshold=101.0)
-    assert retrained is True
-    assert first is not None and final is not None
-    both = inputs.accepted("train_posts").count() + inputs.accepted("holdout_posts").count()
-    assert model.classes.agg(F.sum("n_docs")).first()[0] == both
-    model, first, retrained, final = plans.retrain_if_below(inputs, threshold=0.0)
-    assert retrained is False and first == final
+    gate = plans.retrain_if_below(inputs, threshold=101.0)
+    assert gate.retrained is True
+    assert gate.holdout_accuracy is not None and gate.final_accuracy is not None
+    assert gate.train_rows == inputs.accepted("train_posts").count()
+    assert gate.test_rows == inputs.accepted("holdout_posts").count()
+    both = gate.train_rows + gate.test_rows
+    assert gate.model.classes.agg(F.sum("n_docs")).first()[0] == both
+    gate = plans.retrain_if_below(inputs, threshold=0.0)
+    assert gate.retrained is False and gate.holdout_accuracy == gate.final_accuracy
 
 
 def test_precision_recall_from_confusion(spark):
