@@ -204,7 +204,8 @@ def fit_naive_bayes(examples: DataFrame, settings: FeatureSettings,
     buckets = F.coalesce(term_buckets(F.col(terms_col), settings.num_buckets),
                          F.array().cast("array<int>"))
     rows = examples.select(F.col(label_col).cast("double").alias("label"),
-                           F.explode(F.concat(F.array(F.lit(DOC_MARKER)), buckets)).alias("bucket"))
+                           F.explode_outer(F.concat(F.array(F.lit(DOC_MARKER)), buckets))
+                           .alias("bucket"))
     table = rows.groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("n"))
     if materialize:
         spark = table.sparkSession

@@ -30,8 +30,11 @@ def hashing_tf(df: DataFrame, id_cols: Sequence[str], terms_col: str = "terms",
     With ``outer=True`` a row without terms keeps one row with null bucket
     and null ``tf`` (so it still counts as a document).
     """
-    explode = F.explode_outer if outer else F.explode
-    exploded = df.select(*id_cols, explode(terms_col).alias("_term"))
+    # explode_outer plus a filter on the generated column keeps the optimizer
+    # from inferring a size filter that would copy the terms expression below.
+    exploded = df.select(*id_cols, F.explode_outer(terms_col).alias("_term"))
+    if not outer:
+        exploded = exploded.where(F.col("_term").isNotNull())
     bucketed = exploded.select(*id_cols, F.when(F.col("_term").isNotNull(),
                                                 term_bucket("_term", num_buckets)).alias("bucket"))
     return (bucketed.groupBy(*id_cols, "bucket")

@@ -194,7 +194,8 @@ def _training_terms(inputs: Inputs) -> DataFrame:
     """Distinct terms of the accepted training texts with their buckets."""
     settings = inputs.settings()
     rows = inputs.accepted("train_posts").select(settings.terms("text").alias("terms"))
-    terms = rows.select(F.explode("terms").alias("term")).distinct()
+    terms = (rows.select(F.explode_outer("terms").alias("term"))
+             .where(F.col("term").isNotNull()).distinct())
     return terms.select("term", term_bucket("term", settings.num_buckets).alias("bucket"))
 
 

@@ -121,8 +121,9 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
 
 def keyword_count_stream(stream: DataFrame, keywords: Sequence[Sequence[str]]) -> DataFrame:
     """Running distinct-post count per matched keyword (complete output)."""
-    hits = stream.select("post_id", "received_at",
-                         F.explode(keyword_hits(F.col("text"), keywords)).alias("keyword"))
+    hits = (stream.select("post_id", "received_at",
+                          F.explode_outer(keyword_hits(F.col("text"), keywords)).alias("keyword"))
+            .where(F.col("keyword").isNotNull()))
     return (hits.withWatermark("received_at", REDELIVERY_WINDOW)
             .dropDuplicatesWithinWatermark(["keyword", "post_id"])
             .groupBy("keyword").agg(F.count(F.lit(1)).alias("posts")))
