@@ -356,6 +356,40 @@ SELECT count(*) AS test_rows, count(*) FILTER (WHERE prediction = actual) AS cor
 FROM pred
 """
 
+_FEED_SCORES = """
+WITH {ctes},
+firsts AS (
+  SELECT post_id, text FROM (
+    SELECT post_id, text, row_number() OVER (PARTITION BY post_id
+             ORDER BY received_at, user_id, created_at, lang, text) AS n
+    FROM post_feed) WHERE n = 1 AND text IS NOT NULL AND text <> ''),
+fterms AS (SELECT post_id, {terms} AS terms FROM (SELECT post_id, {kept} AS k FROM firsts, stops)),
+fb AS (SELECT post_id, {bucket} AS bucket FROM (SELECT post_id, unnest(terms) AS term FROM fterms)),
+fsum AS (SELECT fb.post_id, ct.label, sum(ln(ct.tf + 1.0)) AS s
+         FROM fb JOIN counts ct ON ct.bucket = fb.bucket GROUP BY 1, 2),
+scores AS (
+  SELECT f.post_id, c.label AS cls,
+         c.prior + len(f.terms) * (0.0 - c.log_den) + coalesce(fs.s, 0.0) AS score
+  FROM fterms f CROSS JOIN cls c
+  LEFT JOIN fsum fs ON fs.post_id = f.post_id AND fs.label = c.label),
+ranked AS (SELECT *, max(score) OVER (PARTITION BY post_id) AS best FROM scores),
+pred AS (
+  SELECT post_id,
+         min(cls) FILTER (WHERE score >= best - 1e-9) AS prediction,
+         sum(CASE WHEN cls = 0 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_negative,
+         sum(CASE WHEN cls = 1 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_positive,
+         sum(CASE WHEN cls = 2 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_neutral
+  FROM ranked GROUP BY post_id)
+""".format(ctes=_MODEL_CTES, terms=_TERMS, kept=_KEPT.format(x="text"), bucket=_BUCKET)
+
+PREDICT_LABEL_SQL = _FEED_SCORES + """
+SELECT post_id, prediction FROM pred
+"""
+
+PREDICT_PROBABILITIES_SQL = _FEED_SCORES + """
+SELECT post_id, p_negative, p_positive, p_neutral FROM pred
+"""
+
 CONFUSION_MATRIX_SQL = _HOLDOUT_SCORES + """
 SELECT actual AS label, prediction, count(*) AS rows FROM pred GROUP BY 1, 2
 """
