@@ -393,3 +393,60 @@ SELECT post_id, p_negative, p_positive, p_neutral FROM pred
 CONFUSION_MATRIX_SQL = _HOLDOUT_SCORES + """
 SELECT actual AS label, prediction, count(*) AS rows FROM pred GROUP BY 1, 2
 """
+
+HASHING_TF_SQL = """
+WITH stops AS (SELECT list(DISTINCT word) AS sw FROM stop_words),
+firsts AS (
+  SELECT post_id, text FROM (
+    SELECT post_id, text, row_number() OVER (PARTITION BY post_id
+             ORDER BY received_at, user_id, created_at, lang, text) AS n
+    FROM post_feed) WHERE n = 1 AND text IS NOT NULL),
+t AS (SELECT post_id, {terms} AS terms FROM (SELECT post_id, {kept} AS k FROM firsts, stops))
+SELECT post_id, CAST({bucket} AS INTEGER) AS bucket, count(*) AS tf
+FROM (SELECT post_id, unnest(terms) AS term FROM t)
+GROUP BY 1, 2
+""".format(terms=_TERMS, kept=_KEPT.format(x="text"), bucket=_BUCKET)
+
+LABELLED_EXAMPLES_SQL = """
+WITH stops AS (SELECT list(DISTINCT word) AS sw FROM stop_words),
+acc AS (SELECT row_number() OVER () AS row_no, * FROM ({train})),
+t AS (SELECT row_no, label, text, {terms} AS terms
+      FROM (SELECT row_no, label, text, {kept} AS k FROM acc, stops)),
+b AS (SELECT row_no, label, text, CAST({bucket} AS INTEGER) AS bucket
+      FROM (SELECT row_no, label, text, unnest(terms) AS term FROM t))
+SELECT row_no, label, text, bucket, count(*) AS tf FROM b GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT row_no, label, text, NULL, NULL FROM t WHERE len(terms) = 0
+""".format(train=_ACCEPTED.format(table="train_posts"), terms=_TERMS,
+           kept=_KEPT.format(x="text"), bucket=_BUCKET)
+
+BUCKET_COLLISIONS_SQL = """
+WITH stops AS (SELECT list(DISTINCT word) AS sw FROM stop_words),
+acc AS ({train}),
+t AS (SELECT {terms} AS terms FROM (SELECT {kept} AS k FROM acc, stops)),
+d AS (SELECT DISTINCT unnest(terms) AS term FROM t),
+b AS (SELECT CAST({bucket} AS INTEGER) AS bucket, term FROM d)
+SELECT bucket, CAST(count(*) AS INTEGER) AS n_terms, list(term ORDER BY term) AS terms
+FROM b GROUP BY bucket HAVING count(*) >= 2
+""".format(train=_ACCEPTED.format(table="train_posts"), terms=_TERMS,
+           kept=_KEPT.format(x="text"), bucket=_BUCKET)
+
+CLASS_PRECISION_RECALL_SQL = _HOLDOUT_SCORES + """,
+cm AS (SELECT actual, prediction, count(*) AS n FROM pred GROUP BY 1, 2),
+labels AS (SELECT actual AS c FROM cm UNION SELECT prediction FROM cm),
+m AS (
+  SELECT c,
+         (SELECT coalesce(sum(n), 0) FROM cm WHERE actual = c AND prediction = c) AS tp,
+         (SELECT coalesce(sum(n), 0) FROM cm WHERE prediction = c) AS predicted,
+         (SELECT coalesce(sum(n), 0) FROM cm WHERE actual = c) AS actual_n
+  FROM labels WHERE c IN (0, 1, 2)),
+pr AS (
+  SELECT c AS label,
+         CASE WHEN predicted = 0 THEN NULL ELSE tp * 1.0 / predicted END AS precision,
+         CASE WHEN actual_n = 0 THEN NULL ELSE tp * 1.0 / actual_n END AS recall
+  FROM m)
+SELECT label, precision, recall,
+       CASE WHEN precision IS NULL OR recall IS NULL OR precision + recall = 0 THEN NULL
+            ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM pr
+"""
