@@ -450,3 +450,53 @@ SELECT label, precision, recall,
             ELSE 2 * precision * recall / (precision + recall) END AS f1
 FROM pr
 """
+
+
+def _row_scores_sql(source: str, keys: str) -> str:
+    """Scores of every row of ``source`` (with ``rid``, ``text`` and the ``keys`` columns)."""
+    return """
+WITH {ctes},
+src AS ({source}),
+rterms AS (SELECT rid, {keys}, {terms} AS terms
+           FROM (SELECT rid, {keys}, {kept} AS k FROM src, stops)),
+rb AS (SELECT rid, {bucket} AS bucket FROM (SELECT rid, unnest(terms) AS term FROM rterms)),
+rsum AS (SELECT rb.rid, ct.label, sum(ln(ct.tf + 1.0)) AS s
+         FROM rb JOIN counts ct ON ct.bucket = rb.bucket GROUP BY 1, 2),
+scores AS (
+  SELECT r.rid, c.label AS cls,
+         c.prior + len(r.terms) * (0.0 - c.log_den) + coalesce(rs.s, 0.0) AS score
+  FROM rterms r CROSS JOIN cls c
+  LEFT JOIN rsum rs ON rs.rid = r.rid AND rs.label = c.label),
+ranked AS (SELECT *, max(score) OVER (PARTITION BY rid) AS best FROM scores),
+pred AS (
+  SELECT rid,
+         min(cls) FILTER (WHERE score >= best - 1e-9) AS prediction,
+         sum(CASE WHEN cls = 0 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_negative,
+         sum(CASE WHEN cls = 1 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_positive,
+         sum(CASE WHEN cls = 2 THEN exp(score - best) ELSE 0 END) / sum(exp(score - best)) AS p_neutral
+  FROM ranked GROUP BY rid),
+scored AS (SELECT * FROM rterms JOIN pred USING (rid))
+""".format(ctes=_MODEL_CTES, source=source, keys=keys, terms=_TERMS,
+           kept=_KEPT.format(x="text"), bucket=_BUCKET)
+
+
+STREAM_PREDICT_SQL = _row_scores_sql(
+    "SELECT row_number() OVER () AS rid, post_id, created_at, text FROM post_feed "
+    "WHERE text IS NOT NULL AND text <> ''", "post_id, created_at") + """
+SELECT post_id, created_at, prediction, p_negative, p_positive, p_neutral FROM scored
+"""
+
+SCORE_FEED_BATCH_SQL = _row_scores_sql(
+    "SELECT post_id AS rid, post_id, user_id, created_at, lang, text FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at, user_id, "
+    "created_at, lang, text) AS n FROM post_feed) WHERE n = 1 AND text IS NOT NULL "
+    "AND text <> ''", "post_id, user_id, created_at, lang") + """
+SELECT post_id, user_id, created_at, lang, prediction, p_negative, p_positive, p_neutral
+FROM scored
+"""
+
+RESCORE_STORED_DRIFT_SQL = _row_scores_sql(
+    "SELECT row_number() OVER () AS rid, label AS stored_label, text FROM stored_posts "
+    "WHERE text <> ''", "stored_label") + """
+SELECT stored_label, prediction AS new_label, count(*) AS rows FROM scored GROUP BY 1, 2
+"""
