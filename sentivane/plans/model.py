@@ -223,7 +223,10 @@ def class_top_terms(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
     log_den = {float(r["label"]): r["log_denominator"] for r in classes}
     weights = [F.when(F.col(f"tf_{i}").isNotNull(), F.log(F.col(f"tf_{i}") + lam) - log_den[label])
                .otherwise(F.lit(unseen[label])) for i, label in enumerate(labels)]
-    scored = terms.select("term", *[w.alias(f"w_{i}") for i, w in enumerate(weights)]).cache()
+    # Every class ranks the same term table, so it is written once to the work folder.
+    path = run_dir(spark, "class_terms")
+    terms.select("term", *[w.alias(f"w_{i}") for i, w in enumerate(weights)]).write.parquet(path)
+    scored = spark.read.parquet(path)
     parts = []
     for i, label in enumerate(labels):
         others = [F.col(f"w_{j}") for j in range(len(labels)) if j != i]

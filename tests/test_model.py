@@ -174,3 +174,27 @@ def test_precision_recall_from_confusion(spark):
 def test_term_buckets_keep_term_order(spark):
     df = spark.createDataFrame([(["good", "c"],)], "t array<string>")
     assert df.select(term_buckets("t")).first()[0] == [32957, 99]
+
+
+def test_class_top_terms_match_a_direct_computation(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    model = trained_model(inputs)
+    classes = {r["label"]: r for r in model.class_table().collect()}
+    weights = {(r["label"], r["bucket"]): r["weight"] for r in model.weights().collect()}
+    settings = inputs.settings()
+    terms = {r[0] for r in inputs.accepted("train_posts")
+             .select(F.explode(settings.terms("text"))).collect()}
+    from tests.test_text import java_string_hash
+
+    def weight(label, term):
+        bucket = java_string_hash(term) % settings.num_buckets
+        return weights.get((label, bucket), -classes[label]["log_denominator"])
+
+    got = plans.class_top_terms(spark, sf0001, k=5).collect()
+    for label in classes:
+        lifts = sorted(((-(weight(label, t) - max(weight(o, t) for o in classes if o != label)), t)
+                        for t in terms))[:5]
+        mine = sorted((r["rank"], r["term"], r["lift"]) for r in got if r["label"] == label)
+        assert [m[1] for m in mine] == [t for _, t in lifts]
+        assert [m[2] for m in mine] == pytest.approx([-v for v, _ in lifts])
+        assert [m[0] for m in mine] == [1, 2, 3, 4, 5]
