@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -136,9 +136,6 @@ class NaiveBayesModel:
         staged = df.withColumn(tmp, source.cast(T.ArrayType(T.IntegerType())))
         return self.scorer().apply(staged, tmp)
 
-    def with_settings(self, **changes) -> "NaiveBayesModel":
-        return NaiveBayesModel(self.classes, self.counts, replace(self.settings, **changes))
-
     # ------------------------------------------------------------ persistence
     def save(self, path: str) -> None:
         """Write ``classes``, ``counts`` and ``settings`` tables, replacing any earlier model."""

@@ -10,7 +10,6 @@ storage every executor can reach.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -112,10 +111,3 @@ def spread(df: DataFrame, scan: DataFrame | None = None,
     if (scan if scan is not None else df).rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (no-op for remote URIs)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(local_path(path), exist_ok=True)

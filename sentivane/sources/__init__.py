@@ -1,0 +1 @@
+"""Reading the input tables, labelled rows and stored posts, and writing results."""

@@ -76,11 +76,6 @@ def keyword_word_lists(keywords: DataFrame, column: str = "keyword") -> list[lis
     return sorted({tuple(r[0]) for r in rows})
 
 
-def keyword_names(word_lists: list[list[str]]) -> list[str]:
-    """Canonical keyword text: its words joined by single spaces."""
-    return [" ".join(words) for words in word_lists]
-
-
 def lemma_map(lexicon: DataFrame, form: str = "form", lemma: str = "lemma") -> DataFrame:
     """One lemma per form: forms trimmed and lower-cased, the smallest lemma wins."""
     return (lexicon.select(F.lower(java_trim(form)).alias("form"), F.col(lemma).alias("lemma"))

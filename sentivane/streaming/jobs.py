@@ -97,25 +97,36 @@ def live_scoring(stream: DataFrame, model: NaiveBayesModel, keywords: Sequence[S
                          text_col="text")
 
 
-def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Each post id's first delivery, once; state is dropped after the redelivery window.
+#: Hash buckets of post ids whose de-duplication state is handled together.
+DEDUP_BUCKETS = 256
 
-    The stream needs a ``seq`` column (position in file) to order deliveries
-    that share an arrival time.
+
+def dedup_stream(stream: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
+    """Each post id's first delivery, once; state expires after the redelivery window.
+
+    Post ids are hashed into ``buckets`` groups, and each group's rows of a
+    micro-batch are de-duplicated together in one vectorised call against
+    the ids it emitted in the last six hours of event time. The stream needs
+    a ``seq`` column (position in file) to order deliveries that share an
+    arrival time.
     """
     columns = ["post_id", "user_id", "created_at", "received_at", "lang", "text"]
-    out_schema = T.StructType([f for f in stream.schema.fields if f.name in columns])
-    out_schema = T.StructType(sorted(out_schema.fields, key=lambda f: columns.index(f.name)))
-    state_schema = T.StructType([T.StructField("first_received_ms", T.LongType())])
-    func = kernels.first_delivery_state
+    fields = {f.name: f for f in stream.schema.fields}
+    out_schema = T.StructType([fields[c] for c in columns])
+    state_schema = T.StructType([
+        T.StructField("post_ids", T.ArrayType(T.LongType())),
+        T.StructField("received_ms", T.ArrayType(T.LongType())),
+    ])
+    func = kernels.first_deliveries_in_bucket
+    hold_ms = REDELIVERY_SECONDS * 1000
 
     def step(key, frames, state):
-        return func(key, frames, state, columns, REDELIVERY_SECONDS)
+        return func(key, frames, state, columns, hold_ms)
 
-    return (stream.select(*columns, "seq")
-            .withColumnRenamed("seq", "_seq")
+    return (stream.select(*columns, F.col("seq").alias("_seq"),
+                          F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_bucket"))
             .withWatermark("received_at", REDELIVERY_WINDOW)
-            .groupBy("post_id")
+            .groupBy("_bucket")
             .applyInPandasWithState(step, out_schema, state_schema, "append", "EventTimeTimeout"))
 
 
