@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentivane.functions.text import java_trim, keyword_words
 from sentivane.operators.bayes import NaiveBayesModel
@@ -54,12 +55,25 @@ def stream_featurize(spark: SparkSession, folder: str, base: str | None = None)
     """Bucket counts of every streamed row with non-empty text."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_features", base)
+    settings = inputs.settings()
     stream = _feed(spark, folder, with_position=True)
-    features = sj.featurize_stream(stream, inputs.settings())
-    query = (features.writeStream.foreachBatch(batch_writer(out))
+    terms = sj.stream_terms(stream, settings)
+    query = (terms.writeStream
+             .foreachBatch(batch_writer(out, lambda batch: sj.featurize_batch(batch, settings)))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
-    return read_batches(spark, out, features.schema)
+    return read_batches(spark, out, FEATURE_SCHEMA)
+
+
+FEATURE_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("post_id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("tf", T.LongType()),
+])
 
 
 def _model(inputs: Inputs) -> NaiveBayesModel:

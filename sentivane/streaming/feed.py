@@ -107,29 +107,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-BUCKET_COUNT_TYPE = T.ArrayType(T.StructType([T.StructField("bucket", T.IntegerType()),
-                                               T.StructField("tf", T.LongType())]))
-
-
-def bucket_counts(buckets: F.Column) -> F.Column:
-    """``array<struct<bucket, tf>>``: each distinct bucket of a row with its count.
-
-    The sorted buckets are folded once into run lengths, which keeps this a
-    per-row expression, usable on streams where an aggregation would need
-    state. The lambda refers only to its own arguments, so the text pipeline
-    that produced ``buckets`` is evaluated once per row.
-    """
-    def step(acc, b):
-        last = F.element_at(acc, -1)
-        grow = F.concat(F.slice(acc, 1, F.size(acc) - 1),
-                        F.array(F.struct(b.alias("bucket"), (last["tf"] + 1).alias("tf"))))
-        add = F.concat(acc, F.array(F.struct(b.alias("bucket"), F.lit(1).cast("long").alias("tf"))))
-        return F.when((F.size(acc) > 0) & (last["bucket"] == b), grow).otherwise(add)
-
-    start = F.array().cast(BUCKET_COUNT_TYPE)
-    return F.aggregate(F.array_sort(buckets), start, step)
-
-
 def keyword_hits(text: F.Column, keywords: Sequence[Sequence[str]]) -> F.Column:
     """Array of the canonical names of the keywords a text matches."""
     words = keyword_words(text)

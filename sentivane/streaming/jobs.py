@@ -20,9 +20,9 @@ from sentivane.functions.records import geo_string
 from sentivane.operators import kernels
 from sentivane.operators.bayes import FeatureSettings, NaiveBayesModel
 from sentivane.operators.evaluation import prediction_report
-from sentivane.operators.features import term_buckets
+from sentivane.operators.features import hashing_tf
 from sentivane.operators.filters import keyword_filter, language_filter, nonempty_filter
-from sentivane.streaming.feed import batch_writer, bucket_counts, keyword_hits
+from sentivane.streaming.feed import batch_writer, keyword_hits
 
 #: Redeliveries arrive within this delay of the first delivery.
 REDELIVERY_WINDOW = "6 hours"
@@ -32,19 +32,21 @@ REDELIVERY_SECONDS = 6 * 3600
 LIVE_TRIGGER = "30 seconds"
 
 
-def featurize_stream(stream: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Rows with non-empty text as ``(seq, post_id, created_at, geo, bucket, tf)``.
+FEATURE_KEYS = ["seq", "post_id", "created_at", "latitude", "longitude"]
 
-    A row without terms keeps one row with null bucket and tf.
+
+def stream_terms(stream: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Streamed rows with non-empty text and their classifier terms."""
+    return nonempty_filter(stream).select(*FEATURE_KEYS, settings.terms("text").alias("terms"))
+
+
+def featurize_batch(batch: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Bucket counts of one micro-batch: ``(seq, post_id, created_at, geo, bucket, tf)``.
+
+    Runs inside ``foreachBatch`` as an ordinary aggregation with map-side
+    partial counts; a row without terms keeps one row with null bucket and tf.
     """
-    kept = nonempty_filter(stream)
-    buckets = term_buckets(settings.terms("text"), settings.num_buckets)
-    counted = kept.select("seq", "post_id", "created_at", "latitude", "longitude",
-                          bucket_counts(buckets).alias("_counts"))
-    return counted.select("seq", "post_id", "created_at", "latitude", "longitude",
-                          F.explode_outer("_counts").alias("_c")).select(
-        "seq", "post_id", "created_at", "latitude", "longitude",
-        F.col("_c.bucket").alias("bucket"), F.col("_c.tf").alias("tf"))
+    return hashing_tf(batch, FEATURE_KEYS, "terms", settings.num_buckets, outer=True)
 
 
 def predict_stream(stream: DataFrame, model: NaiveBayesModel,
