@@ -46,3 +46,9 @@ def geo_string(latitude: Column | str, longitude: Column | str) -> Column:
     text = F.concat(F.lit("GeoLocation{latitude="), java_double_string(lat),
                     F.lit(", longitude="), java_double_string(lon), F.lit("}"))
     return F.when(lat.isNotNull() & lon.isNotNull(), text).otherwise(F.lit(""))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentivane.functions.records import utc_date
 from sentivane.functions.text import java_trim
 from sentivane.operators.bayes import NaiveBayesModel
 from sentivane.operators.filters import nonempty_filter
@@ -29,7 +30,7 @@ def _delay_seconds() -> F.Column:
 def late_arrivals(posts: DataFrame, lateness: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Per UTC creation day: deliveries, late deliveries and the largest delay in seconds."""
     limit = lateness.total_seconds()
-    return (posts.select(F.to_date("created_at").alias("day"), _delay_seconds().alias("delay"))
+    return (posts.select(utc_date("created_at").alias("day"), _delay_seconds().alias("delay"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
                                 F.count_if(F.col("delay") > limit).alias("late"),
                                 F.max("delay").alias("max_delay_s")))
@@ -66,7 +67,7 @@ def approx_daily_authors(posts: DataFrame, rsd: float = 0.01,
     estimate is below ``exact_below`` are small enough to count exactly,
     which removes the sketch's error where it matters most in relative terms.
     """
-    daily = posts.select(F.to_date("created_at").alias("day"), "user_id")
+    daily = posts.select(utc_date("created_at").alias("day"), "user_id")
     estimates = daily.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
     small_days = estimates.where(F.col("estimate") < exact_below).select("day")
     exact = (daily.join(F.broadcast(small_days), "day")
@@ -99,7 +100,7 @@ def score_feed(posts: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
 def write_scored_feed(scored: DataFrame, path: str) -> None:
     """Write scored posts partitioned by UTC creation date, replacing only rewritten dates."""
-    (scored.withColumn("created_date", F.to_date("created_at"))
+    (scored.withColumn("created_date", utc_date("created_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("created_date").parquet(path))
 

@@ -70,8 +70,8 @@ def first_deliveries_in_bucket(key, frames, state, output_columns: Sequence[str]
                                hold_ms: int):
     """Stateful dedup step for one hash bucket of post ids, vectorised with pandas.
 
-    ``state`` holds the ids and arrival times (epoch milliseconds) of posts
-    already emitted from this bucket. The batch's rows are ordered by arrival
+    ``state`` holds the ids and arrival times (epoch milliseconds, given in
+    the ``_received_ms`` column) of posts already emitted from this bucket. The batch's rows are ordered by arrival
     time and file position, the first row of each id is kept, ids already in
     the state are dropped, and the rest are emitted and remembered. Entries
     whose arrival plus ``hold_ms`` lies before the event-time watermark are
@@ -90,11 +90,10 @@ def first_deliveries_in_bucket(key, frames, state, output_columns: Sequence[str]
     else:
         seen_ids = np.zeros(0, dtype=np.int64)
         seen_ms = np.zeros(0, dtype=np.int64)
-    batch = batch.sort_values(["received_at", "_seq"], kind="mergesort")
+    batch = batch.sort_values(["_received_ms", "_seq"], kind="mergesort")
     firsts = batch.drop_duplicates(subset="post_id", keep="first")
     fresh = firsts[~np.isin(firsts["post_id"].to_numpy(dtype=np.int64), seen_ids)]
-    received = pd.to_datetime(fresh["received_at"], utc=True)
-    fresh_ms = (received.astype("int64") // 1_000_000).to_numpy(dtype=np.int64)
+    fresh_ms = fresh["_received_ms"].to_numpy(dtype=np.int64)
     ids = np.concatenate([seen_ids, fresh["post_id"].to_numpy(dtype=np.int64)])
     times = np.concatenate([seen_ms, fresh_ms])
     watermark = state.getCurrentWatermarkMs()

@@ -126,6 +126,7 @@ def dedup_stream(stream: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
         return func(key, frames, state, columns, hold_ms)
 
     return (stream.select(*columns, F.col("seq").alias("_seq"),
+                          F.unix_millis("received_at").alias("_received_ms"),
                           F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_bucket"))
             .withWatermark("received_at", REDELIVERY_WINDOW)
             .groupBy("_bucket")
