@@ -117,3 +117,20 @@ def test_stream_features_count_terms_per_row(spark, sf0001):
     posts = nonempty_filter(inputs.posts).select(F.size(settings.terms("text")).alias("n"))
     assert sum(r["n"] for r in seq_rows) == posts.agg(F.sum("n")).first()[0]
     assert len(seq_rows) == posts.count()
+
+
+def test_live_job_rerun_with_same_checkpoint_adds_no_row(spark, split_folder):
+    base = run_dir(spark, "test-live-rerun")
+    first = bag(streams.live_scoring_job(spark, split_folder, base=base))
+    again = bag(streams.live_scoring_job(spark, split_folder, base=base))
+    assert first == again and sum(first.values()) > 0
+
+
+def test_replayed_batch_overwrites_its_output(spark):
+    out = run_dir(spark, "test-replay")
+    write = batch_writer(out)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, text string")
+    write(rows, 0)
+    write(rows, 0)
+    write(rows.limit(1), 1)
+    assert bag(read_batches(spark, out)) == Counter({(1, "a"): 2, (2, "b"): 1})
