@@ -78,8 +78,14 @@ def strip_punctuation(c: Column | str) -> Column:
     return F.translate(_col(c), PUNCTUATION, "")
 
 
-def remove_links_and_chars(c: Column | str) -> Column:
-    """URLs, then e-mails, then the ten punctuation characters, in that order."""
+def remove_links_and_chars(c: Column | str, emails_first: bool = False) -> Column:
+    """URLs, then e-mails, then the ten punctuation characters, in that order.
+
+    URL removal usually takes an address's domain first, leaving the mailbox
+    name; ``emails_first=True`` removes whole addresses before URLs.
+    """
+    if emails_first:
+        return strip_punctuation(strip_urls(strip_emails(c)))
     return strip_punctuation(strip_emails(strip_urls(c)))
 
 
@@ -109,17 +115,22 @@ def remove_stopwords(tokens: Column | str, stop_words: Iterable[str]) -> Column:
     return F.filter(tokens, lambda t: ~t.isin(words))
 
 
-def head_ngrams(tokens: Column | str, n: int = 2) -> Column:
+def head_ngrams(tokens: Column | str, n: int = 2, starts: str = "head") -> Column:
     """The tokens followed by the head n-grams.
 
     For every start ``i`` in ``0..n`` and length ``j`` in ``2..n`` with
     ``i + j <= len(tokens)`` the ``j`` tokens from ``i`` joined by a space are
     appended, start-major. Order 2 therefore adds at most three bigrams. The
     loops are unrolled at plan time, so the expression has a fixed shape.
+    ``starts="all"`` gives ordinary n-grams from every start position.
     """
     tokens = _col(tokens)
     if n < 2:
         return tokens
+    if starts == "all":
+        return bind(tokens, lambda t: F.concat(t, _all_ngrams(t, n)))
+    if starts != "head":
+        raise ValueError(f"unknown n-gram starts: {starts}")
 
     def with_grams(t: Column) -> Column:
         grams = [
@@ -132,10 +143,23 @@ def head_ngrams(tokens: Column | str, n: int = 2) -> Column:
     return bind(tokens, with_grams)
 
 
-def extract_terms(text: Column | str, stop_words: Iterable[str], n: int = 2) -> Column:
-    """Classifier terms: clean, tokenise, drop stop words, append head n-grams."""
-    kept = remove_stopwords(tokenize(remove_links_and_chars(text)), stop_words)
-    return head_ngrams(kept, n)
+def _all_ngrams(t: Column, n: int) -> Column:
+    """Every n-gram of orders 2..n, start-major, of the bound token list ``t``."""
+    def grams_from(i):
+        lengths = F.sequence(F.lit(2), F.lit(n))
+        grams = F.transform(lengths, lambda j: F.when(i + j <= F.size(t),
+                                                      F.array_join(F.slice(t, i + 1, j), " ")))
+        return F.filter(grams, lambda g: g.isNotNull())
+
+    positions = F.sequence(F.lit(0), F.greatest(F.size(t) - 1, F.lit(0)))
+    return F.flatten(F.transform(positions, grams_from))
+
+
+def extract_terms(text: Column | str, stop_words: Iterable[str], n: int = 2,
+                  starts: str = "head", emails_first: bool = False) -> Column:
+    """Classifier terms: clean, tokenise, drop stop words, append n-grams."""
+    kept = remove_stopwords(tokenize(remove_links_and_chars(text, emails_first)), stop_words)
+    return head_ngrams(kept, n, starts)
 
 
 def phrase_words(c: Column | str) -> Column:

@@ -70,13 +70,15 @@ class FeatureSettings:
     smoothing: float = 1.0
     lowercase: bool = False
     stop_words: tuple[str, ...] = ()
+    starts: str = "head"
+    emails_first: bool = False
 
     def terms(self, text: Column | str) -> Column:
         """Classifier terms of ``text`` under these settings."""
         text = F.col(text) if isinstance(text, str) else text
         if self.lowercase:
             text = F.lower(text)
-        return extract_terms(text, self.stop_words, self.ngram)
+        return extract_terms(text, self.stop_words, self.ngram, self.starts, self.emails_first)
 
 
 @dataclass
@@ -144,7 +146,8 @@ class NaiveBayesModel:
         self.classes.coalesce(1).write.mode("overwrite").parquet(f"{base}/classes")
         self.counts.write.mode("overwrite").parquet(f"{base}/counts")
         s = self.settings
-        row = [(s.num_buckets, s.ngram, float(s.smoothing), bool(s.lowercase), list(s.stop_words))]
+        row = [(s.num_buckets, s.ngram, float(s.smoothing), bool(s.lowercase), list(s.stop_words),
+                s.starts, bool(s.emails_first))]
         (spark.createDataFrame(row, SETTINGS_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{base}/settings"))
 
@@ -155,7 +158,9 @@ class NaiveBayesModel:
         row = spark.read.schema(SETTINGS_SCHEMA).parquet(f"{base}/settings").first()
         settings = FeatureSettings(num_buckets=row["num_buckets"], ngram=row["ngram"],
                                    smoothing=row["smoothing"], lowercase=row["lowercase"],
-                                   stop_words=tuple(row["stop_words"] or ()))
+                                   stop_words=tuple(row["stop_words"] or ()),
+                                   starts=row["starts"] or "head",
+                                   emails_first=bool(row["emails_first"]))
         classes = spark.read.schema(CLASSES_SCHEMA).parquet(f"{base}/classes")
         counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{base}/counts")
         return NaiveBayesModel(classes, counts, settings)
@@ -167,6 +172,8 @@ SETTINGS_SCHEMA = T.StructType([
     T.StructField("smoothing", T.DoubleType()),
     T.StructField("lowercase", T.BooleanType()),
     T.StructField("stop_words", T.ArrayType(T.StringType())),
+    T.StructField("starts", T.StringType()),
+    T.StructField("emails_first", T.BooleanType()),
 ])
 CLASSES_SCHEMA = T.StructType([
     T.StructField("label", T.DoubleType()),

@@ -160,3 +160,21 @@ def test_phrase_words_split_apostrophes(spark):
 
 def test_word_count(spark):
     assert one(spark, "good camera", tx.word_count) == 2
+
+
+def test_emails_first_removes_whole_addresses(spark):
+    got = one(spark, "mail bob@example.com today",
+              lambda c: tx.remove_links_and_chars(c, emails_first=True))
+    assert got == "mail  today"
+
+
+@pytest.mark.parametrize("tokens, n, appended", [
+    (list("abcdef"), 2, ["a b", "b c", "c d", "d e", "e f"]),
+    (list("abcd"), 3, ["a b", "a b c", "b c", "b c d", "c d"]),
+    (["a"], 2, []),
+    ([], 3, []),
+])
+def test_ngrams_from_every_start(spark, tokens, n, appended):
+    df = spark.createDataFrame([(tokens,)], "t array<string>")
+    got = df.select(tx.head_ngrams("t", n, starts="all").alias("r")).first()["r"]
+    assert got == tokens + appended
