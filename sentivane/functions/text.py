@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters removed by a Java-style trim: every code point up to U+0020.
 JAVA_TRIM_CHARS = "".join(chr(code) for code in range(0x21))
@@ -198,3 +199,12 @@ def keyword_match(words: Column | str, keywords: Sequence[Sequence[str]]) -> Col
 def word_count(phrase: Column | str) -> Column:
     """Number of space-separated words in a phrase."""
     return F.size(F.split(_col(phrase), " "))
+
+
+def keyword_hits(text: Column, keywords: Sequence[Sequence[str]]) -> Column:
+    """Array of the canonical names of the keywords a text matches."""
+    words = keyword_words(text)
+    hits = [F.when(keyword_match(words, [kw]), F.lit(" ".join(kw))) for kw in keywords]
+    if not hits:
+        return F.array().cast(T.ArrayType(T.StringType()))
+    return F.filter(F.array(*hits), lambda h: h.isNotNull())

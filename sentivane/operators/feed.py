@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentivane.functions.records import utc_date
-from sentivane.functions.text import java_trim
+from sentivane.functions.text import java_trim, keyword_hits
 from sentivane.operators.bayes import NaiveBayesModel
 from sentivane.operators.filters import nonempty_filter
 
@@ -122,3 +122,41 @@ def rescore_drift(stored: DataFrame, model: NaiveBayesModel) -> DataFrame:
     return (scored.groupBy(F.col("label").alias("stored_label"),
                            F.col("prediction").alias("new_label"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def keyword_sentiment_daily(posts: DataFrame, model: NaiveBayesModel,
+                            keywords) -> DataFrame:
+    """Per tracked keyword and UTC creation day: predictions of its distinct posts by class.
+
+    Each post is scored once (its first delivery); a post naming two keywords
+    counts for both. The grouping key is small (keywords x days) and hot
+    keywords aggregate partially on the map side.
+    """
+    firsts = nonempty_filter(first_deliveries(posts.select("post_id", "received_at",
+                                                           "created_at", "text")))
+    scored = model.predict(firsts.select("post_id", "created_at", "text"), text_col="text")
+    hits = (scored.select(utc_date("created_at").alias("day"), "prediction",
+                          F.explode_outer(keyword_hits(F.col("text"), keywords)).alias("keyword"))
+            .where(F.col("keyword").isNotNull()))
+    return hits.groupBy("keyword", "day").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("prediction") == 0.0).alias("negative"),
+        F.count_if(F.col("prediction") == 1.0).alias("positive"),
+        F.count_if(F.col("prediction") == 2.0).alias("neutral"))
+
+
+def stored_label_daily(stored: DataFrame) -> DataFrame:
+    """Per UTC day of stored stream posts: rows and the share of each stored label.
+
+    Rows of the single-author layout carry no time and are left out.
+    """
+    dated = stored.where(F.col("dtm").isNotNull()).select(utc_date("dtm").alias("day"), "label")
+    counted = dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 0.0).alias("_neg"),
+        F.count_if(F.col("label") == 1.0).alias("_pos"),
+        F.count_if(F.col("label") == 2.0).alias("_neu"))
+    return counted.select("day", "rows",
+                          (F.col("_neg") / F.col("rows")).alias("negative_share"),
+                          (F.col("_pos") / F.col("rows")).alias("positive_share"),
+                          (F.col("_neu") / F.col("rows")).alias("neutral_share"))

@@ -156,3 +156,14 @@ FROM post_feed GROUP BY lang
 SCORED_PARQUET_SCAN_SQL = r"""
 SELECT label, text FROM stored_posts
 """
+
+
+def keyword_sentiment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tracked keyword and day, the feed's distinct posts by predicted class."""
+    inputs = Inputs(spark, folder)
+    return fd.keyword_sentiment_daily(inputs.feed, trained_model(inputs), inputs.keywords)
+
+
+def stored_label_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the share of each label among stored stream posts (model drift watch)."""
+    return fd.stored_label_daily(Inputs(spark, folder).stored)

@@ -13,15 +13,14 @@ see every batch as a partition.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sentivane.functions.text import keyword_match, keyword_words
 from sentivane.session import local_path
 from sentivane.sources.tables import POST_SCHEMA
 
@@ -105,12 +104,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def keyword_hits(text: F.Column, keywords: Sequence[Sequence[str]]) -> F.Column:
-    """Array of the canonical names of the keywords a text matches."""
-    words = keyword_words(text)
-    hits = [F.when(keyword_match(words, [kw]), F.lit(" ".join(kw))) for kw in keywords]
-    if not hits:
-        return F.array().cast(T.ArrayType(T.StringType()))
-    return F.filter(F.array(*hits), lambda h: h.isNotNull())

@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sentivane.functions.records import geo_string
+from sentivane.functions.text import keyword_hits
 from sentivane.operators import kernels
 from sentivane.operators.bayes import FeatureSettings, NaiveBayesModel
 from sentivane.operators.evaluation import prediction_report
 from sentivane.operators.features import hashing_tf
 from sentivane.operators.filters import keyword_filter, language_filter, nonempty_filter
-from sentivane.streaming.feed import batch_writer, keyword_hits
+from sentivane.streaming.feed import batch_writer
 
 #: Redeliveries arrive within this delay of the first delivery.
 REDELIVERY_WINDOW = "6 hours"

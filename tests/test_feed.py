@@ -86,3 +86,30 @@ def test_late_arrivals_count_each_delivery(spark, sf0001, lateness_minutes):
     total = report.agg(F.sum("rows")).first()[0]
     assert total == Inputs(spark, sf0001).feed.count()
     assert report.where(F.col("late") > F.col("rows")).count() == 0
+
+
+def test_keyword_sentiment_daily_counts_each_distinct_post(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    report = feed.keyword_sentiment_daily(spark, sf0001).collect()
+    for r in report:
+        assert r["posts"] == r["negative"] + r["positive"] + r["neutral"]
+    per_keyword = {}
+    for r in report:
+        per_keyword[r["keyword"]] = per_keyword.get(r["keyword"], 0) + r["posts"]
+    for words in inputs.keywords:
+        kept = keyword_filter(inputs.feed.where((F.col("text").isNotNull()) & (F.col("text") != "")),
+                              [words])
+        assert per_keyword.get(" ".join(words), 0) == kept.select("post_id").distinct().count()
+
+
+def test_stored_label_daily_shares(spark, sf0001):
+    stored = Inputs(spark, sf0001).stored.where(F.col("dtm").isNotNull()).toPandas()
+    stored["day"] = stored["dtm"].dt.tz_localize(None).dt.date if stored["dtm"].dt.tz is None \
+        else stored["dtm"].dt.tz_convert("UTC").dt.date
+    got = {r["day"]: r for r in feed.stored_label_daily(spark, sf0001).collect()}
+    assert sum(r["rows"] for r in got.values()) == len(stored)
+    for day, group in stored.groupby("day"):
+        row = got[day]
+        assert row["rows"] == len(group)
+        assert row["negative_share"] == pytest.approx((group["label"] == 0.0).mean())
+        assert row["neutral_share"] == pytest.approx((group["label"] == 2.0).mean())
