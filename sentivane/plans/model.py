@@ -48,9 +48,8 @@ def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
     """Bucket counts of each distinct post's terms."""
     inputs = Inputs(spark, folder)
     posts = first_deliveries(inputs.feed.select("post_id", "received_at", "text"))
-    terms = posts.where(F.col("text").isNotNull()).select(
-        "post_id", F.col("text").alias("text"))
-    with_terms = ft.post_terms(terms, inputs.stop_words, 2)
+    texts = posts.where(F.col("text").isNotNull()).select("post_id", "text")
+    with_terms = ft.post_terms(texts, inputs.stop_words, 2)
     return ft.hashing_tf(with_terms, ["post_id"], "terms")
 
 
