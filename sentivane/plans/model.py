@@ -135,17 +135,17 @@ def retrain_if_below(inputs: Inputs, threshold: float = 80.0, ngram: int = 2) ->
     """
     settings = inputs.settings(ngram)
     train = inputs.accepted("train_posts")
-    holdout = inputs.accepted("holdout_posts", numbered=True)
+    holdout = inputs.accepted("holdout_posts").select("label", "text")
     model = fit_on(train, settings)
     train_rows = sum(int(r["n_docs"]) for r in model.scorer().classes)
-    first = ev.accuracy(ev.holdout_scoring(holdout, model)).first()
+    first = ev.accuracy(model.predict(holdout)).first()
     result = GateResult(model, train_rows, int(first["test_rows"]), first["accuracy"], False,
                         first["accuracy"])
     if first["accuracy"] is None or first["accuracy"] >= threshold:
         return result
     both = train.select("label", "text").unionByName(holdout.select("label", "text"))
     final = fit_on(both, settings)
-    second = ev.accuracy(ev.holdout_scoring(holdout, final)).first()["accuracy"]
+    second = ev.accuracy(final.predict(holdout)).first()["accuracy"]
     return GateResult(final, train_rows, result.test_rows, first["accuracy"], True, second)
 
 
@@ -179,11 +179,11 @@ def ngram_order_sweep(spark: SparkSession, folder: str,
     """
     inputs = Inputs(spark, folder)
     train = inputs.accepted("train_posts")
-    holdout = inputs.accepted("holdout_posts", numbered=True)
+    holdout = inputs.accepted("holdout_posts").select("label", "text")
     rows = []
     for n in orders:
         model = fit_on(train, inputs.settings(n))
-        acc = ev.accuracy(ev.holdout_scoring(holdout, model)).first()["accuracy"]
+        acc = ev.accuracy(model.predict(holdout)).first()["accuracy"]
         used = model.counts.count()
         rows.append((int(n), acc, int(used)))
     return spark.createDataFrame(rows, "ngram int, accuracy double, buckets_used bigint")
