@@ -34,7 +34,7 @@ def train_job(spark: SparkSession, folder: str, threshold: float = RETRAIN_THRES
     rejects_path = rejects_path or f"{root}/rejects"
     rejects = (labelled_rejects(inputs.labelled("train_posts"), "train")
                .unionByName(labelled_rejects(inputs.labelled("holdout_posts"), "holdout")))
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    rejects.write.parquet(rejects_path)
     gate = retrain_if_below(inputs, threshold)
     gate.model.save(model_path)
     rejected = spark.read.parquet(rejects_path).count()
@@ -71,11 +71,11 @@ def author_scoring_job(spark: SparkSession, folder: str, user_id: int | None = N
     captured = nonempty_filter(author_capture(posts, [user_id], start, duration))
     scored = model.predict(captured.select("post_id", "text"), text_col="text")
     result_path = f"{root}/scored"
-    scored.write.mode("overwrite").parquet(result_path)
+    scored.write.parquet(result_path)
     result = spark.read.parquet(result_path)
     append_scored_posts(result.select(F.col("prediction").alias("label"), "text"),
                         stored_path or f"{root}/stored")
-    ev.prediction_report(result).write.mode("overwrite").parquet(report_path or f"{root}/report")
+    ev.prediction_report(result).write.parquet(report_path or f"{root}/report")
     return result.select("post_id", "text", F.col("prediction").alias("label"),
                          "p_negative", "p_positive", "p_neutral")
 
