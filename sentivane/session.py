@@ -16,6 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Intermediate folders made by this process and not yet removed.
+_MADE: set[str] = set()
+
 #: Settings this package is tuned for. AQE coalesces the many small shuffle
 #: partitions of the model tables and splits skewed ones (the promotional
 #: author); UTC keeps day boundaries stable.
@@ -67,7 +70,40 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder for one run of ``name``."""
     base = work_dir(spark).rstrip("/")
-    return f"{base}/{name}/{uuid.uuid4().hex}"
+    folder = f"{base}/{name}-{uuid.uuid4().hex}"
+    _MADE.add(folder)
+    return folder
+
+
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``run_dir`` made in this process, on whatever store it lies."""
+    if folder not in _MADE:
+        raise ValueError(f"{folder} was not made by this run")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _MADE.discard(folder)
+
+
+def remove_run_dirs(spark: SparkSession) -> None:
+    """Delete every intermediate folder this process still has.
+
+    Call it when no DataFrame returned by a job is needed any more: results
+    may still read the tables in these folders.
+    """
+    for folder in list(_MADE):
+        remove_run_dir(spark, folder)
+
+
+def written(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new shared folder and read it back: ``(table, folder)``.
+
+    This cuts the lineage like a checkpoint but computes ``df`` only once,
+    and the table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    folder = run_dir(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
 
 
 def local_path(path: str) -> str:
