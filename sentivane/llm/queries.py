@@ -11,9 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentivane.llm import bpe, secrets, simhash, toxicity, urls
+from sentivane.llm import (
+    bpe,
+    decontamination,
+    imatch,
+    licences,
+    secrets,
+    sharding,
+    simhash,
+    tokenfiles,
+    toxicity,
+    urls,
+)
 from sentivane.session import spread
-from sentivane.sources.tables import read_table
+from sentivane.sources.tables import read_table, table_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +78,34 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     return ruled.select("page_id", "host", "path", F.col("by_site.rule").alias("rule"),
                         F.coalesce("by_site.verdict", "by_terms.verdict").alias("verdict"),
                         F.col("by_terms.n_strict").alias("n_strict"), F.col("by_terms.n_soft").alias("n_soft"))
+
+
+def match_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """I-Match fingerprints of each text and of its edited version, and their likeness."""
+    return imatch.edited_fingerprints(documents(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of nearly equal size, moving as few bytes as possible."""
+    layout = sharding.reshard(spark, table_path(folder, "documents"), shards=8)
+    return layout.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Set phrases and licence texts found in each document."""
+    docs = documents(spark, folder)
+    return (docs.select("doc_id", licences.licence_report("text", licences.rare_first(docs)).alias("found"))
+            .select("doc_id", "found.*"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each document and benchmark item whose words it contains, in any order of passages."""
+    return decontamination.contaminated(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def token_files(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Write all documents as coded token ids in the order of ids, and read the files back."""
+    tokenizer = bpe.shipped(spark, f"{vocabulary or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    segments = tokenfiles.write_segments(read_table(spark, folder, "documents"), tokenizer)
+    return tokenfiles.read_documents(segments, with_ids=False)
