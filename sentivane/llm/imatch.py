@@ -100,8 +100,9 @@ def with_next(docs: DataFrame, parts: int, order: str = "doc_id") -> tuple[DataF
         before = F.when(F.col(order).eqNullSafe(F.lit(r["head"])), heads[i - 1]["part"]).otherwise(before)
     places = F.array(F.struct(part.alias("part"), F.lit(False).alias("guest")),
                      F.struct(before.alias("part"), F.lit(True).alias("guest")))
-    dealt = docs.select("*", F.explode(F.filter(places, lambda p: p["part"].isNotNull())).alias("place"))
-    window = Window.partitionBy("place.part").orderBy("place.guest", F.desc_nulls_last(order), "text")
+    placed = docs.select("*", F.explode(F.filter(places, lambda p: p["part"].isNotNull())).alias("place"))
+    dealt = placed.select("*", "place.part", "place.guest").drop("place")
+    window = Window.partitionBy("part").orderBy("guest", F.desc_nulls_last(order), "text")
     return dealt, window
 
 
@@ -117,9 +118,9 @@ def edited_fingerprints(docs: DataFrame, parts: int) -> DataFrame:
     third = F.floor(length / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - third),
                       F.substring(F.lead("text").over(window), F.lit(1), third))
-    signed = dealt.select("*", F.when(~F.col("place.guest"), edited).alias("edited"),
+    signed = dealt.select("*", F.when(~F.col("guest"), edited).alias("edited"),
                           signature("text", lexicon).alias("own"))
-    beside = (signed.withColumn("next", F.lead("own").over(window)).where(~F.col("place.guest"))
+    beside = (signed.withColumn("next", F.lead("own").over(window)).where(~F.col("guest"))
               .withColumn("changed", signature("edited", lexicon)))
     return beside.select(
         "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
