@@ -30,6 +30,8 @@ def _larger_to_smallest(links: DataFrame) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: ``(a, root)``.
 
+    Nodes that are the smallest of their component have no row.
+
     ``links`` has two columns ``a`` and ``b`` of the same type; direction,
     repeats and links of a node to itself do not matter. Alternates two
     rewiring steps until every component is a star around its smallest node,

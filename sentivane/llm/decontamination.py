@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentivane.llm.batches import runs
+
 SEED = 5
 
 #: Share of an item's words that its tiles must cover.
@@ -107,6 +109,11 @@ class Benchmark:
 
         Words that no item has are numbered 0 and end every run.
         """
+        for first, part in runs(texts):
+            for number, found in self._leaks(part):
+                yield first + number, found
+
+    def _leaks(self, texts: list[str | None]) -> Iterator[tuple[int, list[tuple[int, float, int]]]]:
         words = [WORD.findall((t or "").lower()) for t in texts]
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         ends = np.cumsum(lengths)
@@ -115,9 +122,9 @@ class Benchmark:
             numbers[end - length:end - 1] = [self.number.get(w, 0) for w in own]
         candidates: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for width in self.widths:
-            runs = np.flatnonzero(rolling_free(numbers != 0, width)) if len(numbers) >= width else []
+            whole = np.flatnonzero(rolling_free(numbers != 0, width)) if len(numbers) >= width else []
             hashes = rolling_hashes(numbers, width)
-            known = np.asarray(runs, np.int64)
+            known = np.asarray(whole, np.int64)
             known = known[np.isin(hashes[known], self.seeds)]
             for text, h in set(zip(np.searchsorted(ends, known, side="right").tolist(), hashes[known].tolist())):
                 for n, at in self.places[h]:

@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sentivane.llm.batches import runs
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -246,6 +248,11 @@ class SecretScanner:
 
     def spans(self, texts: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int, str, int, int]]]]:
         """``(text number, [(start, order, kind, end, value start)])``, in code points, per text with a match."""
+        for first, part in runs(texts, 8_000_000):
+            for number, found in self._spans(part):
+                yield first + number, found
+
+    def _spans(self, texts: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int, str, int, int]]]]:
         data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         ends = trigger_ends(self.automaton, data)
         if not len(ends):

@@ -66,6 +66,11 @@ def fingerprint(text: Column | str, width: int = 4) -> Column:
     return F.arrow_udf(of_batch, "long")(text)
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Hamming distance of signed longs (counted unsigned, so that the sign is one bit)."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Just enough close pairs of ``prints`` to connect all that close pairs connect."""
     rest, reached = prints, []
@@ -73,7 +78,7 @@ def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int
         if not reached:
             reached, rest = [rest[0]], rest[1:]
         one = reached.pop()
-        near = np.bitwise_count(rest ^ one) <= distance
+        near = differing_bits(rest, one) <= distance
         if near.any():
             found = rest[near]
             rest = rest[~near]
@@ -103,7 +108,7 @@ def _linked(rows: np.ndarray, bounds: np.ndarray, distance: int) -> pa.RecordBat
     prints, sizes = rows[:, 3], np.diff(bounds)
     twos = bounds[:-1][sizes == 2]
     a, b = prints[twos], prints[twos + 1]
-    near = np.bitwise_count(a ^ b) <= distance
+    near = differing_bits(a, b) <= distance
     pairs = [np.column_stack([a[near], b[near]])]
     for i in np.flatnonzero(sizes > 2):
         found = list(spanning_links(prints[bounds[i]:bounds[i + 1]], distance))

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sentivane.llm import idcoder
+from sentivane.llm.batches import runs
 from sentivane.session import written
 
 #: Ids per segment, about.
-SEGMENT = 4_000_000
+SEGMENT = 3_000_000
 
 #: White space and the word after it. No token of a byte-level vocabulary crosses their borders.
 CHUNK = re.compile(r"\s*\S+|\s+")
@@ -42,7 +43,7 @@ UNCLEAR = re.compile("[\x1c-\x1f\x85]")
 class ChunkEncoder:
     """Encodes whole texts; words seen before are not encoded again."""
 
-    def __init__(self, file: str, remembered: int = 400_000):
+    def __init__(self, file: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
@@ -50,6 +51,9 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
+        return [ids for _, part in runs(texts) for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         chunks = [[t] if t and UNCLEAR.search(t) else CHUNK.findall(t or "") for t in texts]
         wanted = set().union(*chunks)
         if len(self.known) + len(wanted) > self.remembered:

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentivane.llm.batches import runs
 from sentivane.session import remove_run_dir, spread, written
 
 #: Insults in English, German, French and Spanish.
@@ -200,6 +201,11 @@ def words_of(texts: list[str | None]) -> tuple[list[str], list[set[str]]]:
 def feature_rows(texts: list[str | None], stems: tuple[str, ...] = (),
                  terms: tuple[str, ...] = ABUSIVE_TERMS) -> np.ndarray:
     """The features of each text, one row per text."""
+    parts = [_feature_rows(part, stems, terms) for _, part in runs(texts)]
+    return np.concatenate(parts) if parts else np.zeros((0, len(FEATURES)))
+
+
+def _feature_rows(texts: list[str | None], stems: tuple[str, ...], terms: tuple[str, ...]) -> np.ndarray:
     lowered, words = words_of(texts)
     lexicon, hits = automaton(terms, stems), {}
     for word in set(chain.from_iterable(words)) - INNOCENT:
@@ -249,7 +255,8 @@ def learned_stems(sample: DataFrame, shortest: int = 4, support: int = 5, ratio:
     def other_words(texts: pa.Array) -> pa.Array:
         known = automaton(ABUSIVE_TERMS, ())
         return pa.array([[w for w in own if len(w) >= shortest and known.edits_of(w) is None]
-                         for own in words_of(texts.to_pylist())[1]], pa.list_(pa.string()))
+                         for _, part in runs(texts.to_pylist()) for own in words_of(part)[1]],
+                        pa.list_(pa.string()))
 
     sizes = {bool(r["toxic"]): r["count"] for r in sample.groupBy("toxic").count().collect()}
     words = (sample.select("toxic", F.explode(F.arrow_udf(other_words, "array<string>")("text")).alias("word"))
