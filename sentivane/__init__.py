@@ -1,4 +1,4 @@
-"""Sentiment analysis of short social posts on Spark.
+"""Polarity classification of short social posts on Spark.
 
 Train a Naive Bayes classifier on labelled posts, score batches and live
 streams of posts, and mine the leading opinions of stored posts. See

@@ -59,21 +59,15 @@ def language_mix(posts: DataFrame) -> DataFrame:
         F.count_distinct(F.when(empty, F.col("post_id"))).alias("empty"))
 
 
-def approx_daily_authors(posts: DataFrame, rsd: float = 0.01,
-                         exact_below: int = 1000) -> DataFrame:
+def approx_daily_authors(posts: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct authors per UTC creation day.
 
-    HyperLogLog++ (relative error ``rsd``) estimates every day; days whose
-    estimate is below ``exact_below`` are small enough to count exactly,
-    which removes the sketch's error where it matters most in relative terms.
+    One HyperLogLog sketch of ``2**precision`` registers per day, in one pass;
+    small sketches hold their values as they are, so small days are exact.
     """
     daily = posts.select(utc_date("created_at").alias("day"), "user_id")
-    estimates = daily.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small_days = estimates.where(F.col("estimate") < exact_below).select("day")
-    exact = (daily.join(F.broadcast(small_days), "day")
-             .groupBy("day").agg(F.count_distinct("user_id").alias("exact")))
-    return (estimates.join(exact, "day", "left")
-            .select("day", F.coalesce("exact", "estimate").cast("long").alias("authors")))
+    return daily.groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).alias("authors"))
 
 
 def first_deliveries(posts: DataFrame) -> DataFrame:
@@ -90,8 +84,8 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
 
 
 def score_feed(posts: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Each distinct post with non-empty text, from its first delivery, scored."""
-    firsts = nonempty_filter(first_deliveries(posts.select("post_id", "user_id", "created_at",
+    """Each distinct post with non-empty text, from its first delivery that has text, scored."""
+    firsts = first_deliveries(nonempty_filter(posts.select("post_id", "user_id", "created_at",
                                                            "received_at", "lang", "text")))
     scored = model.predict(firsts, text_col="text")
     return scored.select("post_id", "user_id", "created_at", "lang", "prediction",
@@ -99,8 +93,12 @@ def score_feed(posts: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
 
 def write_scored_feed(scored: DataFrame, path: str) -> None:
-    """Write scored posts partitioned by UTC creation date, replacing only rewritten dates."""
+    """Write scored posts partitioned by UTC creation date, replacing only rewritten dates.
+
+    Rows are gathered by date first, so a date has few files; Spark splits large dates.
+    """
     (scored.withColumn("created_date", utc_date("created_at"))
+     .hint("rebalance", "created_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("created_date").parquet(path))
 
@@ -124,15 +122,15 @@ def rescore_drift(stored: DataFrame, model: NaiveBayesModel) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def keyword_sentiment_daily(posts: DataFrame, model: NaiveBayesModel,
+def keyword_class_daily(posts: DataFrame, model: NaiveBayesModel,
                             keywords) -> DataFrame:
     """Per tracked keyword and UTC creation day: predictions of its distinct posts by class.
 
-    Each post is scored once (its first delivery); a post naming two keywords
+    Each post is scored once (its first delivery with text); a post naming two keywords
     counts for both. The grouping key is small (keywords x days) and hot
     keywords aggregate partially on the map side.
     """
-    firsts = nonempty_filter(first_deliveries(posts.select("post_id", "received_at",
+    firsts = first_deliveries(nonempty_filter(posts.select("post_id", "received_at",
                                                            "created_at", "text")))
     scored = model.predict(firsts.select("post_id", "created_at", "text"), text_col="text")
     hits = (scored.select(utc_date("created_at").alias("day"), "prediction",

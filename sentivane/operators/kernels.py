@@ -64,45 +64,3 @@ def score_batch(batch: pa.RecordBatch, buckets_col: str, keep: Sequence[str], pa
         prob_arrays.append(pa.array(values_p, type=pa.float64(), mask=mask))
     names = list(keep) + list(score_names)
     return pa.RecordBatch.from_arrays(columns + [prediction] + prob_arrays, names)
-
-
-def first_deliveries_in_bucket(key, frames, state, output_columns: Sequence[str],
-                               hold_ms: int):
-    """Stateful dedup step for one hash bucket of post ids, vectorised with pandas.
-
-    ``state`` holds the ids and arrival times (epoch milliseconds, given in
-    the ``_received_ms`` column) of posts already emitted from this bucket. The batch's rows are ordered by arrival
-    time and file position, the first row of each id is kept, ids already in
-    the state are dropped, and the rest are emitted and remembered. Entries
-    whose arrival plus ``hold_ms`` lies before the event-time watermark are
-    forgotten: no redelivery can arrive for them any more.
-    """
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        seen_ids, seen_ms = state.get
-        seen_ids = np.asarray(seen_ids, dtype=np.int64)
-        seen_ms = np.asarray(seen_ms, dtype=np.int64)
-    else:
-        seen_ids = np.zeros(0, dtype=np.int64)
-        seen_ms = np.zeros(0, dtype=np.int64)
-    batch = batch.sort_values(["_received_ms", "_seq"], kind="mergesort")
-    firsts = batch.drop_duplicates(subset="post_id", keep="first")
-    fresh = firsts[~np.isin(firsts["post_id"].to_numpy(dtype=np.int64), seen_ids)]
-    fresh_ms = fresh["_received_ms"].to_numpy(dtype=np.int64)
-    ids = np.concatenate([seen_ids, fresh["post_id"].to_numpy(dtype=np.int64)])
-    times = np.concatenate([seen_ms, fresh_ms])
-    watermark = state.getCurrentWatermarkMs()
-    keep = times + hold_ms >= watermark
-    ids, times = ids[keep], times[keep]
-    if ids.size:
-        state.update((ids.tolist(), times.tolist()))
-        state.setTimeoutTimestamp(max(int(times.max()) + hold_ms, watermark + 1))
-    elif state.exists:
-        state.remove()
-    if len(fresh):
-        yield fresh[list(output_columns)]

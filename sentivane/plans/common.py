@@ -80,8 +80,10 @@ def fit_on(rows: DataFrame, settings: FeatureSettings) -> NaiveBayesModel:
     return fit_naive_bayes(rows.select("label", settings.terms("text").alias("terms")), settings)
 
 
-def trained_model(inputs: Inputs, ngram: int = 2) -> NaiveBayesModel:
-    """The classifier fitted on every accepted training row."""
+def trained_model(inputs: Inputs, ngram: int = 2, model_path: str | None = None) -> NaiveBayesModel:
+    """The model saved at ``model_path``, else one fitted on every accepted training row."""
+    if model_path is not None:
+        return NaiveBayesModel.load(inputs.spark, model_path)
     return fit_on(inputs.accepted("train_posts"), inputs.settings(ngram))
 
 

@@ -76,10 +76,11 @@ def approx_daily_authors(spark: SparkSession, folder: str) -> DataFrame:
     return fd.approx_daily_authors(fl.keyword_filter(inputs.posts, inputs.keywords))
 
 
-def score_feed_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def score_feed_batch(spark: SparkSession, folder: str, output: str | None = None,
+                     model_path: str | None = None) -> DataFrame:
     """Score every distinct post once, write it by creation date and read it back."""
     inputs = Inputs(spark, folder)
-    scored = fd.score_feed(inputs.feed, trained_model(inputs))
+    scored = fd.score_feed(inputs.feed, trained_model(inputs, model_path=model_path))
     target = output or run_dir(spark, "scored_feed")
     fd.write_scored_feed(scored, target)
     return spark.read.parquet(target).drop("created_date")
@@ -91,10 +92,10 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return fd.confidence_quantiles(fd.score_feed(inputs.feed, trained_model(inputs)))
 
 
-def rescore_stored_drift(spark: SparkSession, folder: str) -> DataFrame:
+def rescore_stored_drift(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Stored labels against the current model's predictions."""
     inputs = Inputs(spark, folder)
-    return fd.rescore_drift(inputs.stored, trained_model(inputs))
+    return fd.rescore_drift(inputs.stored, trained_model(inputs, model_path=model_path))
 
 
 def scored_parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,10 +159,10 @@ SELECT label, text FROM stored_posts
 """
 
 
-def keyword_sentiment_daily(spark: SparkSession, folder: str) -> DataFrame:
+def keyword_class_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per tracked keyword and day, the feed's distinct posts by predicted class."""
     inputs = Inputs(spark, folder)
-    return fd.keyword_sentiment_daily(inputs.feed, trained_model(inputs), inputs.keywords)
+    return fd.keyword_class_daily(inputs.feed, trained_model(inputs), inputs.keywords)
 
 
 def stored_label_daily(spark: SparkSession, folder: str) -> DataFrame:

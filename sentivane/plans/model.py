@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentivane.functions.hashing import term_bucket
+from sentivane.functions.text import java_trim
 from sentivane.operators import evaluation as ev
 from sentivane.operators import features as ft
 from sentivane.operators.bayes import NaiveBayesModel
@@ -39,16 +40,16 @@ def union_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct_posts(inputs: Inputs) -> DataFrame:
-    """Each post id once (its first delivery), with non-empty text."""
-    posts = inputs.feed.select("post_id", "received_at", "text")
-    return nonempty_filter(first_deliveries(posts)).select("post_id", "text")
+    """Each post id once: its first delivery that has text."""
+    posts = nonempty_filter(inputs.feed.select("post_id", "received_at", "text"))
+    return first_deliveries(posts).select("post_id", "text")
 
 
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket counts of each distinct post's terms."""
+    """Bucket counts of each distinct post's terms, from its first delivery that is not blank."""
     inputs = Inputs(spark, folder)
-    posts = first_deliveries(inputs.feed.select("post_id", "received_at", "text"))
-    texts = posts.where(F.col("text").isNotNull()).select("post_id", "text")
+    posts = inputs.feed.select("post_id", "received_at", "text").where(java_trim("text") != "")
+    texts = first_deliveries(posts).select("post_id", "text")
     with_terms = ft.post_terms(texts, inputs.stop_words, 2)
     return ft.hashing_tf(with_terms, ["post_id"], "terms")
 
@@ -364,7 +365,7 @@ firsts AS (
   SELECT post_id, text FROM (
     SELECT post_id, text, row_number() OVER (PARTITION BY post_id
              ORDER BY received_at, user_id, created_at, lang, text) AS n
-    FROM post_feed) WHERE n = 1 AND text IS NOT NULL AND text <> ''),
+    FROM post_feed WHERE text IS NOT NULL AND text <> '') WHERE n = 1),
 fterms AS (SELECT post_id, {terms} AS terms FROM (SELECT post_id, {kept} AS k FROM firsts, stops)),
 fb AS (SELECT post_id, {bucket} AS bucket FROM (SELECT post_id, unnest(terms) AS term FROM fterms)),
 fsum AS (SELECT fb.post_id, ct.label, sum(ln(ct.tf + 1.0)) AS s
@@ -396,13 +397,13 @@ CONFUSION_MATRIX_SQL = _HOLDOUT_SCORES + """
 SELECT actual AS label, prediction, count(*) AS rows FROM pred GROUP BY 1, 2
 """
 
-HASHING_TF_SQL = """
+HASHING_TF_SQL = r"""
 WITH stops AS (SELECT list(DISTINCT word) AS sw FROM stop_words),
 firsts AS (
   SELECT post_id, text FROM (
     SELECT post_id, text, row_number() OVER (PARTITION BY post_id
              ORDER BY received_at, user_id, created_at, lang, text) AS n
-    FROM post_feed) WHERE n = 1 AND text IS NOT NULL),
+    FROM post_feed WHERE regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> '') WHERE n = 1),
 t AS (SELECT post_id, {terms} AS terms FROM (SELECT post_id, {kept} AS k FROM firsts, stops))
 SELECT post_id, CAST({bucket} AS INTEGER) AS bucket, count(*) AS tf
 FROM (SELECT post_id, unnest(terms) AS term FROM t)
@@ -491,8 +492,7 @@ SELECT post_id, created_at, prediction, p_negative, p_positive, p_neutral FROM s
 SCORE_FEED_BATCH_SQL = _row_scores_sql(
     "SELECT post_id AS rid, post_id, user_id, created_at, lang, text FROM ("
     "SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at, user_id, "
-    "created_at, lang, text) AS n FROM post_feed) WHERE n = 1 AND text IS NOT NULL "
-    "AND text <> ''", "post_id, user_id, created_at, lang") + """
+    "created_at, lang, text) AS n FROM post_feed WHERE text IS NOT NULL AND text <> '') WHERE n = 1", "post_id, user_id, created_at, lang") + """
 SELECT post_id, user_id, created_at, lang, prediction, p_negative, p_positive, p_neutral
 FROM scored
 """

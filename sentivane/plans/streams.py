@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentivane.functions.text import java_trim, keyword_words
-from sentivane.operators.bayes import NaiveBayesModel
 from sentivane.operators.evaluation import prediction_report
 from sentivane.plans.common import Inputs, trained_model
 from sentivane.session import run_dir
@@ -23,8 +22,10 @@ from sentivane.streaming import jobs as sj
 from sentivane.streaming.feed import (
     batch_writer,
     feed_location,
+    first_only_writer,
     post_stream,
     read_batches,
+    run_first_trigger,
     run_to_end,
 )
 
@@ -76,16 +77,12 @@ FEATURE_SCHEMA = T.StructType([
 ])
 
 
-def _model(inputs: Inputs) -> NaiveBayesModel:
-    return trained_model(inputs)
-
-
 def stream_predict(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Prediction and probabilities of every streamed row with non-empty text."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_predictions", base)
     stream = _feed(spark, folder)
-    scored = sj.predict_stream(stream, _model(inputs), keep=("post_id", "text", "created_at"))
+    scored = sj.predict_stream(stream, trained_model(inputs), keep=("post_id", "text", "created_at"))
     rows = scored.drop("text")
     query = (rows.writeStream.foreachBatch(batch_writer(out))
              .option("checkpointLocation", checkpoint).start())
@@ -98,72 +95,74 @@ def stream_batch_report(spark: SparkSession, folder: str, base: str | None = Non
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_reports", base)
     stream = _feed(spark, folder)
-    scored = sj.predict_stream(stream, _model(inputs), keep=("post_id", "text"))
+    scored = sj.predict_stream(stream, trained_model(inputs), keep=("post_id", "text"))
     query = (scored.writeStream.foreachBatch(batch_writer(out, prediction_report))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
     return read_batches(spark, out)
 
 
-def stream_dedup_posts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+def stream_dedup_posts(spark: SparkSession, folder: str, base: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The first delivery of every post id, from the stream."""
-    inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_dedup", base)
-    stream = _feed(spark, folder, with_position=True)
-    firsts = sj.dedup_stream(stream)
-    query = (firsts.writeStream.outputMode("append").foreachBatch(batch_writer(out))
+    columns = ["post_id", "user_id", "created_at", "received_at", "lang", "text"]
+    stream = _feed(spark, folder, max_files_per_trigger, with_position=True)
+    query = (stream.select(*columns, "file_time", "file", "seq").writeStream
+             .foreachBatch(first_only_writer(out, ["post_id"]))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
-    return read_batches(spark, out, firsts.schema)
+    return read_batches(spark, out, stream.select(*columns).schema)
 
 
-def stream_keyword_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+def stream_keyword_counts(spark: SparkSession, folder: str, base: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct posts per tracked keyword, counted by the stream; unmatched keywords give 0."""
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_keywords", base)
-    stream = _feed(spark, folder)
-    counts = sj.keyword_count_stream(stream, inputs.keywords)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    query = (counts.writeStream.outputMode("complete").foreachBatch(write)
+    stream = _feed(spark, folder, max_files_per_trigger, with_position=True)
+    query = (sj.keyword_posts(stream, inputs.keywords).writeStream
+             .foreachBatch(first_only_writer(out, ["keyword", "post_id"]))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
     names = inputs.table("tracked_keywords").select(
         F.array_join(keyword_words(java_trim("keyword")), " ").alias("keyword")).where(
         F.col("keyword") != "").distinct()
-    counted = spark.read.schema("keyword string, posts bigint").parquet(out)
+    schema = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("keyword", T.StringType())])
+    counted = read_batches(spark, out, schema).groupBy("keyword").agg(F.count("*").alias("posts"))
     return (names.join(counted, "keyword", "left")
             .select("keyword", F.coalesce("posts", F.lit(0)).cast("long").alias("posts")))
 
 
-def start_live_scoring(spark: SparkSession, folder: str, base: str,
-                       trigger: str = sj.LIVE_TRIGGER, available_now: bool = False):
-    """Start the live job: English keyword posts scored in micro-batches.
+def start_live_scoring(spark: SparkSession, folder: str, base: str, trigger: str = sj.LIVE_TRIGGER,
+                       model_path: str | None = None, lang: str = "en",
+                       max_files_per_trigger: int | None = None):
+    """Start the live job: keyword posts in one language, scored in micro-batches every 30 seconds.
 
-    Runs until stopped with the 30-second processing-time trigger; with
-    ``available_now=True`` it processes the feed available now and stops.
-    Stored records go to ``base/stored``, per-batch reports to
-    ``base/reports`` and progress to ``base/checkpoint``.
+    Runs until stopped. With ``model_path`` the saved model there scores all
+    posts, also after a restart; without it a model is fitted at the start.
+    ``max_files_per_trigger`` bounds a batch when there is a backlog. Stored
+    records go to ``base/stored``, per-batch reports to ``base/reports`` and
+    progress to ``base/checkpoint``.
     """
     inputs = Inputs(spark, folder)
     root = base.rstrip("/")
-    stream = _feed(spark, folder)
-    scored = sj.live_scoring(stream, _model(inputs), inputs.keywords)
+    stream = _feed(spark, folder, max_files_per_trigger)
+    scored = sj.live_scoring(stream, trained_model(inputs, model_path=model_path), inputs.keywords, lang)
     return sj.start_scored_sink(scored, f"{root}/stored", f"{root}/reports",
-                                f"{root}/checkpoint", trigger=trigger,
-                                available_now=available_now)
+                                f"{root}/checkpoint", trigger=trigger)
 
 
-def live_scoring_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+def live_scoring_job(spark: SparkSession, folder: str, base: str | None = None,
+                     model_path: str | None = None) -> DataFrame:
     """Score the feed available now with the live job and return the stored records.
 
+    The first trigger takes the whole feed; the job stops when it is done.
     Re-running with the same ``base`` resumes from the checkpoint and adds no
     row twice.
     """
     root = (base or run_dir(spark, "live_scoring")).rstrip("/")
-    run_to_end(start_live_scoring(spark, folder, root, available_now=True))
+    run_first_trigger(start_live_scoring(spark, folder, root, model_path=model_path))
     return read_batches(spark, f"{root}/stored", STORED_SCHEMA)
 
 

@@ -1,4 +1,4 @@
-"""Session settings, the shared work folder and size-checked broadcasts.
+"""Session settings, the shared work folder and intermediate tables.
 
 Every job in the package runs on a caller-owned ``SparkSession``. The helpers
 here only read its settings, with one exception: a local session that has no
@@ -115,21 +115,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, known_bound: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is provably small.
-
-    ``known_bound`` is a bound that holds by construction (for example the
-    number of hash buckets of a model); when it is at most ``max_rows`` no
-    count is needed. Otherwise the rows are counted once and the hint is
-    dropped above the limit, so the planner falls back to a shuffled join.
-    """
-    if known_bound is not None and known_bound <= max_rows:
-        return F.broadcast(df)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread(df: DataFrame, scan: DataFrame | None = None,
            min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks before CPU-heavy work.

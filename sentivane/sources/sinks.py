@@ -19,7 +19,7 @@ def append_scored_posts(scored: DataFrame, path: str, label_col: str = "label",
 
 
 def write_opinion_digest(opinions: DataFrame, path: str) -> None:
-    """Write each sentiment name, a newline, then its comma-joined phrases, as text.
+    """Write each class name, a newline, then its comma-joined phrases, as text.
 
     The digest has one row per class, so a single file is written. An
     existing folder at ``path`` is an error rather than being replaced.

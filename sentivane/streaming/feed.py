@@ -13,6 +13,7 @@ see every batch as a partition.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -34,8 +35,8 @@ def post_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
 
     ``folder`` is watched for new files; ``file_glob`` restricts which file
     names belong to the feed (for a folder shared with other tables). With
-    ``with_position=True`` a ``seq`` column holds each row's 0-based position
-    inside its file.
+    ``with_position=True`` each row also has its 0-based position ``seq`` in
+    its file, the ``file`` and the time ``file_time`` at which that was written.
     """
     reader = spark.readStream.schema(POST_SCHEMA)
     if file_glob is not None:
@@ -44,7 +45,10 @@ def post_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(folder)
     if with_position:
-        stream = stream.select(F.col("_metadata.row_index").alias("seq"), *POST_SCHEMA.names)
+        stream = stream.select(F.col("_metadata.row_index").alias("seq"),
+                               F.col("_metadata.file_path").alias("file"),
+                               F.col("_metadata.file_modification_time").alias("file_time"),
+                               *POST_SCHEMA.names)
     return stream
 
 
@@ -89,12 +93,61 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
                                             + [T.StructField(BATCH_COLUMN, T.LongType())]))
     try:
         return reader.parquet(path).drop(BATCH_COLUMN)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
+HOUR_COLUMN = "received_hour"
+
+
+def first_only_writer(path: str, keys: list[str], within_hours: int = 6) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes only the first row ever delivered for ``keys``.
+
+    Within a batch, the first row is the one in the earliest file and place.
+    Keys that earlier batches wrote are left out. Deliveries of one key are at
+    most ``within_hours`` apart in ``received_at``, and output is partitioned by
+    that hour, so only the hours around the batch's own rows are read again.
+    Nothing depends on the order in which files arrive, and a replayed batch
+    replaces its own output.
+    """
+    base = path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        columns = [c for c in batch.columns if c not in ("seq", "file", "file_time")]
+        hour = F.floor(F.unix_seconds("received_at") / 3600)
+        firsts = (batch.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct("file_time", "file", "seq")).alias("r"))
+                  .select("r.*").withColumn(HOUR_COLUMN, hour))
+        first, last = batch.agg(F.min(hour), F.max(hour)).first()
+        near = F.col(HOUR_COLUMN).isNull()
+        if first is not None:
+            near |= F.col(HOUR_COLUMN).between(first - within_hours, last + within_hours)
+        schema = T.StructType([*firsts.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        try:
+            earlier = spark.read.schema(schema).parquet(base).where(near & (F.col(BATCH_COLUMN) < batch_id))
+            firsts = firsts.join(earlier.select(*keys), keys, "left_anti")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        (firsts.write.mode("overwrite").partitionBy(HOUR_COLUMN)
+         .parquet(f"{base}/{BATCH_COLUMN}={batch_id}"))
+
+    return write
+
+
+def run_first_trigger(query: StreamingQuery) -> None:
+    """Stop a query once its first trigger, which takes all that is available, is done."""
+    try:
+        while query.isActive and query.status["message"] != "Waiting for next trigger":
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    if (error := query.exception()) is not None:
+        raise error
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available now, then stop (raising the query's error, if any)."""
     try:

@@ -13,27 +13,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sentivane.functions.records import geo_string
 from sentivane.functions.text import keyword_hits
-from sentivane.operators import kernels
 from sentivane.operators.bayes import FeatureSettings, NaiveBayesModel
 from sentivane.operators.evaluation import prediction_report
 from sentivane.operators.features import hashing_tf
 from sentivane.operators.filters import keyword_filter, language_filter, nonempty_filter
 from sentivane.streaming.feed import batch_writer
 
-#: Redeliveries arrive within this delay of the first delivery.
-REDELIVERY_WINDOW = "6 hours"
-REDELIVERY_SECONDS = 6 * 3600
-
 #: Micro-batch interval of the live scoring job.
 LIVE_TRIGGER = "30 seconds"
 
 
-FEATURE_KEYS = ["seq", "post_id", "created_at", "latitude", "longitude"]
+FEATURE_KEYS = ["file", "seq", "post_id", "created_at", "latitude", "longitude"]
 
 
 def stream_terms(stream: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -47,7 +41,7 @@ def featurize_batch(batch: DataFrame, settings: FeatureSettings) -> DataFrame:
     Runs inside ``foreachBatch`` as an ordinary aggregation with map-side
     partial counts; a row without terms keeps one row with null bucket and tf.
     """
-    return hashing_tf(batch, FEATURE_KEYS, "terms", settings.num_buckets, outer=True)
+    return hashing_tf(batch, FEATURE_KEYS, "terms", settings.num_buckets, outer=True).drop("file")
 
 
 def predict_stream(stream: DataFrame, model: NaiveBayesModel,
@@ -65,8 +59,7 @@ def stored_record(scored: DataFrame) -> DataFrame:
 
 def start_scored_sink(scored: DataFrame, stored_path: str, report_path: str | None,
                       checkpoint: str, trigger: str | None = LIVE_TRIGGER,
-                      files_per_batch: int | None = None,
-                      available_now: bool = False) -> StreamingQuery:
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Write each scored micro-batch as stored records, plus its prediction report.
 
     Both outputs of a batch go to ``batch_id=N`` folders that a replay
@@ -85,9 +78,7 @@ def start_scored_sink(scored: DataFrame, stored_path: str, report_path: str | No
             batch.unpersist()
 
     writer = scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
+    if trigger:
         writer = writer.trigger(processingTime=trigger)
     return writer.start()
 
@@ -100,45 +91,8 @@ def live_scoring(stream: DataFrame, model: NaiveBayesModel, keywords: Sequence[S
                          text_col="text")
 
 
-#: Hash buckets of post ids whose de-duplication state is handled together.
-DEDUP_BUCKETS = 256
-
-
-def dedup_stream(stream: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Each post id's first delivery, once; state expires after the redelivery window.
-
-    Post ids are hashed into ``buckets`` groups, and each group's rows of a
-    micro-batch are de-duplicated together in one vectorised call against
-    the ids it emitted in the last six hours of event time. The stream needs
-    a ``seq`` column (position in file) to order deliveries that share an
-    arrival time.
-    """
-    columns = ["post_id", "user_id", "created_at", "received_at", "lang", "text"]
-    fields = {f.name: f for f in stream.schema.fields}
-    out_schema = T.StructType([fields[c] for c in columns])
-    state_schema = T.StructType([
-        T.StructField("post_ids", T.ArrayType(T.LongType())),
-        T.StructField("received_ms", T.ArrayType(T.LongType())),
-    ])
-    func = kernels.first_deliveries_in_bucket
-    hold_ms = REDELIVERY_SECONDS * 1000
-
-    def step(key, frames, state):
-        return func(key, frames, state, columns, hold_ms)
-
-    return (stream.select(*columns, F.col("seq").alias("_seq"),
-                          F.unix_millis("received_at").alias("_received_ms"),
-                          F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_bucket"))
-            .withWatermark("received_at", REDELIVERY_WINDOW)
-            .groupBy("_bucket")
-            .applyInPandasWithState(step, out_schema, state_schema, "append", "EventTimeTimeout"))
-
-
-def keyword_count_stream(stream: DataFrame, keywords: Sequence[Sequence[str]]) -> DataFrame:
-    """Running distinct-post count per matched keyword (complete output)."""
-    hits = (stream.select("post_id", "received_at",
-                          F.explode_outer(keyword_hits(F.col("text"), keywords)).alias("keyword"))
+def keyword_posts(stream: DataFrame, keywords: Sequence[Sequence[str]]) -> DataFrame:
+    """A row for each delivery and tracked keyword that it mentions."""
+    return (stream.select("post_id", "received_at", "file_time", "file", "seq",
+                          F.explode(keyword_hits(F.col("text"), keywords)).alias("keyword"))
             .where(F.col("keyword").isNotNull()))
-    return (hits.withWatermark("received_at", REDELIVERY_WINDOW)
-            .dropDuplicatesWithinWatermark(["keyword", "post_id"])
-            .groupBy("keyword").agg(F.count(F.lit(1)).alias("posts")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -33,7 +34,7 @@ def test_daily_authors_estimate_large_days_within_five_percent(spark):
     rows = spark.range(0, 200_000).select(
         F.to_timestamp(F.lit("2026-03-05 10:00:00")).alias("created_at"),
         (F.col("id") % 50_000).alias("user_id"))
-    got = fd.approx_daily_authors(rows, exact_below=1000).first()["authors"]
+    got = fd.approx_daily_authors(rows).first()["authors"]
     assert abs(got - 50_000) <= 0.05 * 50_000
 
 
@@ -88,9 +89,9 @@ def test_late_arrivals_count_each_delivery(spark, sf0001, lateness_minutes):
     assert report.where(F.col("late") > F.col("rows")).count() == 0
 
 
-def test_keyword_sentiment_daily_counts_each_distinct_post(spark, sf0001):
+def test_keyword_class_daily_counts_each_distinct_post(spark, sf0001):
     inputs = Inputs(spark, sf0001)
-    report = feed.keyword_sentiment_daily(spark, sf0001).collect()
+    report = feed.keyword_class_daily(spark, sf0001).collect()
     for r in report:
         assert r["posts"] == r["negative"] + r["positive"] + r["neutral"]
     per_keyword = {}
@@ -113,3 +114,24 @@ def test_stored_label_daily_shares(spark, sf0001):
         assert row["rows"] == len(group)
         assert row["negative_share"] == pytest.approx((group["label"] == 0.0).mean())
         assert row["neutral_share"] == pytest.approx((group["label"] == 2.0).mean())
+
+
+def test_post_whose_first_delivery_is_empty_is_scored(spark, sf0001):
+    model = trained_model(Inputs(spark, sf0001))
+    rows = [(1, 5, 0, 10, "en", ""), (1, 5, 0, 20, "en", "lumo is great"), (1, 5, 0, 30, "en", "later text"),
+            (2, 5, 0, 10, "en", None), (3, 6, 0, 10, None, "fine")]
+    posts = spark.createDataFrame(rows, "post_id long, user_id long, c long, r long, lang string, text string").select(
+        "*", F.timestamp_seconds("c").alias("created_at"), F.timestamp_seconds("r").alias("received_at"))
+    got = {r["post_id"]: r["prediction"] for r in fd.score_feed(posts, model).collect()}
+    want = model.predict(posts.where("r = 20 OR post_id = 3").select("post_id", "text")).collect()
+    assert got == {r["post_id"]: r["prediction"] for r in want}
+
+
+def test_author_capture_includes_the_start_and_not_the_end(spark):
+    from sentivane.operators.filters import author_capture
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    posts = spark.createDataFrame([(n, 7 if n < 4 else 8, start + dt.timedelta(seconds=s)) for n, s in
+                                   enumerate([-1, 0, 89, 90, 5])], "post_id long, user_id long, created_at timestamp")
+    kept = author_capture(posts, [7], start, dt.timedelta(seconds=90))
+    assert sorted(r["post_id"] for r in kept.collect()) == [1, 2]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -10,11 +11,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sentivane.operators.feed import first_deliveries
+from sentivane.operators.bayes import NaiveBayesModel
 from sentivane.operators.filters import keyword_filter, language_filter, nonempty_filter
 from sentivane.plans import streams
 from sentivane.plans.common import Inputs, trained_model
 from sentivane.session import run_dir
+from sentivane.sources.tables import POST_SCHEMA
 from sentivane.streaming import jobs as sj
 from sentivane.streaming.feed import batch_writer, post_stream, read_batches, run_to_end
 
@@ -90,12 +92,34 @@ def test_restart_from_checkpoint_adds_no_row(spark, sf0001):
     assert bag(read_batches(spark, f"{out}/rows")) == bag(first.unionByName(second))
 
 
-def test_stream_dedup_keeps_first_delivery(spark, split_folder):
-    got = streams.stream_dedup_posts(spark, split_folder)
-    posts = Inputs(spark, split_folder).posts
-    expected = first_deliveries(posts.select("post_id", "user_id", "created_at", "received_at",
-                                             "lang", "text"))
-    assert bag(got.select(*expected.columns)) == bag(expected)
+def test_stream_dedup_keeps_first_row_in_file_order_however_late(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def post(post_id, hour, text):
+        at = start + dt.timedelta(hours=hour)
+        return (post_id, 1, at, at, "en", text, None, None)
+
+    deliveries = [[post(1, 50, "b"), post(1, 49, "a"), post(2, 90, "c")],
+                  [post(3, 1, "late by days"), post(1, 51, "again")],
+                  [post(3, 2, "again"), post(4, 0, "first of all"), post(2, 91, "again")]]
+    feed, base = tmp_path / "post_feed.parquet", str(tmp_path / "out")
+    for rows in deliveries:  # each delivery is a run of its own on the same checkpoint
+        (spark.createDataFrame(rows, POST_SCHEMA).coalesce(1).write.mode("append").parquet(str(feed)))
+        got = streams.stream_dedup_posts(spark, str(tmp_path), base=base)
+    want = {1: "b", 2: "c", 3: "late by days", 4: "first of all"}
+    assert sorted((r.post_id, r.text) for r in got.collect()) == sorted(want.items())
+
+
+def test_restarted_live_job_scores_with_the_saved_model(spark, split_folder, tmp_path):
+    inputs = Inputs(spark, split_folder)
+    model = trained_model(inputs)
+    turned = NaiveBayesModel(model.classes.withColumn("label", 2.0 - F.col("label")),
+                             model.counts.withColumn("label", 2.0 - F.col("label")), model.settings)
+    turned.save(str(tmp_path / "model"))
+    own = streams.live_scoring_job(spark, split_folder).groupBy("label").count().collect()
+    saved = streams.live_scoring_job(spark, split_folder, model_path=str(tmp_path / "model"))
+    saved = {r["label"]: r["count"] for r in saved.groupBy("label").count().collect()}
+    assert {2.0 - r["label"]: r["count"] for r in own} == saved
 
 
 def test_stream_keyword_counts_equal_batch_distinct_counts(spark, split_folder):
