@@ -71,7 +71,9 @@ def token_ids(text: Column | str, rank_file: str) -> Column:
 
     def ids(texts: pa.Array) -> pa.Array:
         coder = encoding(SparkFiles.get(rank_file))
-        return pa.array([encode(coder, t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
+        rows = [np.array(encode(coder, t or ""), np.int32) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, rows)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]), pa.int32()))
 
     return F.arrow_udf(ids, "array<int>")(text)
 
