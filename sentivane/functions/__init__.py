@@ -1,29 +1 @@
 """Column functions shared by batch and streaming jobs."""
-
-from sentivane.functions.hashing import NUM_BUCKETS, char_buckets, term_bucket
-from sentivane.functions.records import geo_string, label_name, label_title
-from sentivane.functions.text import (
-    clean_text,
-    extract_terms,
-    head_ngrams,
-    java_trim,
-    keyword_match,
-    keyword_words,
-    lemma_words,
-    normalize_text,
-    phrase_words,
-    remove_links_and_chars,
-    remove_stopwords,
-    strip_emails,
-    strip_punctuation,
-    strip_urls,
-    tokenize,
-    word_count,
-)
-
-__all__ = [
-    "NUM_BUCKETS", "char_buckets", "term_bucket", "geo_string", "label_name", "label_title",
-    "clean_text", "extract_terms", "head_ngrams", "java_trim", "keyword_match", "keyword_words",
-    "lemma_words", "normalize_text", "phrase_words", "remove_links_and_chars", "remove_stopwords",
-    "strip_emails", "strip_punctuation", "strip_urls", "tokenize", "word_count",
-]

@@ -9,6 +9,8 @@ expressions serve batch and streaming DataFrames.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ JAVA_TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 
 # Host names and URLs, with or without a scheme. Dots count as part of the
 # suffix, so "it..." and "end.next" are removed as well.
-URL_PATTERN = r"(https?://)?[0-9a-z.-]+\.[a-z.]{2,6}[/A-Za-z0-9_.-]*"
+# A host name starts where a run of its characters starts, so a long run
+# without a dot is read once.
+URL_PATTERN = r"(?:https?://|(?<![0-9a-z.-]))[0-9a-z.-]+\.[a-z.]{2,6}[/A-Za-z0-9_.-]*"
 
 # E-mail addresses. URL removal runs first and usually takes the domain.
 EMAIL_PATTERN = r"[a-z0-9_.-]+@[0-9a-z.-]+\.[a-z.]{2,6}"
@@ -184,16 +188,26 @@ def keyword_match(words: Column | str, keywords: Sequence[Sequence[str]]) -> Col
     ``keywords`` is a list of word lists, as returned by
     :func:`sentivane.sources.tables.keyword_word_lists`. An empty list matches nothing.
     """
-    def matches(w: Column) -> Column:
-        result = F.lit(False)
-        for keyword in keywords:
-            clause = F.lit(True)
-            for word in keyword:
-                clause = clause & F.array_contains(w, word)
-            result = result | clause
-        return F.coalesce(result, F.lit(False))
+    return F.coalesce(F.size(matched_keywords(_col(words), keywords)) > 0, F.lit(False))
 
-    return bind(_col(words), matches)
+
+def matched_keywords(words: Column, keywords: Sequence[Sequence[str]]) -> Column:
+    """Names of the keywords all of whose words are in ``words``; none for null.
+
+    The words are first reduced to those that any keyword has, by one hashed
+    lookup each, so the number of keywords hardly matters to most posts.
+    """
+    if not keywords:
+        return F.array().cast(T.ArrayType(T.StringType()))
+    tracked = sorted({word for keyword in keywords for word in keyword})
+
+    def names(kept: Column) -> Column:
+        hits = [F.when(reduce(and_, [F.array_contains(kept, word) for word in keyword]), F.lit(" ".join(keyword)))
+                for keyword in keywords]
+        return F.when(F.size(kept) > 0, F.filter(F.array(*hits), lambda h: h.isNotNull()))
+
+    found = bind(F.filter(words, lambda w: w.isin(tracked)), names)
+    return F.coalesce(found, F.array().cast(T.ArrayType(T.StringType())))
 
 
 def word_count(phrase: Column | str) -> Column:
@@ -203,8 +217,4 @@ def word_count(phrase: Column | str) -> Column:
 
 def keyword_hits(text: Column, keywords: Sequence[Sequence[str]]) -> Column:
     """Array of the canonical names of the keywords a text matches."""
-    words = keyword_words(text)
-    hits = [F.when(keyword_match(words, [kw]), F.lit(" ".join(kw))) for kw in keywords]
-    if not hits:
-        return F.array().cast(T.ArrayType(T.StringType()))
-    return F.filter(F.array(*hits), lambda h: h.isNotNull())
+    return matched_keywords(keyword_words(text), keywords)

@@ -19,7 +19,8 @@ sparse correction ``ln(tf + lam) - ln(lam)`` for seen buckets.
 Scoring is a narrow map: the terms and their buckets are native Spark
 expressions, and a vectorised Arrow function adds up the per-bucket
 corrections from a dense ``C x D`` table broadcast once per executor
-(24 MB for three classes and 2^20 buckets). No shuffle, no join and no
+(24 MB for three classes and 2^20 buckets). The label codes and the number of
+buckets fix its size, however many posts it is fitted on. No shuffle, no join and no
 per-row Python object is involved, so batch and streaming DataFrames are
 scored the same way and scale with the number of posts alone.
 """
@@ -27,7 +28,7 @@ scored the same way and scale with the number of posts alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -41,18 +42,11 @@ from sentivane.functions.records import PROBABILITY_COLUMNS
 from sentivane.functions.text import extract_terms
 from sentivane.operators import kernels
 from sentivane.operators.features import term_buckets
-from sentivane.session import run_dir
-from sentivane.sources.tables import collect_bounded
+from sentivane.session import written
 
 #: Scores closer than this are a tie, which goes to the lowest label.
 TIE_TOLERANCE = 1e-9
 
-#: Largest dense model table (classes x buckets) broadcast to executors.
-MAX_DENSE_CELLS = 1 << 26
-
-#: Largest number of distinct labels a model may have.
-MAX_CLASSES = 1000
-
 #: Bucket id of the per-example marker row that counts documents while fitting.
 DOC_MARKER = -1
 
@@ -83,11 +77,15 @@ class FeatureSettings:
 
 @dataclass
 class NaiveBayesModel:
-    """A fitted model: class summary, bucket counts and featuriser settings."""
+    """A fitted model: class summary, bucket counts and featuriser settings.
+
+    ``fitted_on`` has the example counts of a model fitted in this session.
+    """
 
     classes: DataFrame
     counts: DataFrame
     settings: FeatureSettings
+    fitted_on: DataFrame | None = field(default=None, repr=False, compare=False)
     _scorer: object = field(default=None, repr=False, compare=False)
 
     # ----------------------------------------------------------------- tables
@@ -180,11 +178,6 @@ CLASSES_SCHEMA = T.StructType([
     T.StructField("n_docs", T.LongType()),
     T.StructField("n_terms", T.LongType()),
 ])
-FIT_SCHEMA = T.StructType([
-    T.StructField("label", T.DoubleType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-])
 COUNTS_SCHEMA = T.StructType([
     T.StructField("label", T.DoubleType()),
     T.StructField("bucket", T.IntegerType()),
@@ -205,24 +198,38 @@ def fit_naive_bayes(examples: DataFrame, settings: FeatureSettings,
     shared work folder, which cuts the lineage: scoring, saving and reports
     read it back instead of refitting.
     """
+    table = count_examples(examples, settings, terms_col, label_col)
+    return model_of(written(table, "model-fit")[0] if materialize else table, settings)
+
+
+def count_examples(examples: DataFrame, settings: FeatureSettings, terms_col: str = "terms",
+                   label_col: str = "label", by: Sequence[str] = ()) -> DataFrame:
+    """``label, bucket, n`` of the examples, for each value of the columns ``by``.
+
+    The counts of two sets of examples add up to those of their union.
+    """
     buckets = F.coalesce(term_buckets(F.col(terms_col), settings.num_buckets),
                          F.array().cast("array<int>"))
-    rows = examples.select(F.col(label_col).cast("double").alias("label"),
+    rows = examples.select(*by, F.col(label_col).cast("double").alias("label"),
                            F.explode_outer(F.concat(F.array(F.lit(DOC_MARKER)), buckets))
                            .alias("bucket"))
-    table = rows.groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    if materialize:
-        spark = table.sparkSession
-        path = run_dir(spark, "model-fit")
-        table.write.parquet(path)
-        table = spark.read.schema(FIT_SCHEMA).parquet(path)
+    return rows.groupBy(*by, "label", "bucket").agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Sum rows of ``label, bucket, n`` that came from several sets of examples."""
+    return counts.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
+
+
+def model_of(table: DataFrame, settings: FeatureSettings) -> NaiveBayesModel:
+    """The model that the counts ``label, bucket, n`` make."""
     classes = table.groupBy("label").agg(
         F.sum(F.when(F.col("bucket") == DOC_MARKER, F.col("n"))).cast("long").alias("n_docs"),
         F.coalesce(F.sum(F.when(F.col("bucket") != DOC_MARKER, F.col("n"))), F.lit(0))
         .cast("long").alias("n_terms"))
     counts = table.where(F.col("bucket") != DOC_MARKER).select(
         "label", F.col("bucket").cast("int").alias("bucket"), F.col("n").cast("long").alias("tf"))
-    return NaiveBayesModel(classes, counts, settings)
+    return NaiveBayesModel(classes, counts, settings, table)
 
 
 class _Scorer:
@@ -236,11 +243,8 @@ class _Scorer:
     @staticmethod
     def build(model: NaiveBayesModel) -> "_Scorer":
         s = model.settings
-        classes = collect_bounded(model.class_table(), MAX_CLASSES)
-        classes = sorted(classes, key=lambda r: r["label"])
+        classes = sorted(model.class_table().collect(), key=lambda r: r["label"])
         labels = [float(r["label"]) for r in classes]
-        if len(labels) * s.num_buckets > MAX_DENSE_CELLS:
-            raise ValueError("model too large for a dense broadcast table")
         index = {label: i for i, label in enumerate(labels)}
         lam = float(s.smoothing)
         corrections = np.zeros((max(len(labels), 1), s.num_buckets), dtype=np.float64)

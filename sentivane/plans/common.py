@@ -90,10 +90,13 @@ def trained_model(inputs: Inputs, ngram: int = 2, model_path: str | None = None)
 def busiest_author_window(posts: DataFrame) -> tuple[int, dt.datetime, dt.timedelta]:
     """A capture window derived from the feed: its busiest author over the first week.
 
-    Used when a capture job is run without explicit parameters.
+    Used when a capture job is run without explicit parameters. An empty feed
+    gives a window in which nothing lies.
     """
     top = (posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col("user_id")).first())
+    if top is None:
+        return -1, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(0)
     micros = posts.agg(F.unix_micros(F.min("created_at"))).first()[0]
     start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
     return int(top["user_id"]), start, dt.timedelta(days=7)

@@ -13,11 +13,11 @@ from sentivane.functions.hashing import term_bucket
 from sentivane.functions.text import java_trim
 from sentivane.operators import evaluation as ev
 from sentivane.operators import features as ft
-from sentivane.operators.bayes import NaiveBayesModel
+from sentivane.operators.bayes import NaiveBayesModel, add_counts, count_examples, model_of
 from sentivane.operators.feed import first_deliveries
 from sentivane.operators.filters import nonempty_filter
 from sentivane.plans.common import Inputs, fit_on, trained_model
-from sentivane.session import run_dir
+from sentivane.session import run_dir, written
 from sentivane.sources import labelled as lb
 
 
@@ -130,6 +130,9 @@ class GateResult:
 def retrain_if_below(inputs: Inputs, threshold: float = 80.0, ngram: int = 2) -> GateResult:
     """Fit, evaluate, and refit once on train plus hold-out when accuracy is below ``threshold``.
 
+    Refitting adds the hold-out rows' counts to the first model's, so the
+    training rows are read once.
+
     The final accuracy of a retrained model is measured on the same hold-out
     rows it was trained on, so it is not a held-out figure. An empty hold-out
     set gives a null accuracy and never retrains.
@@ -144,8 +147,9 @@ def retrain_if_below(inputs: Inputs, threshold: float = 80.0, ngram: int = 2) ->
                         first["accuracy"])
     if first["accuracy"] is None or first["accuracy"] >= threshold:
         return result
-    both = train.select("label", "text").unionByName(holdout.select("label", "text"))
-    final = fit_on(both, settings)
+    added = count_examples(holdout.select("label", settings.terms("text").alias("terms")), settings)
+    both = add_counts(model.fitted_on.unionByName(added))
+    final = model_of(written(both, "model-fit")[0], settings)
     second = ev.accuracy(final.predict(holdout)).first()["accuracy"]
     return GateResult(final, train_rows, result.test_rows, first["accuracy"], True, second)
 

@@ -1,10 +1,9 @@
 """Reading the input tables and the three small word lists.
 
 Posts and labelled posts are large and stay distributed. The stop list, the
-tracked keywords and the lemma lexicon are configuration-sized; they are
-brought to the driver only after a bounded ``limit`` confirms their size, and
-are then compiled into plan literals (a hashed ``InSet``, a small map), which
-needs no join and no shuffle.
+tracked keywords and the lemma lexicon are kept by hand and do not grow with the
+posts. They are compiled into plan literals (a hashed ``InSet``, a small map),
+which needs no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from pyspark.sql import types as T
 
 from sentivane.functions.text import java_trim, keyword_words
 
-#: Largest word list compiled into a plan literal.
-MAX_LITERAL_WORDS = 100_000
-
 POST_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -51,17 +47,9 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POST_SCHEMA).parquet(path)
 
 
-def collect_bounded(df: DataFrame, limit: int = MAX_LITERAL_WORDS) -> list:
-    """Collect a configuration-sized table, refusing one above ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"table has more than {limit} rows; too large for a plan literal")
-    return rows
-
-
 def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
     """Distinct stop words, sorted, exactly as stored (comparison is case-sensitive)."""
-    rows = collect_bounded(stop_words.select(column).where(F.col(column).isNotNull()).distinct())
+    rows = stop_words.select(column).where(F.col(column).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
@@ -72,12 +60,12 @@ def keyword_word_lists(keywords: DataFrame, column: str = "keyword") -> list[lis
     A keyword with several words matches only posts containing all of them.
     """
     words = keywords.select(keyword_words(java_trim(column)).alias("words"))
-    rows = collect_bounded(words.where(F.size("words") > 0).distinct())
+    rows = words.where(F.size("words") > 0).distinct().collect()
     return sorted({tuple(r[0]) for r in rows})
 
 
 def lemma_map(lexicon: DataFrame, form: str = "form", lemma: str = "lemma") -> DataFrame:
-    """One lemma per form: forms trimmed and lower-cased, the smallest lemma wins."""
-    return (lexicon.select(F.lower(java_trim(form)).alias("form"), F.col(lemma).alias("lemma"))
+    """One lemma per form: both trimmed and lower-cased, the smallest lemma wins."""
+    return (lexicon.select(F.lower(java_trim(form)).alias("form"), F.lower(java_trim(lemma)).alias("lemma"))
             .where(F.col("form").isNotNull() & (F.col("form") != "") & F.col("lemma").isNotNull())
             .groupBy("form").agg(F.min("lemma").alias("lemma")))
