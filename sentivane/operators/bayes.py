@@ -138,16 +138,20 @@ class NaiveBayesModel:
 
     # ------------------------------------------------------------ persistence
     def save(self, path: str) -> None:
-        """Write ``classes``, ``counts`` and ``settings`` tables, replacing any earlier model."""
+        """Write ``classes``, ``counts`` and ``settings`` tables to a new folder.
+
+        A folder that holds a model already is left as it is and raises an
+        error, because running jobs may still score with it.
+        """
         base = path.rstrip("/")
         spark = self.classes.sparkSession
-        self.classes.coalesce(1).write.mode("overwrite").parquet(f"{base}/classes")
-        self.counts.write.mode("overwrite").parquet(f"{base}/counts")
+        self.classes.coalesce(1).write.parquet(f"{base}/classes")
+        self.counts.write.parquet(f"{base}/counts")
         s = self.settings
         row = [(s.num_buckets, s.ngram, float(s.smoothing), bool(s.lowercase), list(s.stop_words),
                 s.starts, bool(s.emails_first))]
         (spark.createDataFrame(row, SETTINGS_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{base}/settings"))
+         .write.parquet(f"{base}/settings"))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "NaiveBayesModel":
@@ -159,8 +163,8 @@ class NaiveBayesModel:
                                    stop_words=tuple(row["stop_words"] or ()),
                                    starts=row["starts"] or "head",
                                    emails_first=bool(row["emails_first"]))
-        classes = spark.read.schema(CLASSES_SCHEMA).parquet(f"{base}/classes")
-        counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{base}/counts")
+        # Counts are whole numbers, or sums of weights where examples were weighted.
+        classes, counts = (spark.read.parquet(f"{base}/{table}") for table in ("classes", "counts"))
         return NaiveBayesModel(classes, counts, settings)
 
 
@@ -173,16 +177,6 @@ SETTINGS_SCHEMA = T.StructType([
     T.StructField("starts", T.StringType()),
     T.StructField("emails_first", T.BooleanType()),
 ])
-CLASSES_SCHEMA = T.StructType([
-    T.StructField("label", T.DoubleType()),
-    T.StructField("n_docs", T.LongType()),
-    T.StructField("n_terms", T.LongType()),
-])
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("label", T.DoubleType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("tf", T.LongType()),
-])
 
 
 def fit_naive_bayes(examples: DataFrame, settings: FeatureSettings,
@@ -216,6 +210,20 @@ def count_examples(examples: DataFrame, settings: FeatureSettings, terms_col: st
     return rows.groupBy(*by, "label", "bucket").agg(F.count(F.lit(1)).alias("n"))
 
 
+def count_weighted_examples(scored: DataFrame, labels: Sequence[float], buckets_col: str = "buckets") -> DataFrame:
+    """``label, bucket, n`` of scored examples, each counted in every class by its probability.
+
+    ``n`` is a sum of probabilities. Only the classes ``labels`` are counted.
+    """
+    names = list(PROBABILITY_COLUMNS.values())
+    rows = scored.select(*names, F.explode(F.concat(F.array(F.lit(DOC_MARKER)), buckets_col)).alias("bucket"))
+    summed = rows.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in names])
+    by_class = F.array(*[F.struct(F.lit(label).alias("label"), F.col(name).alias("n"))
+                         for label, name in PROBABILITY_COLUMNS.items()])
+    return (summed.select("bucket", F.explode(by_class).alias("c")).select("c.label", "bucket", "c.n")
+            .where(F.col("label").isin(list(labels))))
+
+
 def add_counts(counts: DataFrame) -> DataFrame:
     """Sum rows of ``label, bucket, n`` that came from several sets of examples."""
     return counts.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
@@ -224,11 +232,11 @@ def add_counts(counts: DataFrame) -> DataFrame:
 def model_of(table: DataFrame, settings: FeatureSettings) -> NaiveBayesModel:
     """The model that the counts ``label, bucket, n`` make."""
     classes = table.groupBy("label").agg(
-        F.sum(F.when(F.col("bucket") == DOC_MARKER, F.col("n"))).cast("long").alias("n_docs"),
+        F.sum(F.when(F.col("bucket") == DOC_MARKER, F.col("n"))).alias("n_docs"),
         F.coalesce(F.sum(F.when(F.col("bucket") != DOC_MARKER, F.col("n"))), F.lit(0))
-        .cast("long").alias("n_terms"))
+        .alias("n_terms"))
     counts = table.where(F.col("bucket") != DOC_MARKER).select(
-        "label", F.col("bucket").cast("int").alias("bucket"), F.col("n").cast("long").alias("tf"))
+        "label", F.col("bucket").cast("int").alias("bucket"), F.col("n").alias("tf"))
     return NaiveBayesModel(classes, counts, settings, table)
 
 

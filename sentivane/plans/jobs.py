@@ -7,12 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentivane.functions.records import PROBABILITY_COLUMNS
+from sentivane.functions.text import normalize_text
 from sentivane.operators import evaluation as ev
-from sentivane.operators.bayes import NaiveBayesModel
-from sentivane.operators.filters import author_capture, nonempty_filter
+from sentivane.operators.bayes import (
+    NaiveBayesModel,
+    add_counts,
+    count_examples,
+    count_weighted_examples,
+    model_of,
+)
+from sentivane.operators.features import term_buckets
+from sentivane.operators.filters import author_capture, language_filter, nonempty_filter
 from sentivane.plans.common import Inputs, busiest_author_window
 from sentivane.plans.model import retrain_if_below
-from sentivane.session import run_dir
+from sentivane.session import run_dir, written
 from sentivane.sources.labelled import labelled_rejects
 from sentivane.sources.sinks import append_scored_posts
 from sentivane.sources.stored import read_stored_posts
@@ -45,6 +54,38 @@ def train_job(spark: SparkSession, folder: str, threshold: float = RETRAIN_THRES
                "holdout_accuracy double, retrained boolean, final_accuracy double")
 
 
+def semi_supervised_retrain(spark: SparkSession, folder: str, rounds: int = 5, lang: str = "en",
+                            model_path: str | None = None) -> DataFrame:
+    """Improve the classifier with the feed's unlabelled posts, and save it.
+
+    Each round scores every distinct post text with the model of the round
+    before, and refits on the labelled posts plus these texts, which count in
+    each class by their probability. Labelled posts are counted once, and terms
+    are extracted once. Returns each round's posts per class and its accuracy
+    on the hold-out posts, which are never fitted on.
+    """
+    inputs = Inputs(spark, folder)
+    settings = inputs.settings()
+    buckets = F.coalesce(term_buckets(settings.terms("text"), settings.num_buckets),
+                         F.array().cast("array<int>")).alias("buckets")
+    train = inputs.accepted("train_posts").select("label", settings.terms("text").alias("terms"))
+    labelled, _ = written(count_examples(train, settings), "labelled-counts")
+    holdout, _ = written(inputs.accepted("holdout_posts").select("label", buckets), "holdout-terms")
+    texts = nonempty_filter(language_filter(inputs.feed, lang).select(normalize_text("text").alias("text"))).distinct()
+    unlabelled, _ = written(texts.select(buckets), "unlabelled-terms")
+    model, report = model_of(labelled, settings), []
+    for number in range(rounds + 1):
+        if number:
+            added = count_weighted_examples(model.predict(unlabelled, buckets_col="buckets"), model.scorer().labels)
+            model = model_of(written(add_counts(labelled.unionByName(added)), "model-fit")[0], settings)
+        sizes = {r["label"]: float(r["n_docs"]) for r in model.classes.collect()}
+        result = ev.accuracy(model.predict(holdout, buckets_col="buckets")).first()
+        report.append((number, *[sizes.get(label, 0.0) for label in PROBABILITY_COLUMNS], result["accuracy"]))
+    model.save(model_path or f"{run_dir(spark, 'semi_supervised')}/model")
+    return spark.createDataFrame(
+        report, "round int, n_negative double, n_positive double, n_neutral double, accuracy double")
+
+
 def author_scoring_job(spark: SparkSession, folder: str, user_id: int | None = None,
                        start: dt.datetime | None = None, duration: dt.timedelta | None = None,
                        model_path: str | None = None, stored_path: str | None = None,

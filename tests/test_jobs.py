@@ -6,9 +6,12 @@ All posts here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter
 
 import pytest
 
+from sentivane.operators.bayes import FeatureSettings, NaiveBayesModel
 from sentivane.plans import feed, jobs, model, opinions, streams
 from sentivane.session import run_dir
 from sentivane.sources.tables import POST_SCHEMA, STORED_SCHEMA, keyword_word_lists, stop_word_list
@@ -118,3 +121,44 @@ def test_word_lists_may_be_long(spark):
     words = spark.range(100_001).selectExpr("'w' || id AS word")
     assert len(stop_word_list(words)) == 100_001
     assert len(keyword_word_lists(words, "word")) == 100_001
+
+
+def fitted_by_hand(examples):
+    """Naive Bayes posteriors from ``(terms, {label: weight})``, and the weight of each class."""
+    labels = sorted({c for _, weights in examples for c in weights})
+    size = {c: sum(w[c] for _, w in examples if c in w) for c in labels}
+    tf = {c: Counter() for c in labels}
+    for terms, weights in examples:
+        for c, w in weights.items():
+            for term in terms:
+                tf[c][term] += w
+
+    def posterior(terms):
+        score = {c: math.log(size[c] + 1) + sum(
+            math.log(tf[c][t] + 1) - math.log(sum(tf[c].values()) + 2**20) for t in terms) for c in labels}
+        total = sum(math.exp(s - max(score.values())) for s in score.values())
+        return {c: math.exp(s - max(score.values())) / total for c, s in score.items()}
+
+    return posterior, size
+
+
+def test_unlabelled_posts_count_by_their_probability(spark, folder):
+    settings = FeatureSettings(stop_words=("the",))
+
+    def terms(*texts):
+        rows = spark.createDataFrame([(t,) for t in texts], "text string").select(settings.terms("text").alias("t"))
+        return [r["t"] for r in rows.collect()]
+
+    known = list(zip(terms("bad awful", "bad awful", "good great", "good great"), [{0.0: 1}, {0.0: 1}, {1.0: 1}, {1.0: 1}]))
+    unlabelled, holdout = terms("good lumo", "awful", "great", "bad"), terms("awful", "great", "good")
+    saved = f"{run_dir(spark, 'test-model')}/model"
+    got = jobs.semi_supervised_retrain(spark, folder, rounds=2, model_path=saved).orderBy("round").collect()
+    posterior, size = fitted_by_hand(known)
+    for number, row in enumerate(got):
+        if number:
+            posterior, size = fitted_by_hand(known + [(t, posterior(t)) for t in unlabelled])
+        right = sum(max(p, key=p.get) == c for p, c in zip(map(posterior, holdout), (0.0, 1.0, 2.0)))
+        assert tuple(row) == pytest.approx((number, size[0.0], size[1.0], 0, 100 * right / 3))
+    assert len(got) == 3
+    loaded = NaiveBayesModel.load(spark, saved).predict(spark.createDataFrame([("good lumo",)], "text string")).first()
+    assert loaded["p_positive"] == pytest.approx(posterior(unlabelled[0])[1.0])

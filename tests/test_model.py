@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sentivane.operators.bayes import FeatureSettings, NaiveBayesModel, fit_naive_bayes
@@ -88,7 +89,8 @@ def test_save_and_load_give_the_same_predictions(spark, sf0001):
     model = trained_model(inputs)
     path = run_dir(spark, "test-model")
     model.save(path)
-    model.save(path)
+    with pytest.raises(AnalysisException):
+        model.save(path)  # a saved model is never replaced
     loaded = NaiveBayesModel.load(spark, path)
     assert loaded.settings == model.settings
     posts = inputs.posts.where("text is not null").select("post_id", "text")
