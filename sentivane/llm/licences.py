@@ -1,13 +1,15 @@
 """Finding licence texts by an exact set-similarity join with templates.
 
-A block of text (a line) matches a template if it contains at least a given
-share of the template's different words. The join is exact and looks at few
-pairs: words are put in one global order, rarest in the corpus first. A block
+A block of text matches a template if it contains at least a given share of the
+template's different words. Blocks are the lines, and all stretches of words of about the
+template's length wherever they begin, so that wrapped texts are found too. The
+join is exact and looks at few pairs: words are put in one global order, rarest in the corpus first. A block
 that reaches the threshold must hold one of the first few words of the
 template in that order (prefix filter). The places of the first shared word in
 both tell how many words can be shared at most, which rules out short blocks
 (length filter) and late matches (positional filter). What passes is compared
-in full.
+in full. No stretch has more words than the whole text, so the filters are
+applied to that first, and only templates that pass are moved along the text.
 
 Besides, set phrases are looked up wherever their words stand one after the
 other.
@@ -21,8 +23,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -62,38 +67,62 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").translate(UPPER))
 
 
+class Template(NamedTuple):
+    label: str
+    #: The different words in global order, and how many of them a block must have.
+    words: list[str]
+    needed: int
+    #: Words in a stretch of text that is compared with the template.
+    length: int
+
+
 class TemplateIndex:
     """Templates with their words in global order, found by the words of their prefixes."""
 
     def __init__(self, order: tuple[str, ...], threshold: float, templates=TEMPLATES, phrases=PHRASES):
         wanted = {word for _, text in templates for word in words_of(text)}
         self.rank = {word: i for i, word in enumerate([*order, *sorted(wanted - set(order))])}
-        self.templates = []
+        self.templates: list[Template] = []
         self.by_prefix: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for label, text in templates:
+            length = ceil(len(words_of(text)) / threshold)
             words = sorted(set(words_of(text)), key=self.rank.__getitem__)
             needed = ceil(threshold * len(words) - 1e-9)
             for place, word in enumerate(words[:len(words) - needed + 1]):
                 self.by_prefix[word].append((len(self.templates), place))
-            self.templates.append((label, words, needed))
+            self.templates.append(Template(label, words, needed, length))
         self.phrases = [(phrase.split(), label) for phrase, label in phrases]
         self.starts = {phrase[0] for phrase, _ in self.phrases}
         self.keys = self.by_prefix.keys()
 
-    def matches(self, block: set[str]) -> dict[str, float]:
-        """Labels whose template the block contains far enough, with the share contained."""
-        found, tried = {}, set()
+    def candidates(self, block: set[str]) -> Iterator[tuple[Template, int]]:
+        """Templates of which the block contains enough words, with their number."""
+        tried = set()
         known = sorted(block & self.rank.keys(), key=self.rank.__getitem__)
         for at, word in enumerate(known):
             for number, place in self.by_prefix.get(word, ()):
                 if number in tried:
                     continue
                 tried.add(number)  # this is the first word that both have, in the global order
-                label, words, needed = self.templates[number]
-                if min(len(words) - place, len(known) - at) < needed:
+                template = self.templates[number]
+                if min(len(template.words) - place, len(known) - at) < template.needed:
                     continue
-                if (shared := len(block.intersection(words))) >= needed:
-                    found[label] = max(found.get(label, 0.0), shared / len(words))
+                if (shared := len(block.intersection(template.words))) >= template.needed:
+                    yield template, shared
+
+    def matches(self, block: set[str]) -> dict[str, float]:
+        """Labels whose template the block contains far enough, with the share contained."""
+        found: dict[str, float] = {}
+        for template, shared in self.candidates(block):
+            found[template.label] = max(found.get(template.label, 0.0), shared / len(template.words))
+        return found
+
+    def stretch_matches(self, words: list[str]) -> dict[str, float]:
+        """The same for all stretches of a text's words that are as long as the template needs."""
+        found: dict[str, float] = {}
+        for template, _ in self.candidates(set(words)):
+            if most := _most_shared(words, template):
+                found[template.label] = max(found.get(template.label, 0.0), most / len(template.words))
         return found
 
     def phrase_places(self, words: list[str]) -> list[tuple[int, str]]:
@@ -104,6 +133,23 @@ class TemplateIndex:
                 for phrase, label in self.phrases if words[at:at + len(phrase)] == phrase]
 
 
+def _most_shared(words: list[str], template: Template) -> int:
+    """The most template words in one stretch of the text, 0 if none has enough."""
+    own, inside, shared, most = set(template.words), Counter(), 0, 0
+    # Stretches are shorter at both ends of the text.
+    leaving = chain(repeat(None, template.length), words)
+    for new, old in zip(chain(words, repeat(None, template.length)), leaving):
+        if new in own:
+            inside[new] += 1
+            shared += inside[new] == 1
+        if old in own:
+            inside[old] -= 1
+            shared -= not inside[old]
+        if shared >= template.needed and shared > most:
+            most = shared
+    return most
+
+
 @lru_cache(maxsize=2)
 def template_index(order: tuple[str, ...], threshold: float) -> TemplateIndex:
     return TemplateIndex(order, threshold)
@@ -130,7 +176,7 @@ REPORT = pa.struct([("n_words", pa.int64()), ("n_base", pa.int64()), ("first_wor
 def licence_report(text: Column | str, order: tuple[str, ...], threshold: float = CONTAINMENT) -> Column:
     """Phrase places and licence labels of each text.
 
-    ``score`` is the largest share of a template found in one line, and 1
+    ``score`` is the largest share of a template found in one block, and 1
     where a phrase stands.
     """
 
@@ -141,6 +187,7 @@ def licence_report(text: Column | str, order: tuple[str, ...], threshold: float
             places = index.phrase_places(words)
             found: dict[str, float] = {}
             if not index.keys.isdisjoint(words):
+                found = index.stretch_matches(words)
                 for line in text.split("\n"):
                     for label, share in index.matches(set(words_of(line))).items():
                         found[label] = max(found.get(label, 0.0), share)
