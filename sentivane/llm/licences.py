@@ -1,7 +1,8 @@
 """Finding licence texts by an exact set-similarity join with templates.
 
 A block of text matches a template if it contains at least a given share of the
-template's different words. Blocks are the lines, and all stretches of words of about the
+template's different words, and among them those that tell the licence from
+others. Blocks are the lines, and all stretches of words of about the
 template's length wherever they begin, so that wrapped texts are found too. The
 join is exact and looks at few pairs: words are put in one global order, rarest in the corpus first. A block
 that reaches the threshold must hold one of the first few words of the
@@ -52,13 +53,25 @@ TEMPLATES = (
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation"),
+                "GNU General Public License as published by the Free Software Foundation, either version 3 of "
+                "the License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
+#: Words that tell licences apart: a block must contain those that the template has.
+TELLING = frozenset(("apache", "attribution", "deal", "general", "gnu", "mit", "mozilla", "nc", "source", "2", "3"))
+
+#: Words that make a notice one of another licence, by label.
+FOREIGN = {
+    "cc-by": frozenset(("alike", "commercial", "derivatives", "derivs", "noncommercial", "noderivatives", "noderivs",
+                        "sharealike")),
+    "cc-by-nc": frozenset(("nd", "sa")),
+    "gpl-3.0": frozenset(("affero", "lesser", "library")),
+}
+
 #: Share of a template's words that a block must contain.
 CONTAINMENT = 0.8
 
@@ -72,9 +85,15 @@ class Template(NamedTuple):
     #: The different words in global order, and how many of them a block must have.
     words: list[str]
     needed: int
+    telling: frozenset[str]
+    foreign: frozenset[str]
     #: Words in a stretch of text that is compared with the template.
     length: int
 
+    def fits(self, block) -> bool:
+        """Whether a block with enough of the words is about this licence and no other."""
+        return all(word in block for word in self.telling) and not any(word in block for word in self.foreign)
+
 
 class TemplateIndex:
     """Templates with their words in global order, found by the words of their prefixes."""
@@ -90,7 +109,8 @@ class TemplateIndex:
             needed = ceil(threshold * len(words) - 1e-9)
             for place, word in enumerate(words[:len(words) - needed + 1]):
                 self.by_prefix[word].append((len(self.templates), place))
-            self.templates.append(Template(label, words, needed, length))
+            self.templates.append(Template(label, words, needed, TELLING.intersection(words),
+                                           FOREIGN.get(label, frozenset()), length))
         self.phrases = [(phrase.split(), label) for phrase, label in phrases]
         self.starts = {phrase[0] for phrase, _ in self.phrases}
         self.keys = self.by_prefix.keys()
@@ -114,14 +134,15 @@ class TemplateIndex:
         """Labels whose template the block contains far enough, with the share contained."""
         found: dict[str, float] = {}
         for template, shared in self.candidates(block):
-            found[template.label] = max(found.get(template.label, 0.0), shared / len(template.words))
+            if template.fits(block):
+                found[template.label] = max(found.get(template.label, 0.0), shared / len(template.words))
         return found
 
     def stretch_matches(self, words: list[str]) -> dict[str, float]:
         """The same for all stretches of a text's words that are as long as the template needs."""
         found: dict[str, float] = {}
         for template, _ in self.candidates(set(words)):
-            if most := _most_shared(words, template):
+            if template.telling.issubset(words) and (most := _most_shared(words, template)):
                 found[template.label] = max(found.get(template.label, 0.0), most / len(template.words))
         return found
 
@@ -134,18 +155,21 @@ class TemplateIndex:
 
 
 def _most_shared(words: list[str], template: Template) -> int:
-    """The most template words in one stretch of the text, 0 if none has enough."""
+    """The most template words in one fitting stretch of the text, 0 if none has enough."""
     own, inside, shared, most = set(template.words), Counter(), 0, 0
+    wanted = own | template.foreign
     # Stretches are shorter at both ends of the text.
     leaving = chain(repeat(None, template.length), words)
     for new, old in zip(chain(words, repeat(None, template.length)), leaving):
-        if new in own:
+        if new in wanted:
             inside[new] += 1
-            shared += inside[new] == 1
-        if old in own:
+            shared += new in own and inside[new] == 1
+        if old in wanted:
             inside[old] -= 1
-            shared -= not inside[old]
-        if shared >= template.needed and shared > most:
+            if not inside[old]:
+                del inside[old]
+                shared -= old in own
+        if shared >= template.needed and shared > most and template.fits(inside):
             most = shared
     return most
 
