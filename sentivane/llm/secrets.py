@@ -7,7 +7,8 @@ in equally long lanes, and each step moves all lanes on by one byte with one
 array lookup. Every byte is thus read once for all rules together.
 
 The automaton tells where a rule can match. Only the stretches of text around
-those places are then matched by the rules themselves, which gives exact spans.
+those places are then matched by the rules themselves, which gives exact spans. A
+rule's match can go on over the following lines, as private keys do.
 
 Defined results for odd input: a null text counts as empty and has no spans;
 repeated rows give equal results; an empty table gives an empty result. Other
@@ -37,7 +38,8 @@ class Rule:
     """``pattern`` finds candidates; those whose ``group`` is shorter than ``least`` are dropped.
 
     ``trigger`` is what the automaton looks for: an expression found inside
-    every accepted match, short so that few counters run side by side.
+    every accepted match, short so that few counters run side by side. What
+    ``rest`` matches right behind a match belongs to it, on later lines too.
     """
 
     kind: str
@@ -45,8 +47,18 @@ class Rule:
     trigger: str
     group: int = 0
     least: int = 1
+    rest: str = ""
 
 
+#: What follows the first line of a private key: all up to its last line. A key that is cut off ends with its
+#: lines of base64, the last of which may be short; they can be indented, quoted or joined by written-out line ends.
+KEY_GAP = r"""(?:[\s>#*|"'+,;]|//|\\+[nrt])"""
+LINE_END = r"""(?=["'\\]|[\x20\t\r]*+(?:\n|\Z))"""
+KEY_BODY = (r"(?s:(?:(?!-----BEGIN ).)*?-----END [A-Z ]*PRIVATE KEY-----)"
+            rf"|(?:{KEY_GAP}*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+            rf"(?:{KEY_GAP}*+(?:[A-Za-z0-9+/=]{{40,}}+|[A-Za-z0-9+/=]{{16,}}+{LINE_END}))++"
+            rf"(?:{KEY_GAP}++[A-Za-z0-9+/=]++{LINE_END})?")
+
 ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?""")
 
 RULES = (
@@ -54,7 +66,8 @@ RULES = (
          ASSIGNED + r"[A-Za-z0-9+/_.=-]", group=2, least=8),
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", least=16),
     Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{32}", least=32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"BEGIN [A-Z ]*PRIVATE KEY-----",
+         rest=KEY_BODY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", r"gh[pousr]_[A-Za-z0-9]", least=40),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"eyJ[A-Za-z0-9_-]+\.eyJ"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", r"xox[abprs]-[A-Za-z0-9-]", least=20),
@@ -245,6 +258,7 @@ class SecretScanner:
         if not self.automaton.neutral[ord("\n")]:
             raise ValueError("a rule spans lines; texts could not be told apart")
         self.exact = [re.compile(r.pattern.encode()) for r in rules]
+        self.rest = [re.compile(r.rest.encode()) if r.rest else None for r in rules]
 
     def spans(self, texts: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int, str, int, int]]]]:
         """``(text number, [(start, order, kind, end, value start)])``, in code points, per text with a match."""
@@ -269,16 +283,22 @@ class SecretScanner:
             for a, b in zip(begins[mine] - first[number], neutral[after[mine]] - first[number]):
                 points += len(text[at:a].decode())
                 at = a
-                found += self._exact(text[a:b], points)
+                found += self._exact(text, a, b, points)
             if found:
                 yield int(number), sorted(found)
 
-    def _exact(self, part: bytes, offset: int) -> Iterator[tuple[int, int, str, int, int]]:
-        """Matches within one stretch of text that no match can leave (ASCII in all matches)."""
-        for order, (rule, pattern) in enumerate(zip(self.rules, self.exact)):
+    def _exact(self, text: bytes, a: int, b: int, offset: int) -> Iterator[tuple[int, int, str, int, int]]:
+        """Matches that begin within one stretch of text, whose first byte is code point ``offset``.
+
+        Only the rest of a match can leave the stretch or hold characters beyond ASCII.
+        """
+        part = text[a:b]
+        for order, (rule, pattern, rest) in enumerate(zip(self.rules, self.exact, self.rest)):
             for m in pattern.finditer(part):
                 if len(m[rule.group]) >= rule.least:
-                    yield offset + m.start(), order, rule.kind, offset + m.end(), offset + m.start(rule.group)
+                    more = rest.match(text, a + m.end()) if rest else None
+                    end = offset + m.end() + (len(more[0].decode()) if more else 0)
+                    yield offset + m.start(), order, rule.kind, end, offset + m.start(rule.group)
 
 
 @lru_cache(maxsize=4)
