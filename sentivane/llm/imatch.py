@@ -10,9 +10,11 @@ The band's lower limit is a share of all documents. Its lexicon therefore has
 at most (distinct terms per document / share) members, however large the
 corpus grows, and can be part of the query plan.
 
-Defined results for odd input: a null text counts as empty; texts without any
-term of the band share one fingerprint; repeated rows give equal results; an
-empty table gives an empty result. Other columns are not read.
+A text without any term of the band is characterised by all its own terms and
+by the text as a whole, so that only equal ones are fully alike.
+
+Defined results for odd input: a null text counts as empty; repeated rows give
+equal results; an empty table gives an empty result. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -28,9 +30,19 @@ NONE = 42
 
 
 def terms(text: Column | str) -> Column:
-    """Hashes of a text's lower-cased words, as spaces and line ends separate them."""
-    lines = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("\n"), F.lit(" "))
-    return F.transform(F.split(lines, " "), lambda w: F.xxhash64(w))
+    """Hashes of a text's lower-cased words: runs of letters (with their accents) and digits."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+
+
+def characteristic_terms(text: Column | str, lexicon: list[int]) -> Column:
+    """The text's different terms in the lexicon, in order; if it has none, its own and a hash of the whole text."""
+    whole = F.array(F.xxhash64(F.coalesce(text, F.lit(""))))
+    # The one-element arrays bind what is used twice, so that it is computed once.
+    chosen = F.transform(F.array(terms(text)), lambda own: F.struct(
+        own.alias("own"), F.filter(own, lambda t: t.isin(lexicon)).alias("band")))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(chosen, lambda c: F.when(
+        F.size(c["band"]) > 0, c["band"]).otherwise(F.concat(c["own"], whole))))))
 
 
 def band_lexicon(docs: DataFrame, text_column: str = "text", rarest: float = 0.01,
@@ -47,12 +59,12 @@ def band_lexicon(docs: DataFrame, text_column: str = "text", rarest: float = 0.0
 
 
 def signature(text: Column | str, lexicon: list[int]) -> Column:
-    """For each lexicon subset a 16-bit hash of the text's terms in it, or ``NONE``.
+    """For each lexicon subset a 16-bit hash of the text's characteristic terms in it, or ``NONE``.
 
     The lowest bits of a term's hash choose its group and subset. Terms are
     dealt to groups first, so that a subset looks through its group only.
     """
-    band = F.array_sort(F.array_distinct(F.filter(terms(text), lambda t: t.isin(lexicon))))
+    band = characteristic_terms(text, lexicon)
 
     def numbers(count: int) -> Column:
         return F.sequence(F.lit(0), F.lit(count - 1))

@@ -126,6 +126,18 @@ def test_equal_texts_have_equal_fingerprints_and_edits_change_a_part(spark):
     assert 0 < differing <= 2
 
 
+def test_only_equal_texts_without_common_terms_are_fully_alike(spark):
+    texts = ["Der Hund, bellt!! (laut)", "der hund bellt laut", "rare words", "words rare", "quite another", "!!!", "??",
+             "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = imatch.band_lexicon(docs.where("doc_id < 2"), commonest=1.0)
+    assert len(lexicon) == 4
+    signed = docs.select("doc_id", imatch.signature("text", lexicon).alias("s"))
+    pairs = signed.alias("a").join(signed.alias("b"), F.expr("a.doc_id < b.doc_id")).select(
+        "a.doc_id", "b.doc_id", imatch.likeness(F.col("a.s"), F.col("b.s"))).collect()
+    assert {(a, b) for a, b, alike in pairs if alike == 1} == {(0, 1), (7, 8)}
+
+
 def test_tiling_finds_reordered_passages(spark):
     words = [f"term{i}" for i in range(20)]
     item = " ".join(words)
