@@ -5,7 +5,7 @@ a word at the same time, so one pass over the word's letters finds any term
 within its allowed number of edits. The states of both together are made
 deterministic as they are first reached, and kept. Stems of abusive words that
 the list lacks, in any language, are learned from labelled documents and join
-the trie; they match with any ending but as spelled.
+the trie; they match with any ending, and with the edits that their length allows.
 
 Each hit is then judged in its window of neighbouring words. Quotation marks
 around it and words of reporting speak for quotation; words that address
@@ -65,8 +65,8 @@ WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?")
 QUOTES = re.compile(r"[\"“”„«»]")
 WINDOW = 5
 
-#: Marks a word that only a learned stem finds.
-LEARNED = -1
+#: Marks a word that only a learned stem finds, as spelled or with edits.
+LEARNED, LEARNED_MISSPELLED = -1, -2
 
 
 def allowed_edits(term: str) -> int:
@@ -78,16 +78,17 @@ class TermAutomaton:
 
     def __init__(self, terms: tuple[str, ...], stems: tuple[str, ...] = ()):
         self.children: list[dict[str, int]] = []
-        #: Terms of the list by the node they end at, and the nodes where stems end.
+        #: Terms of the list by the node they end at, and the edits allowed to stems by theirs.
         self.terms: dict[int, str] = {}
-        self.stems: set[int] = set()
+        self.stems: dict[int, int] = {}
         roots = {edits: self._node() for edits in range(3)}
         for term in terms:
             self.terms[self._insert(roots[allowed_edits(term)], term)] = term
         for stem in stems:
-            self.stems.add(self._insert(roots[0], stem))
+            edits = allowed_edits(stem)
+            self.stems[self._insert(roots[edits], stem)] = edits
         start = self._skipping({root: edits for edits, root in roots.items()})
-        self.states, self.number, self.moves, self.at_stem = [start], {self._key(start): 0}, [{}], [False]
+        self.states, self.number, self.moves, self.at_stem = [start], {self._key(start): 0}, [{}], [None]
 
     def _insert(self, node: int, word: str) -> int:
         for letter in word:
@@ -130,18 +131,19 @@ class TermAutomaton:
             self.number[key] = len(self.states)
             self.states.append(state)
             self.moves.append({})
-            self.at_stem.append(not self.stems.isdisjoint(state))
+            ends = [left == self.stems[node] for node, left in state.items() if node in self.stems]
+            self.at_stem.append((LEARNED if any(ends) else LEARNED_MISSPELLED) if ends else None)
         self.moves[number][letter] = self.number[key]
         return self.number[key]
 
     def edits_of(self, word: str) -> int | None:
-        """Edits between ``word`` and the closest term, ``LEARNED`` for a learned stem, else None."""
+        """Edits between ``word`` and the closest term, a mark if only a learned stem fits, else None."""
         at, learned = 0, None
         for letter in word:
             after = self.moves[at].get(letter)
             at = self._step(at, letter) if after is None else after
-            if self.at_stem[at]:
-                learned = LEARNED
+            if self.at_stem[at] and learned != LEARNED:
+                learned = self.at_stem[at]
             if not self.states[at]:
                 return learned
         ends = [allowed_edits(self.terms[n]) - left for n, left in self.states[at].items() if n in self.terms]
@@ -154,8 +156,10 @@ def automaton(terms: tuple[str, ...], stems: tuple[str, ...]) -> TermAutomaton:
 
 
 #: What a text has, each 0 or 1: abusive hits as spelled, misspelled ones, quoted ones, ones that address
-#: somebody, and at least one, two or three different words with learned stems.
-FEATURES = ("spelled", "misspelled", "quoted", "addressed", "learned", "learned_two", "learned_three")
+#: somebody, at least one, two or three different words with learned stems, and a misspelled one of these.
+#: Quoted hits count as nothing else.
+FEATURES = ("spelled", "misspelled", "quoted", "addressed", "learned", "learned_two", "learned_three",
+            "learned_misspelled")
 
 
 @dataclass(frozen=True)
@@ -165,18 +169,18 @@ class ToxicityModel:
     The default weights are the ones that a fit starts from and stays near.
     """
 
-    weights: tuple[float, ...] = (-4.0, 5.5, 5.5, 0.0, 1.0, 1.0, 3.0, 2.0)
+    weights: tuple[float, ...] = (-4.0, 5.5, 5.5, 0.0, 1.0, 1.0, 3.0, 2.0, 1.0)
     stems: tuple[str, ...] = ()
 
 
 def context_counts(text: str, hits: dict[str, int]) -> list[int]:
-    """Count the hits of one lower-cased text by what their windows say."""
-    counts = [0, 0, 0, 0]
+    """The features of one lower-cased text as counts, by what the windows of its hits say."""
+    counts, learned = [0, 0, 0, 0], {LEARNED: set(), LEARNED_MISSPELLED: set()}
     marks = [m.start() for m in QUOTES.finditer(text)]
     found = list(WORD.finditer(text))
     before = 0
     for i, word in enumerate(found):
-        if hits.get(word[0], LEARNED) == LEARNED:
+        if (edits := hits.get(word[0])) is None:
             continue
         while before < len(marks) and marks[before] < word.start():
             before += 1
@@ -187,9 +191,13 @@ def context_counts(text: str, hits: dict[str, int]) -> list[int]:
         if enclosed or (near & REPORTING and not addressed):
             counts[2] += 1
         else:
-            counts[1 if hits[word[0]] else 0] += 1
             counts[3] += addressed
-    return counts
+            if edits in learned:
+                learned[edits].add(word[0])
+            else:
+                counts[1 if edits else 0] += 1
+    different = len(learned[LEARNED])
+    return [*counts, different, max(0, different - 1), max(0, different - 2), len(learned[LEARNED_MISSPELLED])]
 
 
 def words_of(texts: list[str | None]) -> tuple[list[str], list[set[str]]]:
@@ -213,11 +221,8 @@ def _feature_rows(texts: list[str | None], stems: tuple[str, ...], terms: tuple[
             hits[word] = edits
     rows = np.zeros((len(texts), len(FEATURES)))
     for i, own in enumerate(words):
-        if found := own & hits.keys():
-            learned = sum(hits[word] == LEARNED for word in found)
-            rows[i, 4:] = [learned > 0, learned > 1, learned > 2]
-            if learned < len(found):
-                rows[i, :4] = context_counts(lowered[i], hits)
+        if not hits.keys().isdisjoint(own):
+            rows[i] = context_counts(lowered[i], hits)
     return np.minimum(rows, 1)
 
 
@@ -249,7 +254,8 @@ def learned_stems(sample: DataFrame, shortest: int = 4, support: int = 5, ratio:
 
     A stem must occur ``support`` times in abusive documents, and ``ratio``
     times as often there as in others. Of the stems that pass, the ``most``
-    frequent are kept. Words that the list of terms finds are left out.
+    frequent are kept, also those that begin with another one: longer stems allow
+    for more edits. Words that the list of terms finds are left out.
     """
 
     def other_words(texts: pa.Array) -> pa.Array:
@@ -269,8 +275,7 @@ def learned_stems(sample: DataFrame, shortest: int = 4, support: int = 5, ratio:
         (F.col("all") - F.col("bad") + 0.5) / max(sizes.get(False, 0), 1))
     found = (stems.where((F.col("bad") >= support) & (odds >= ratio))
              .orderBy(F.desc("bad"), "stem").limit(most).collect())
-    chosen = {r["stem"] for r in found}
-    return tuple(sorted(s for s in chosen if not any(s[:n] in chosen for n in range(shortest, len(s)))))
+    return tuple(sorted(r["stem"] for r in found))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> ToxicityModel:
