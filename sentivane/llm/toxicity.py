@@ -228,14 +228,24 @@ def _feature_rows(texts: list[str | None], stems: tuple[str, ...], terms: tuple[
 
 def fit_weights(rows: np.ndarray, labels: np.ndarray, strength: float = 1.0,
                 prior: tuple[float, ...] = ToxicityModel.weights) -> tuple[float, ...]:
-    """Logistic regression by Newton's method, held near the prior weights."""
+    """Logistic regression by Newton's method, held near the prior weights.
+
+    Steps that lead uphill are shortened, so that the weights cannot run away.
+    """
     x = np.column_stack([np.ones(len(rows)), rows])
     w = start = np.array(prior)
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return (np.logaddexp(0, z) - labels * z).sum() + strength / 2 * ((w - start) ** 2).sum()
+
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
         slope = x.T @ (p - labels) + strength * (w - start)
         bend = (x * (p * (1 - p))[:, None]).T @ x + strength * np.eye(len(w))
         step = np.linalg.solve(bend, slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() >= 1e-9:
+            step = step / 2
         w = w - step
         if np.abs(step).max() < 1e-9:
             break
