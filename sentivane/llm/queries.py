@@ -16,6 +16,7 @@ from sentivane.llm import (
     decontamination,
     imatch,
     licences,
+    quality,
     secrets,
     sharding,
     simhash,
@@ -69,6 +70,18 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+#: From this score on a text counts as good.
+GOOD_FROM = 0.3
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's quality by a model fitted on the labels that are not held out."""
+    model = quality.fit_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    scored = documents(spark, folder).select(
+        "doc_id", quality.held_out("doc_id").alias("held_out"), quality.quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed: by the longest site rule, else by its terms."""
     pages = spread(read_table(spark, folder, "pages").select("page_id", "url"))
