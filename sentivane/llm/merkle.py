@@ -142,7 +142,8 @@ def manifest(table: DataFrame, digest: Column | str, source: str = "source", key
     digest = F.col(digest) if isinstance(digest, str) else digest
     leaves = table.select(F.col(source).alias("tree"), F.col(key).alias("key"), digest.alias("digest"),
                           F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("row"))
-    sources = tree_levels(leaves)
+    # Written first, because sorting into ranges reads its input twice, and the rows may be long texts.
+    sources = tree_levels(written(leaves, "digests")[0])
     over = roots(sources).select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "digest",
                                  F.struct(F.col("tree")).alias("row"))
     above = ways_up(tree_levels(over)).select("row.tree", "way", "top")

@@ -30,6 +30,9 @@ from sentivane.session import remove_run_dir, spread, written
 #: well with either dictionary, which hides what the dictionaries add.
 BLOCK = 200
 
+#: How hard zstandard searches the dictionaries. Lower levels miss much of what they hold.
+LEVEL = 9
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -44,7 +47,7 @@ class QualityModel:
 @lru_cache(maxsize=4)
 def compressor(known: bytes) -> zstandard.ZstdCompressor:
     content = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if known else None
-    return zstandard.ZstdCompressor(level=3, dict_data=content, write_content_size=False)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False)
 
 
 def size_difference(text: str | None, good: bytes, bad: bytes) -> float:
@@ -78,7 +81,7 @@ def pieces(text: str, count: int = 3) -> bytes:
     return b"\n".join(raw[s:s + length] for s in starts)
 
 
-def fit_curve(x: np.ndarray, good: np.ndarray, least: float = 0.5) -> tuple[float, float]:
+def fit_curve(x: np.ndarray, good: np.ndarray, least: float = 0.05) -> tuple[float, float]:
     """Logistic regression on one input by Newton's method, held back a little.
 
     The penalty ``least`` on the slope, in units of the input's spread, keeps
@@ -109,12 +112,12 @@ def fit_curve(x: np.ndarray, good: np.ndarray, least: float = 0.5) -> tuple[floa
     return float(w[0] - w[1] * middle / spread_of), float(w[1] / spread_of)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000, in_dictionary: int = 700) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000, in_dictionary: int = 1_000) -> QualityModel:
     """Fit on at most ``most`` labelled documents that are not held out.
 
-    Half of them, by a hash of the id, are for the dictionaries: each takes
-    pieces of at most ``in_dictionary`` texts of its kind, 600 bytes of each.
-    The curve is fitted on the other half. The driver gets only the pieces, and
+    Seven tenths of them, by a hash of the id, are for the dictionaries: each
+    takes pieces of at most ``in_dictionary`` texts of its kind, 600 bytes of
+    each. The curve is fitted on the rest. The driver gets only the pieces, and
     one number for each text of the curve.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out("doc_id"))
@@ -123,11 +126,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000, in_dicti
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text != ''")
     sample, folder = written(joined.select("text", "good", F.xxhash64("doc_id").alias("order")), "labelled-texts")
 
+    for_curve = F.pmod("order", F.lit(10)) >= 7
+
     def cut(texts: pa.Array) -> pa.Array:
         return pa.array([pieces(t.as_py()) for t in texts], pa.binary())
 
-    for_curve = F.col("order") % 2 == 0
-
     def dictionary(good: int) -> bytes:
         rows = sample.where(~for_curve & (F.col("good") == good)).orderBy("order", "text").limit(in_dictionary)
         return b"\n".join(r[0] for r in rows.select(F.arrow_udf(cut, "binary")("text")).collect())
