@@ -41,18 +41,35 @@ def _as_timestamp(value: dt.datetime | str):
     return F.lit(value)
 
 
+def answers_to(links: DataFrame, posts: DataFrame, user_ids: Iterable[int]) -> DataFrame:
+    """Ids of the posts that answer or repost any of the authors, however they are linked.
+
+    A link names the author it goes to, or one of the author's posts, or both.
+    """
+    ids = sorted(set(int(u) for u in user_ids))
+    own = posts.where(F.col("user_id").isin(ids)).select(F.col("post_id").alias("target_post_id"))
+    by_name = links.where(F.col("target_user_id").isin(ids)).select("post_id")
+    return by_name.union(links.join(own, "target_post_id", "left_semi").select("post_id")).distinct()
+
+
 def author_capture(posts: DataFrame, user_ids: Iterable[int], start: dt.datetime,
-                   duration: dt.timedelta = dt.timedelta(seconds=90)) -> DataFrame:
+                   duration: dt.timedelta = dt.timedelta(seconds=90), links: DataFrame | None = None) -> DataFrame:
     """The posts of some authors created in ``[start, start + duration)``.
 
-    Any language and null text are kept; arrival time is not used.
+    With ``links`` (which post answers or reposts which), the answers to and
+    reposts of these authors are captured too. Any language and null text are
+    kept, each delivery once; arrival time is not used.
     """
     if isinstance(start, str):
         start = dt.datetime.fromisoformat(start)
     ids = sorted(set(int(u) for u in user_ids))
-    return posts.where(F.col("user_id").isin(ids)
-                       & (F.col("created_at") >= _as_timestamp(start))
-                       & (F.col("created_at") < _as_timestamp(start + duration)))
+    inside = posts.where((F.col("created_at") >= _as_timestamp(start))
+                         & (F.col("created_at") < _as_timestamp(start + duration)))
+    own = F.coalesce(F.col("user_id").isin(ids), F.lit(False))
+    if links is None:
+        return inside.where(own)
+    return inside.where(own).union(inside.where(~own).join(answers_to(links, posts, ids), "post_id", "left_semi")
+                                   .select(*posts.columns))
 
 
 def nonempty_filter(df: DataFrame, text_col: str = "text") -> DataFrame:

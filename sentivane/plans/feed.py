@@ -28,14 +28,18 @@ def language_filter(spark: SparkSession, folder: str, lang: str = "en") -> DataF
 def author_capture(spark: SparkSession, folder: str, user_ids=None,
                    start: dt.datetime | None = None,
                    duration: dt.timedelta | None = None) -> DataFrame:
-    """One author's posts created in a window; by default the busiest author's first week."""
-    posts = Inputs(spark, folder).feed
+    """The posts around some authors in a window: their own, and answers to and reposts of them.
+
+    By default the busiest author's first week.
+    """
+    inputs = Inputs(spark, folder)
+    posts = inputs.feed
     if user_ids is None or start is None or duration is None:
         author, first, span = busiest_author_window(posts)
         user_ids = [author] if user_ids is None else user_ids
         start = first if start is None else start
         duration = span if duration is None else duration
-    kept = fl.author_capture(posts, user_ids, start, duration)
+    kept = fl.author_capture(posts, user_ids, start, duration, inputs.table("post_links"))
     return kept.select("post_id", "user_id", "created_at", "text")
 
 
@@ -130,6 +134,17 @@ POST_PROJECTION_SQL = r"""
 SELECT post_id, text, created_at, latitude, longitude FROM post_feed
 """
 
+AUTHOR_CAPTURE_SQL = r"""
+WITH busiest AS (SELECT user_id FROM post_feed GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 1),
+own AS (SELECT post_id FROM post_feed WHERE user_id IN (FROM busiest)),
+answers AS (SELECT post_id FROM post_links
+            WHERE target_user_id IN (FROM busiest) OR target_post_id IN (FROM own)),
+start AS (SELECT min(created_at) AS t0 FROM post_feed)
+SELECT post_id, user_id, created_at, text FROM post_feed, start
+WHERE created_at >= t0 AND created_at < t0 + INTERVAL 7 DAY
+  AND (user_id IN (FROM busiest) OR post_id IN (FROM answers))
+"""
+
 LATE_ARRIVALS_SQL = r"""
 SELECT CAST(timezone('UTC', created_at) AS DATE) AS day,
        count(*) AS rows,

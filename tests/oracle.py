@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["post_feed", "train_posts", "holdout_posts", "stored_posts", "stop_words",
+TABLES = ["post_feed", "post_links", "train_posts", "holdout_posts", "stored_posts", "stop_words",
           "tracked_keywords", "lemma_lexicon"]
 
 

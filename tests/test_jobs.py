@@ -17,6 +17,7 @@ from sentivane.session import run_dir
 from sentivane.sources.tables import POST_SCHEMA, STORED_SCHEMA, keyword_word_lists, stop_word_list
 
 START = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+LINKS = "post_id long, kind string, target_post_id long, target_user_id long"
 LABELLED = "polarity string, post_ref string, posted string, query string, handle string, text string"
 
 
@@ -38,6 +39,7 @@ def folder(spark, tmp_path_factory):
         "holdout_posts": (labelled(("0", "awful"), ("4", "great"), ("2", "good")), LABELLED),
         "post_feed": ([post(1, 7, 0, "good lumo"), post(2, 7, 59, "awful"), post(3, 7, 60, "great"),
                        post(4, 8, 5, "bad"), post(5, 7, 10, "")], POST_SCHEMA),
+        "post_links": ([(4, "reply", 2, None), (4, "reply", 2, None), (1, "repost", None, 7)], LINKS),
         "stored_posts": ([(1.0, "good cameras", None, None), (1.0, "good cameras", None, None),
                           (0.0, "Awful the screen", None, None)], STORED_SCHEMA),
         "stop_words": ([("the",)], "word string"),
@@ -61,7 +63,7 @@ def test_training_below_the_threshold_fits_again_on_all_rows(spark, folder):
 
 def test_author_capture_includes_the_start_and_not_the_end(spark, folder):
     got = feed.author_capture(spark, folder, [7], START, dt.timedelta(hours=1))
-    assert {r["post_id"] for r in got.collect()} == {1, 2, 5}
+    assert sorted(r["post_id"] for r in got.collect()) == [1, 2, 4, 5]  # post 4 answers post 2
 
 
 def test_author_job_scores_and_stores_posts_with_text(spark, folder):
@@ -74,6 +76,7 @@ def test_author_job_scores_and_stores_posts_with_text(spark, folder):
 
 def test_captures_of_an_empty_feed_are_empty(spark, folder, tmp_path):
     spark.createDataFrame([], POST_SCHEMA).write.parquet(f"{tmp_path}/post_feed.parquet")
+    spark.createDataFrame([], LINKS).write.parquet(f"{tmp_path}/post_links.parquet")
     assert feed.author_capture(spark, str(tmp_path)).count() == 0
 
 
