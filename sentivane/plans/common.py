@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentivane.operators.bayes import FeatureSettings, NaiveBayesModel, fit_naive_bayes
-from sentivane.session import spread
+from sentivane.session import run_dir, spread
 from sentivane.sources.labelled import labelled_rows, read_labelled
 from sentivane.sources.tables import (
     keyword_word_lists,
@@ -87,6 +87,14 @@ def trained_model(inputs: Inputs, ngram: int = 2, model_path: str | None = None)
     return fit_on(inputs.accepted("train_posts"), inputs.settings(ngram))
 
 
+def saved_model(inputs: Inputs, model_path: str | None = None) -> NaiveBayesModel:
+    """The model saved at ``model_path``; without a path, one is trained and saved first."""
+    if model_path is None:
+        model_path = run_dir(inputs.spark, "model")
+        trained_model(inputs).save(model_path)
+    return NaiveBayesModel.load(inputs.spark, model_path)
+
+
 def busiest_author_window(posts: DataFrame) -> tuple[int, dt.datetime, dt.timedelta]:
     """A capture window derived from the feed: its busiest author over the first week.
 

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 
 from sentivane.functions.text import java_trim, keyword_words
 from sentivane.operators.evaluation import prediction_report
-from sentivane.plans.common import Inputs, trained_model
+from sentivane.plans.common import Inputs, saved_model, trained_model
 from sentivane.session import run_dir
 from sentivane.sources.tables import POST_SCHEMA, STORED_SCHEMA
 from sentivane.streaming import jobs as sj
+from sentivane.streaming import watch
 from sentivane.streaming.feed import (
     batch_writer,
     feed_location,
@@ -169,3 +170,65 @@ def live_scoring_job(spark: SparkSession, folder: str, base: str | None = None,
 def scored_stream_sink(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """The stored records written by the live job's stream sink."""
     return live_scoring_job(spark, folder, base)
+
+
+def start_backlash_alerts(spark: SparkSession, folder: str, base: str, model_path: str, lang: str = "en",
+                          max_files_per_trigger: int = 1000, **trigger):
+    """Start watching the feed for hours in which a keyword draws unusually many negative posts.
+
+    After each micro-batch, every 30 seconds unless ``trigger`` says otherwise, the newest version of
+    ``base/alerts`` is up to date. The saved model scores all posts, also after a restart.
+    """
+    inputs = Inputs(spark, folder)
+    mentions = watch.keyword_mentions(_feed(spark, folder, max_files_per_trigger),
+                                      saved_model(inputs, model_path), inputs.keywords, lang)
+    return (mentions.writeStream.outputMode("append").foreachBatch(watch.alert_writer(base))
+            .option("checkpointLocation", f"{base.rstrip('/')}/checkpoint")
+            .trigger(**(trigger or {"processingTime": sj.LIVE_TRIGGER})).start())
+
+
+def live_backlash_alerts(spark: SparkSession, folder: str, base: str | None = None,
+                         model_path: str | None = None, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Hourly alerts over the feed available now.
+
+    The live job takes its first batch; what exceeds the bound on files is
+    worked off right after it from the same checkpoint. Without a saved model
+    one is trained and saved first.
+    """
+    base = base or run_dir(spark, "backlash")
+    if model_path is None:
+        model_path = run_dir(spark, "model")
+        trained_model(Inputs(spark, folder)).save(model_path)
+    run_first_trigger(start_backlash_alerts(spark, folder, base, model_path,
+                                            max_files_per_trigger=max_files_per_trigger))
+    start_backlash_alerts(spark, folder, base, model_path, max_files_per_trigger=max_files_per_trigger,
+                          availableNow=True).awaitTermination()
+    return watch.latest_version(spark, f"{base}/alerts", ALERT_SCHEMA)
+
+
+ALERT_SCHEMA = "keyword string, hour timestamp, posts long, negative long, expected double, alert boolean"
+
+
+def _scored_events(spark: SparkSession, folder: str, name: str, base: str | None, model_path: str | None,
+                   max_files_per_trigger: int | None, days: int | None = None) -> DataFrame:
+    """Score the feed available now and return the rows that this and earlier runs filed by day."""
+    out, checkpoint = _folders(spark, name, base)
+    scored = watch.scored_posts(_feed(spark, folder, max_files_per_trigger),
+                                saved_model(Inputs(spark, folder), model_path))
+    run_to_end(scored.writeStream.foreachBatch(watch.day_writer(out, days))
+               .option("checkpointLocation", checkpoint).start())
+    return read_batches(spark, out, T.StructType.fromDDL(watch.EVENTS_SCHEMA))
+
+
+def stream_author_sessions(spark: SparkSession, folder: str, base: str | None = None, model_path: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each author's sittings in the streamed feed, with their negative posts."""
+    return watch.author_sessions(
+        _scored_events(spark, folder, "author_sessions", base, model_path, max_files_per_trigger))
+
+
+def stream_author_mood(spark: SparkSession, folder: str, base: str | None = None, model_path: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Classes of each author's posts of the last seven days in the streamed feed."""
+    return watch.author_moods(
+        _scored_events(spark, folder, "author_mood", base, model_path, max_files_per_trigger, days=7))

@@ -75,6 +75,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def own_dir(folder: str) -> str:
+    """Note that this run is about to make ``folder``, so that it may delete it later."""
+    _MADE.add(folder)
+    return folder
+
+
 def remove_run_dir(spark: SparkSession, folder: str) -> None:
     """Delete a folder that ``run_dir`` made in this process, on whatever store it lies."""
     if folder not in _MADE:
