@@ -107,8 +107,9 @@ def first_only_writer(path: str, keys: list[str], within_hours: int = 6) -> Call
 
     Within a batch, the first row is the one in the earliest file and place.
     Keys that earlier batches wrote are left out. Deliveries of one key are at
-    most ``within_hours`` apart in ``received_at``, and output is partitioned by
-    that hour, so only the hours around the batch's own rows are read again.
+    most ``within_hours`` apart in ``received_at``, and output is filed by that
+    hour first and by batch below it, so only the folders of the hours around the
+    batch's own rows are listed and read again, however many batches there were.
     Nothing depends on the order in which files arrive, and a replayed batch
     replaces its own output.
     """
@@ -120,19 +121,19 @@ def first_only_writer(path: str, keys: list[str], within_hours: int = 6) -> Call
         hour = F.floor(F.unix_seconds("received_at") / 3600)
         firsts = (batch.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct("file_time", "file", "seq")).alias("r"))
                   .select("r.*").withColumn(HOUR_COLUMN, hour))
-        first, last = batch.agg(F.min(hour), F.max(hour)).first()
-        near = F.col(HOUR_COLUMN).isNull()
-        if first is not None:
-            near |= F.col(HOUR_COLUMN).between(first - within_hours, last + within_hours)
+        hours = batch.select(hour.alias("hour")).distinct().collect()
+        near = {h["hour"] + i for h in hours if h["hour"] is not None for i in range(-within_hours, within_hours + 1)}
+        names = ",".join([*map(str, sorted(near)), "__HIVE_DEFAULT_PARTITION__"])
         schema = T.StructType([*firsts.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
         try:
-            earlier = spark.read.schema(schema).parquet(base).where(near & (F.col(BATCH_COLUMN) < batch_id))
+            earlier = (spark.read.schema(schema).option("basePath", base)
+                       .parquet(f"{base}/{HOUR_COLUMN}={{{names}}}").where(F.col(BATCH_COLUMN) < batch_id))
             firsts = firsts.join(earlier.select(*keys), keys, "left_anti")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-        (firsts.write.mode("overwrite").partitionBy(HOUR_COLUMN)
-         .parquet(f"{base}/{BATCH_COLUMN}={batch_id}"))
+        (firsts.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(HOUR_COLUMN, BATCH_COLUMN).parquet(base))
 
     return write
 
