@@ -9,7 +9,7 @@ with a reason, so bad rows are counted rather than crashing a job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +57,8 @@ def _accepted_condition(label: F.Column, text: F.Column) -> F.Column:
 
 
 def labelled_rows(raw: DataFrame, label_map: Mapping[str, float] = DEFAULT_LABEL_MAP,
-                  numbered: bool = False) -> DataFrame:
-    """Accepted rows as ``post_ref, label, text`` (text trimmed and lower-cased).
+                  numbered: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted rows as ``post_ref, label, text`` (text trimmed and lower-cased) and the columns ``keep``.
 
     With ``numbered=True`` a ``row_no`` column gives each accepted row's
     1-based position in file order; ``raw`` must then come straight from
@@ -69,8 +69,8 @@ def labelled_rows(raw: DataFrame, label_map: Mapping[str, float] = DEFAULT_LABEL
     if numbered:
         accepted = with_file_order_number(accepted, "row_no")
         return accepted.select("row_no", "post_ref", label.alias("label"),
-                               normalize_text("text").alias("text"))
-    return accepted.select("post_ref", label.alias("label"), normalize_text("text").alias("text"))
+                               normalize_text("text").alias("text"), *keep)
+    return accepted.select("post_ref", label.alias("label"), normalize_text("text").alias("text"), *keep)
 
 
 def labelled_rejects(raw: DataFrame, source: str,
