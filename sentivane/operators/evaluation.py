@@ -72,3 +72,36 @@ def holdout_sample(scored: DataFrame, n: int = 10) -> DataFrame:
     return (scored.where(F.col("row_no") <= n)
             .select("row_no", "text", label_name("label").alias("actual"),
                     label_name("prediction").alias("predicted"), *rounded_probabilities()))
+
+
+def confidence(digits: int = 3) -> F.Column:
+    """The largest of the three probabilities, rounded."""
+    return F.round(F.greatest(*PROBABILITIES), digits)
+
+
+def honest_curve(points: DataFrame) -> list[tuple[float, float]]:
+    """How often predictions are right at each confidence, never falling as confidence rises.
+
+    ``points`` has ``confidence``, rounded, and ``right`` (0 or 1). Equal
+    confidences are counted together first, so the driver gets as many rows as
+    there are rounded values. Neighbours whose shares fall are pooled until none
+    do, which has the least squared error of all such curves.
+    """
+    counted = points.groupBy("confidence").agg(F.sum("right").alias("right"), F.count("*").alias("n"))
+    pools: list[list] = []  # right, all, confidences
+    for row in counted.orderBy("confidence").collect():
+        pools.append([row["right"], row["n"], [row["confidence"]]])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            right, n, members = pools.pop()
+            pools[-1] = [pools[-1][0] + right, pools[-1][1] + n, pools[-1][2] + members]
+    return [(c, right / n) for right, n, members in pools for c in members]
+
+
+def calibrated(value: F.Column, curve: list[tuple[float, float]]) -> F.Column:
+    """The curve at the largest of its confidences not above ``value``, else at the smallest; null without a curve."""
+    if not curve:
+        return F.lit(None).cast("double")
+    steps = [point for i, point in enumerate(curve) if i == 0 or point[1] != curve[i - 1][1]]
+    reached = F.filter(F.array(*[F.struct(F.lit(c).alias("c"), F.lit(v).alias("v")) for c, v in steps[1:]]).cast(
+        "array<struct<c: double, v: double>>"), lambda s: s["c"] <= value)
+    return F.coalesce(F.array_max(reached)["v"], F.lit(steps[0][1]))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentivane.functions.hashing import term_bucket
-from sentivane.functions.text import java_trim
 from sentivane.operators import evaluation as ev
 from sentivane.operators import features as ft
 from sentivane.operators.bayes import NaiveBayesModel, add_counts, count_examples, model_of
@@ -39,18 +38,16 @@ def union_examples(spark: SparkSession, folder: str) -> DataFrame:
     return lb.union_examples(inputs.accepted("train_posts"), inputs.accepted("holdout_posts"))
 
 
-def _distinct_posts(inputs: Inputs) -> DataFrame:
+def distinct_posts(inputs: Inputs) -> DataFrame:
     """Each post id once: its first delivery that has text."""
     posts = nonempty_filter(inputs.feed.select("post_id", "received_at", "text"))
     return first_deliveries(posts).select("post_id", "text")
 
 
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket counts of each distinct post's terms, from its first delivery that is not blank."""
+    """Bucket counts of each distinct post's terms, from its first delivery that has text."""
     inputs = Inputs(spark, folder)
-    posts = inputs.feed.select("post_id", "received_at", "text").where(java_trim("text") != "")
-    texts = first_deliveries(posts).select("post_id", "text")
-    with_terms = ft.post_terms(texts, inputs.stop_words, 2)
+    with_terms = ft.post_terms(distinct_posts(inputs), inputs.stop_words, 2)
     return ft.hashing_tf(with_terms, ["post_id"], "terms")
 
 
@@ -66,7 +63,7 @@ def naive_bayes_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_posts(inputs: Inputs) -> DataFrame:
-    return trained_model(inputs).predict(_distinct_posts(inputs), text_col="text")
+    return trained_model(inputs).predict(distinct_posts(inputs), text_col="text")
 
 
 def predict_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,8 +403,8 @@ WITH stops AS (SELECT list(DISTINCT word) AS sw FROM stop_words),
 firsts AS (
   SELECT post_id, text FROM (
     SELECT post_id, text, row_number() OVER (PARTITION BY post_id
-             ORDER BY received_at, user_id, created_at, lang, text) AS n
-    FROM post_feed WHERE regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> '') WHERE n = 1),
+             ORDER BY received_at, text) AS n
+    FROM post_feed WHERE text <> '') WHERE n = 1),
 t AS (SELECT post_id, {terms} AS terms FROM (SELECT post_id, {kept} AS k FROM firsts, stops))
 SELECT post_id, CAST({bucket} AS INTEGER) AS bucket, count(*) AS tf
 FROM (SELECT post_id, unnest(terms) AS term FROM t)

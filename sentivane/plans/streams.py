@@ -9,7 +9,7 @@ folders resumes from its checkpoint and adds no row twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,7 +54,10 @@ def post_stream_source(spark: SparkSession, folder: str, base: str | None = None
 
 
 def stream_featurize(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """Bucket counts of every streamed row with non-empty text."""
+    """Bucket counts of every streamed row with non-empty text.
+
+    ``seq`` numbers all rows of the feed from 0, file after file in the order of names.
+    """
     inputs = Inputs(spark, folder)
     out, checkpoint = _folders(spark, "stream_features", base)
     settings = inputs.settings()
@@ -64,10 +67,15 @@ def stream_featurize(spark: SparkSession, folder: str, base: str | None = None)
              .foreachBatch(batch_writer(out, lambda batch: sj.featurize_batch(batch, settings)))
              .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
-    return read_batches(spark, out, FEATURE_SCHEMA)
+    sizes = spark.read.parquet(inputs.path("post_feed")).groupBy(
+        F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+    before = sizes.select("file", (F.sum("rows").over(Window.orderBy("file")) - F.col("rows")).alias("before"))
+    numbered = read_batches(spark, out, FEATURE_SCHEMA).join(before, "file")
+    return numbered.withColumn("seq", F.col("seq") + F.col("before")).drop("file", "before")
 
 
 FEATURE_SCHEMA = T.StructType([
+    T.StructField("file", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("post_id", T.LongType()),
     T.StructField("created_at", T.TimestampType()),

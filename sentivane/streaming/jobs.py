@@ -36,12 +36,12 @@ def stream_terms(stream: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def featurize_batch(batch: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Bucket counts of one micro-batch: ``(seq, post_id, created_at, geo, bucket, tf)``.
+    """Bucket counts of one micro-batch: ``(file, seq, post_id, created_at, geo, bucket, tf)``.
 
     Runs inside ``foreachBatch`` and counts within each row; a row without
     terms keeps one row with null bucket and tf.
     """
-    return hashing_tf(batch, FEATURE_KEYS, "terms", settings.num_buckets, outer=True).drop("file")
+    return hashing_tf(batch, FEATURE_KEYS, "terms", settings.num_buckets, outer=True)
 
 
 def predict_stream(stream: DataFrame, model: NaiveBayesModel,

@@ -143,6 +143,14 @@ def test_stream_features_count_terms_per_row(spark, sf0001):
     assert len(seq_rows) == posts.count()
 
 
+def test_stream_features_number_rows_across_files(spark, split_folder):
+    got = {r.seq: r.post_id for r in streams.stream_featurize(spark, split_folder).select("seq", "post_id").collect()}
+    feed = os.path.join(split_folder, "post_feed.parquet")
+    files = sorted(f for f in os.listdir(feed) if f.endswith(".parquet"))
+    posts = [r for f in files for r in spark.read.parquet(os.path.join(feed, f)).select("post_id", "text").collect()]
+    assert got == {i: r.post_id for i, r in enumerate(posts) if r.text}
+
+
 def test_live_job_rerun_with_same_checkpoint_adds_no_row(spark, split_folder):
     base = run_dir(spark, "test-live-rerun")
     first = bag(streams.live_scoring_job(spark, split_folder, base=base))
