@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -182,13 +182,30 @@ def keyword_words(c: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(KEYWORD_WORD_PATTERN), F.lit(0))
 
 
-def keyword_match(words: Column | str, keywords: Sequence[Sequence[str]]) -> Column:
-    """True when the post's words contain every word of at least one keyword.
+def mentioning(text: Column, keywords: Sequence[Sequence[str]], most: int = 50) -> Column:
+    """``text`` where it has the letters of some keyword anywhere, else null.
+
+    Most posts mention no keyword. Looking for a few strings is much cheaper than
+    taking a text apart into words; with more than ``most`` keywords it is not, and
+    every text is kept.
+    """
+    longest = sorted({max(keyword, key=len) for keyword in keywords})
+    if not 0 < len(longest) <= most:
+        return text
+    return F.when(reduce(or_, [F.lower(text).contains(word) for word in longest]), text)
+
+
+def keyword_match(text: Column | str, keywords: Sequence[Sequence[str]]) -> Column:
+    """True when the text's words include every word of at least one keyword.
 
     ``keywords`` is a list of word lists, as returned by
     :func:`sentivane.sources.tables.keyword_word_lists`. An empty list matches nothing.
     """
-    return F.coalesce(F.size(matched_keywords(_col(words), keywords)) > 0, F.lit(False))
+    if not keywords:
+        return F.lit(False)
+    found = bind(keyword_words(mentioning(_col(text), keywords)), lambda words: reduce(or_, [
+        reduce(and_, [F.array_contains(words, word) for word in keyword]) for keyword in keywords]))
+    return F.coalesce(found, F.lit(False))
 
 
 def matched_keywords(words: Column, keywords: Sequence[Sequence[str]]) -> Column:
@@ -217,4 +234,4 @@ def word_count(phrase: Column | str) -> Column:
 
 def keyword_hits(text: Column, keywords: Sequence[Sequence[str]]) -> Column:
     """Array of the canonical names of the keywords a text matches."""
-    return matched_keywords(keyword_words(text), keywords)
+    return matched_keywords(keyword_words(mentioning(text, keywords)), keywords)

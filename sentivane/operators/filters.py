@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentivane.functions.records import geo_string
-from sentivane.functions.text import keyword_match, keyword_words
+from sentivane.functions.text import keyword_match
 
 
 def keyword_filter(posts: DataFrame, keywords: Sequence[Sequence[str]],
@@ -25,7 +25,7 @@ def keyword_filter(posts: DataFrame, keywords: Sequence[Sequence[str]],
     so ``#lumo``, ``LUMO!`` and ``lumo's`` match ``lumo`` while ``lumophone``
     does not. Null text never matches.
     """
-    return posts.where(keyword_match(keyword_words(text_col), keywords))
+    return posts.where(keyword_match(text_col, keywords))
 
 
 def language_filter(posts: DataFrame, lang: str = "en") -> DataFrame:

@@ -136,18 +136,19 @@ def retrain_if_below(inputs: Inputs, threshold: float = 80.0, ngram: int = 2) ->
     """
     settings = inputs.settings(ngram)
     train = inputs.accepted("train_posts")
-    holdout = inputs.accepted("holdout_posts").select("label", "text")
     model = fit_on(train, settings)
     train_rows = sum(int(r["n_docs"]) for r in model.scorer().classes)
-    first = ev.accuracy(model.predict(holdout)).first()
+    holdout, _ = written(inputs.accepted("holdout_posts").select("label", settings.terms("text").alias("terms")),
+                         "holdout-terms")
+    first = ev.accuracy(model.predict(holdout, terms_col="terms")).first()
     result = GateResult(model, train_rows, int(first["test_rows"]), first["accuracy"], False,
                         first["accuracy"])
     if first["accuracy"] is None or first["accuracy"] >= threshold:
         return result
-    added = count_examples(holdout.select("label", settings.terms("text").alias("terms")), settings)
+    added = count_examples(holdout, settings)
     both = add_counts(model.fitted_on.unionByName(added))
     final = model_of(written(both, "model-fit")[0], settings)
-    second = ev.accuracy(final.predict(holdout)).first()["accuracy"]
+    second = ev.accuracy(final.predict(holdout, terms_col="terms")).first()["accuracy"]
     return GateResult(final, train_rows, result.test_rows, first["accuracy"], True, second)
 
 
