@@ -37,6 +37,10 @@ PIECE = 1 << 16
 SAFE = re.compile(r"(?<=\S)(?=[ \n])")
 
 
+#: White space of this length or more, as the split pattern knows it.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 def pieces(text: str, length: int = PIECE) -> Iterator[str]:
     """Cut ``text`` at safe places into pieces of at least ``length`` characters."""
     at = 0
@@ -57,7 +61,14 @@ def encoding(rank_file: str) -> tiktoken.Encoding:
 def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
     if len(text) <= PIECE:
         return coder.encode_ordinary(text)
-    return [i for piece in pieces(text) for i in coder.encode_ordinary(piece)]
+    ids, at = [], 0
+    for gap in LONG_GAP.finditer(text):
+        # The last character of a gap belongs to what follows, if anything does.
+        end = gap.end() - (gap.end() < len(text))
+        ids += [i for piece in pieces(text[at:gap.start()]) for i in coder.encode_ordinary(piece)]
+        ids += coder._encode_single_piece(text[gap.start():end])
+        at = end
+    return ids + [i for piece in pieces(text[at:]) for i in coder.encode_ordinary(piece)]
 
 
 def shipped(spark: SparkSession, path: str) -> str:

@@ -53,6 +53,34 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost) -> dict[tuple[in
     return {edge: sent for edge, sent in flow.items() if sent}
 
 
+def flow_of_files(sizes: list[int], capacity: list[int], cost) -> dict[int, dict[int, int]]:
+    """The bytes that each file sends to each shard, at the least total cost.
+
+    Files with the same prices are one source of the flow. By default those are
+    all files without a shard of their own, so that the network does not grow
+    with the number of files. What such a source sends is then dealt to its files
+    one after the other.
+    """
+    alike: dict[tuple, list[int]] = defaultdict(list)
+    for i in range(len(sizes)):
+        alike[tuple(cost(i, j) for j in range(len(capacity)))].append(i)
+    prices, members = list(alike), list(alike.values())
+    flow = cheapest_flow([sum(sizes[i] for i in own) for own in members], capacity, lambda g, j: prices[g][j])
+    sent: dict[int, dict[int, int]] = defaultdict(dict)
+    left = [sizes[own[0]] for own in members]
+    at = [0] * len(members)
+    for (g, j), amount in sorted(flow.items()):
+        while amount:
+            part = min(amount, left[g])
+            if part:
+                sent[members[g][at[g]]][j] = part
+            amount, left[g] = amount - part, left[g] - part
+            if not left[g] and at[g] + 1 < len(members[g]):
+                at[g] += 1
+                left[g] = sizes[members[g][at[g]]]
+    return sent
+
+
 def _cheapest_path(source: int, sources: int, free: list[int], flow, cost):
     """Edges from ``source`` to a target with room; every second one is taken back (Bellman-Ford)."""
     far = [float("inf")] * (sources + len(free))
@@ -127,9 +155,7 @@ def reshard(spark: SparkSession, path: str, shards: int = 8, text_column: str =
     parts = weights or [1.0] * shards
     ends = [round(sum(supply) * sum(parts[:j + 1]) / sum(parts)) for j in range(shards)]
     capacity = [round((b - a) * (1 + slack)) for a, b in zip([0, *ends], ends)]
-    sent: dict[int, dict[int, int]] = defaultdict(dict)
-    for (i, j), amount in cheapest_flow(supply, capacity, cost).items():
-        sent[i][j] = amount
+    sent = flow_of_files(supply, capacity, cost)
     givers = [sum(j in to for to in sent.values()) for j in range(shards)]
     plan, filled, kept = [], [0] * shards, []
     for i, (file, rows) in enumerate(by_file.items()):
@@ -139,14 +165,15 @@ def reshard(spark: SparkSession, path: str, shards: int = 8, text_column: str =
         if len(sent[i]) == 1 and givers[next(iter(sent[i]))] == 1:
             kept.append(file)
     added = {"shard", "slot", "size"}
-    placed = (table.select(*[F.col(f"`{c}`") for c in table.columns if c.lower() not in added],
-                           text_size(text_column).alias("size"), row.alias("_row"), block.alias("block"),
+    # The table's own columns travel as one, so that their names do not matter.
+    own = F.struct(*[F.col(f"`{c}`") for c in table.columns if c.lower() not in added])
+    placed = (table.select(own.alias("own"), text_size(text_column).alias("size"), row.alias("row"), block.alias("block"),
                            F.col("_metadata.file_path").alias("file"))
               .join(F.broadcast(spark.createDataFrame(plan, BLOCK)), ["file", "block"])
-              .withColumn("slot", F.col("first_slot") + F.col("_row") - F.col("block") * per_block)
-              .drop("block", "first_slot", "_row"))
+              .withColumn("slot", F.col("first_slot") + F.col("row") - F.col("block") * per_block))
     folder = run_dir(spark, "shards")
-    moved = placed.where(~F.col("file").isin(kept)).drop("file")
+    moved, stay = (placed.where(chosen).select("own.*", "size", "shard", "slot")
+                   for chosen in (~F.col("file").isin(kept), F.col("file").isin(kept)))
     moved.write.partitionBy("shard").parquet(folder)
     layout = spark.read.schema(moved.schema).parquet(folder)
-    return layout.unionByName(placed.where(F.col("file").isin(kept)).drop("file")) if kept else layout
+    return layout.unionByName(stay) if kept else layout

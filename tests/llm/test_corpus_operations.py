@@ -76,12 +76,38 @@ def test_cheapest_flow_moves_least():
     assert flow == {(0, 1): 5, (1, 0): 5}
 
 
+def test_flow_of_many_files_costs_as_little_as_any_other():
+    def least(sizes, room):
+        """The fewest bytes that move, over all ways to send single bytes."""
+        if not sizes:
+            return 0
+        i, rest = len(sizes) - 1, sizes[:-1]
+        ways = [tuple(d) for d in np.ndindex(*[sizes[-1] + 1] * len(room)) if sum(d) == sizes[-1]]
+        return min((sum(n for j, n in enumerate(d) if j != i) + least(rest, tuple(r - n for r, n in zip(room, d)))
+                    for d in ways if all(n <= r for n, r in zip(d, room))), default=1000)
+
+    rng = np.random.default_rng(8)
+    for _ in range(25):
+        sizes = rng.integers(1, 4, rng.integers(1, 5)).tolist()
+        room = np.bincount(rng.integers(0, 2, sum(sizes) + 1), minlength=2).tolist()
+        sent = sharding.flow_of_files(sizes, room, lambda i, j: int(i != j))
+        assert [sum(sent[i].values()) for i in range(len(sizes))] == sizes
+        assert all(sum(to.get(j, 0) for to in sent.values()) <= room[j] for j in range(2))
+        assert sum(n for i, to in sent.items() for j, n in to.items() if i != j) == least(sizes, tuple(room))
+    many = rng.integers(1, 10**9, 100_000).tolist()
+    room = [sum(many) // 8 + 1] * 8
+    sent = sharding.flow_of_files(many, room, lambda i, j: int(i != j))
+    assert sum(map(len, sent.values())) <= len(many) + 8
+
+
 def test_reshard_keeps_every_row_and_gapless_slots(spark, tmp_path):
     docs = spark.range(500).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 > 0, F.repeat(
-        F.lit("é"), (F.col("id") % 37).cast("int"))).alias("text"), F.lit("x").alias("slot"))
+        F.lit("é"), (F.col("id") % 37).cast("int"))).alias("text"), F.lit("x").alias("slot"),
+        *[F.col("id").alias(name) for name in ("block", "file", "first_slot", "_row", "row", "own")])
     docs.repartition(5, "doc_id").write.parquet(str(tmp_path / "t"))
     layout = sharding.reshard(spark, str(tmp_path / "t"), shards=4).toPandas()
     assert sorted(layout.doc_id) == list(range(500))
+    assert (layout[["block", "file", "first_slot", "_row", "row", "own"]].eq(layout.doc_id, axis=0)).all(axis=None)
     sizes = layout.groupby("shard")["size"].sum()
     assert sizes.max() - sizes.min() <= 10
     for _, shard in layout.groupby("shard"):
