@@ -18,6 +18,7 @@ Other columns are ignored, whatever their names.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -52,30 +53,49 @@ def rolling_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
     return found
 
 
+def longest_matches(item: np.ndarray, doc: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """All runs of ``least`` numbers or more that both have and that cannot be longer: ``(place, place, length)``.
+
+    Seeds of ``least`` numbers are found by their hashes. Seeds next to one
+    another, at the same distance between both places, are one longer match.
+    """
+    in_item, in_doc = rolling_hashes(item, least), rolling_hashes(doc, least)
+    order = np.argsort(in_item, kind="stable")
+    first, last = (np.searchsorted(in_item[order], in_doc, side) for side in ("left", "right"))
+    times = last - first
+    j = np.repeat(np.arange(len(in_doc)), times)
+    i = order[np.repeat(first - np.cumsum(times) + times, times) + np.arange(len(j))]
+    for k in range(least):  # equal hashes nearly always mean equal numbers
+        same = item[i + k] == doc[j + k]
+        i, j = i[same], j[same]
+    by_distance = np.lexsort((j, j - i))
+    i, j = i[by_distance], j[by_distance]
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(j - i) != 0) | (np.diff(j) != 1)])) if len(j) else j
+    for start, end in zip(begins, [*begins[1:], len(j)]):
+        yield int(i[start]), int(j[start]), int(end - start) + least - 1
+
+
 def tiles(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Greedy tiling of two number sequences: ``(place in item, place in doc, length)``, longest first.
 
-    Each pass looks for runs of one length that lie outside all tiles, from the
-    longest possible length down to ``least``.
+    Matches wait in a queue by length. If a tile covers a part of the next one,
+    its free parts go back into the queue, as long as they have ``least`` numbers.
     """
     free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
+    queue = [(-length, j, i) for i, j, length in longest_matches(item, doc, least)]
+    heapq.heapify(queue)
     found = []
-    for width in range(min(len(item), len(doc)), least - 1, -1):
-        places = {}
-        open_item = rolling_free(free_item, width)
-        for i in np.flatnonzero(open_item):
-            places.setdefault(item[i:i + width].tobytes(), []).append(int(i))
-        if not places:
+    while queue:
+        length, j, i = heapq.heappop(queue)
+        free = free_item[i:i - length] & free_doc[j:j - length]
+        if free.all():
+            free_item[i:i - length] = free_doc[j:j - length] = False
+            found.append((i, j, -length))
             continue
-        wanted = np.unique(rolling_hashes(item, width)[open_item])
-        for j in np.flatnonzero(np.isin(rolling_hashes(doc, width), wanted) & rolling_free(free_doc, width)):
-            if not free_doc[j:j + width].all():
-                continue
-            for i in places.get(doc[j:j + width].tobytes(), ()):
-                if free_item[i:i + width].all():
-                    free_item[i:i + width] = free_doc[j:j + width] = False
-                    found.append((i, int(j), width))
-                    break
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]])))
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if end - start >= least:
+                heapq.heappush(queue, (start - end, j + start, i + start))
     return found
 
 
@@ -98,11 +118,13 @@ class Benchmark:
                 coded = [self.number.setdefault(w, len(self.number) + 1) for w in words]
                 self.items.append((item_id, np.array(coded, np.uint64)))
         self.widths = sorted({min(seed, len(words)) for _, words in self.items})
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for n, (_, words) in enumerate(self.items):
-            for at, h in enumerate(rolling_hashes(words, min(seed, len(words))).tolist()):
-                self.places[h].append((n, at))
-        self.seeds = np.array(sorted(self.places), np.uint64)
+        hashes = [rolling_hashes(words, min(seed, len(words))) for _, words in self.items]
+        seeds = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        order = np.argsort(seeds, kind="stable")
+        #: Hashes of all seeds in order, with the number of the item and the place that each stands at.
+        self.seeds = seeds[order]
+        self.owners = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(h) for h in hashes])[order]
+        self.places = np.concatenate([np.zeros(0, np.int32), *[np.arange(len(h), dtype=np.int32) for h in hashes]])[order]
 
     def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, list[tuple[int, float, int]]]]:
         """``(text number, [(item id, coverage, tiles)])`` for each text with a leaked item.
@@ -126,8 +148,10 @@ class Benchmark:
             hashes = rolling_hashes(numbers, width)
             known = np.asarray(whole, np.int64)
             known = known[np.isin(hashes[known], self.seeds)]
-            for text, h in set(zip(np.searchsorted(ends, known, side="right").tolist(), hashes[known].tolist())):
-                for n, at in self.places[h]:
+            texts_of = np.searchsorted(ends, known, side="right").tolist()
+            first, last = (np.searchsorted(self.seeds, hashes[known], side).tolist() for side in ("left", "right"))
+            for text, start, end in set(zip(texts_of, first, last)):
+                for n, at in zip(self.owners[start:end].tolist(), self.places[start:end].tolist()):
                     candidates[text][n].update(range(at, at + width))
         for text, by_item in candidates.items():
             doc = numbers[ends[text] - lengths[text]:ends[text] - 1]

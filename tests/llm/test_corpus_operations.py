@@ -179,6 +179,21 @@ def test_tiling_finds_reordered_passages(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_tiles_equal_a_direct_search():
+    rng = np.random.default_rng(9)
+    for _ in range(150):
+        item, doc = (rng.integers(low, 6, rng.integers(2, 20)).astype(np.uint64) for low in (1, 0))
+        taken_item, taken_doc, want = set(), set(), []
+        for width in range(min(len(item), len(doc)), 1, -1):
+            for j in range(len(doc) - width + 1):
+                for i in range(len(item) - width + 1):
+                    own = set(range(i, i + width)), set(range(j, j + width))
+                    if (item[i:i + width] == doc[j:j + width]).all() and not own[0] & taken_item and not own[1] & taken_doc:
+                        taken_item, taken_doc = taken_item | own[0], taken_doc | own[1]
+                        want.append((i, j, width))
+        assert decontamination.tiles(item, doc, 2) == want
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0] * 9000, list(range(5000)), [7, 8, 9, 50_000] * 3000])
 def test_coded_ids_come_back(ids):
     coded = idcoder.encode(np.array(ids, np.uint32))
