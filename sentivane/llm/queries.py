@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sentivane.llm import (
     bpe,
     decontamination,
-    imatch,
     licences,
     quality,
     secrets,
@@ -93,11 +92,6 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("by_terms.n_strict").alias("n_strict"), F.col("by_terms.n_soft").alias("n_soft"))
 
 
-def match_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """I-Match fingerprints of each text and of its edited version, and their likeness."""
-    return imatch.edited_fingerprints(documents(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of nearly equal size, moving as few bytes as possible."""
     layout = sharding.reshard(spark, table_path(folder, "documents"), shards=8)

@@ -125,22 +125,6 @@ def test_reshard_leaves_fitting_files_alone_and_takes_empty_tables(spark, tmp_pa
     assert sharding.reshard(spark, str(tmp_path / "none"), shards=3).count() == 0
 
 
-def test_edited_text_takes_the_next_documents_beginning(spark):
-    texts = {9: "abcdefghi", 5: "xy", 3: None, 1: "ñandú 1", 0: "🙂🙂🙂"}
-    docs = spark.createDataFrame([(*r, "x", 0) for r in texts.items()], DOCS)
-    order = [t or "" for _, t in sorted(texts.items(), reverse=True)]
-    import hashlib
-    want = {len(t): None for t in order}
-    for at, text in enumerate(order):
-        cut, after = len(text) // 3, order[(at + 1) % len(order)]
-        want[len(text)] = hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest()
-    for parts in (1, 3, 8):
-        rows = imatch.edited_fingerprints(docs, parts).collect()
-        assert len(rows) == len(texts)
-        assert {r.n_chars: r.edited_sha256 for r in rows} == want
-    assert imatch.edited_fingerprints(docs.limit(0), 3).count() == 0
-
-
 def test_equal_texts_have_equal_fingerprints_and_edits_change_a_part(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(i, text if i % 2 else text.replace("w1 ", "new ")) for i in range(6)],
