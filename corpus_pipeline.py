@@ -3,7 +3,12 @@
 Abusive documents go first, then near copies, then documents that contain
 benchmark passages. Credentials in what remains are blotted out, and the last
 stage encodes the texts. Each stage takes ``(spark, docs, folder)``; all but
-the last return the columns of ``docs``.
+the last return the columns of ``docs``, whatever other columns these have.
+
+Defined results for odd input: a null or empty text is no abuse and holds no
+benchmark item or credential; it stays null or empty, one such document is kept
+as the others' near copy, and it has no ids. Of repeated rows one is kept. An empty
+table passes through all stages.
 """
 
 from __future__ import annotations
@@ -36,8 +41,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Blot out credentials; ``n_chars`` follows the new text."""
+    """Blot out credentials; ``n_chars``, if there is one, follows the new text."""
     clean = spread(docs).withColumn("text", secrets.redact_secrets("text"))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
