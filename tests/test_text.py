@@ -124,15 +124,14 @@ def test_term_bucket_matches_java_hash(spark, num_buckets):
 ])
 def test_keyword_match(spark, text, matches):
     keywords = [["lumo"], ["lumo", "pro"], ["orbix"]]
-    got = one(spark, text, lambda c: tx.keyword_match(tx.keyword_words(c), keywords))
+    got = one(spark, text, lambda c: tx.keyword_match(c, keywords))
     assert got is matches
 
 
 def test_two_word_keyword_needs_both_words(spark):
-    got = one(spark, "Pro tips for the Lumo", lambda c: tx.keyword_match(tx.keyword_words(c),
-                                                                          [["lumo", "pro"]]))
+    got = one(spark, "Pro tips for the Lumo", lambda c: tx.keyword_match(c, [["lumo", "pro"]]))
     assert got is True
-    got = one(spark, "Pro tips", lambda c: tx.keyword_match(tx.keyword_words(c), [["lumo", "pro"]]))
+    got = one(spark, "Pro tips", lambda c: tx.keyword_match(c, [["lumo", "pro"]]))
     assert got is False
 
 
