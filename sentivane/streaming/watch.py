@@ -107,8 +107,9 @@ def alert_writer(base: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         counts = add_mentions(latest_version(spark, f"{base}/counts", COUNTS_SCHEMA, before=batch_id), batch)
         folders = [own_dir(f"{base}/{table}/version={batch_id}") for table in ("counts", "alerts")]
-        counts.coalesce(1).write.mode("overwrite").parquet(folders[0])
-        backlash_alerts(spark.read.parquet(folders[0])).coalesce(1).write.mode("overwrite").parquet(folders[1])
+        # Both are small once computed. Coalescing would also compute all their partitions in one task.
+        counts.repartition(1).write.mode("overwrite").parquet(folders[0])
+        backlash_alerts(spark.read.parquet(folders[0])).repartition(1).write.mode("overwrite").parquet(folders[1])
         written.append(folders)
         if len(written) > 2:
             for folder in written.pop(0):

@@ -13,6 +13,7 @@ import pytest
 
 from sentivane.plans import streams
 from sentivane.sources.tables import POST_SCHEMA
+from sentivane.streaming import watch
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 TABLES = {
@@ -65,6 +66,23 @@ def streamed(spark, tables, job, rows, **more):
     return job(spark, str(tables), base=f"{tables}/out", max_files_per_trigger=2, **more).collect()
 
 
+def test_alerts_are_added_up_in_many_tasks(spark, tmp_path):
+    mentions = spark.range(500).selectExpr("id % 50 AS hour", "'lumo' AS keyword", "id AS post_id", "'post' AS kind")
+    tracker = spark.sparkContext.statusTracker()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream with state
+    spark.sparkContext.setJobGroup("alerts", "alerts")
+    try:
+        watch.alert_writer(str(tmp_path))(mentions, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [[tracker.getStageInfo(s).numTasks for s in sorted(tracker.getJobInfo(j).stageIds)]
+              for j in sorted(tracker.getJobIdsForGroup("alerts"))]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(s[-2:] == [partitions, 1] for s in stages) >= 2
+    assert spark.read.parquet(f"{tmp_path}/alerts").agg({"posts": "sum"}).first()[0] == 500
+
+
 def expected_alerts(rows):
     posts, negative, hours = defaultdict(set), defaultdict(set), set()
     for post_id, _, at, _, lang, text, _, _ in rows:
