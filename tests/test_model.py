@@ -63,6 +63,18 @@ def test_ties_go_to_the_lowest_label(spark):
     assert got["p_negative"] == 0.0
 
 
+def test_the_driver_gets_each_count_once(spark, monkeypatch):
+    rows = [(float(c), [f"word{i}" for i in range(c * 1000, 20_000)] + ["often"] * (c + 2)) for c in range(3)]
+    model = fit_naive_bayes(spark.createDataFrame(rows, "label double, terms array<string>"), FeatureSettings())
+    sent, whole = [], type(model.counts).toArrow
+    monkeypatch.setattr(type(model.counts), "toArrow", lambda df: sent.append(whole(df)) or sent[-1])
+    table = model.scorer().broadcast.value["corrections"]
+    counts = model.counts.collect()
+    assert sum(t.nbytes for t in sent) < 5 * len(counts)
+    assert all(table[int(r.label), r.bucket] == pytest.approx(math.log(r.tf + 1)) for r in counts)
+    assert (table != 0).sum() == len(counts) > 50_000
+
+
 def test_null_text_gets_null_scores_and_every_row_survives(spark, sf0001):
     model = trained_model(Inputs(spark, sf0001))
     df = spark.createDataFrame([(1, None), (2, "   "), (3, "love the camera")],
