@@ -79,6 +79,30 @@ def test_passages_equal_a_direct_search(spark):
     assert messages.repeated_passages(stored.limit(0)).count() == 0
 
 
+def test_long_passages_take_few_steps(spark):
+    chance = random.Random(5)
+    texts = []
+    for size in (90, 40, 33):  # made-up texts, each copied with a few words changed
+        text = chance.choices("abcdefghij", k=size)
+        texts += [" ".join(w if chance.random() > 0.02 else "new" for w in text[chance.randrange(9):]) for _ in range(14)]
+    texts += [" ".join("a" * n) for n in range(1, 20)]
+    holders = defaultdict(set)
+    for words in {tuple(t.split()) for t in texts}:
+        for a, b in combinations(range(len(words) + 1), 2):
+            holders[words[a:b]].add(words)
+    common = {" ".join(p): len(h) for p, h in holders.items() if len(p) >= 3 and len(h) >= 4}
+    longer = {p.split(" ", 1)[1] for p in common} | {p.rsplit(" ", 1)[0] for p in common}
+    want = {(p, len(p.split()), n) for p, n in common.items() if p not in longer}
+    stored = spark.createDataFrame([(0.0, t, None, None) for t in texts], STORED_SCHEMA)
+    spark.sparkContext.setJobGroup("passages", "passages")
+    try:
+        got = messages.repeated_passages(stored, min_posts=4).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 10 and max(r.n_words for r in got) > 30
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("passages")) < 200
+
+
 def test_threads_equal_a_walk_up_and_leave_loops_out(spark):
     chance = random.Random(4)
     up = {i: chance.randrange(max(0, i - 3), i) for i in range(10, 200)}
