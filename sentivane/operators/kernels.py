@@ -6,12 +6,50 @@ by value with each task, so executors need no installed copy of the package.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 
+def pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per label with its buckets and their counts, compressed.
+
+    ``batches`` has ``label, bucket, tf``, with each bucket of a label once, so
+    the classes and buckets bound their size. Buckets are sorted and become the
+    steps between them, which are small numbers where a class has seen many.
+    """
+    held = list(batches)
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
+    label, bucket, tf = (column.to_numpy() for column in table.columns)
+    order = np.lexsort((bucket, label))
+    label, bucket, tf = label[order], bucket[order], tf[order]
+    labels, first = np.unique(label, return_index=True)
+    ends = [*first[1:], len(label)]
+    yield pa.RecordBatch.from_arrays([
+        pa.array(labels, pa.float64()),
+        pa.array([_squeeze(np.diff(bucket[a:b], prepend=np.int32(0))) for a, b in zip(first, ends)], pa.binary()),
+        pa.array([_squeeze(tf[a:b]) for a, b in zip(first, ends)], pa.binary())], ["label", "steps", "tf"])
+
+
+def unpack_counts(steps: bytes, tf: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets and counts of one row of :func:`pack_counts`."""
+    return np.cumsum(_expand(steps, np.int32)), _expand(tf, np.float64)
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compress numbers with their first bytes together, then their second bytes, and so on."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
+
+
+def _expand(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def score_batch(batch: pa.RecordBatch, buckets_col: str, keep: Sequence[str], payload: dict,
                 prob_labels: Sequence[float], score_names: Sequence[str],
                 tie_tolerance: float) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -75,6 +76,22 @@ def test_the_driver_gets_each_count_once(spark, monkeypatch):
     assert (table != 0).sum() == len(counts) > 50_000
 
 
+def test_counts_of_well_filled_classes_are_sent_in_under_two_bytes_each(spark, monkeypatch):
+    counts = spark.range(3 << 18).select(
+        (F.col("id") % 3).cast("double").alias("label"), F.expr("cast(id div 3 * 4 + pmod(hash(id), 4) as int)").alias("bucket"),
+        F.expr("1 + pmod(hash(-id), 9) * pmod(hash(id, 1), 9)").cast("long").alias("tf"))
+    classes = spark.createDataFrame([(float(c), 10, 1000) for c in range(3)], "label double, n_docs long, n_terms long")
+    model = NaiveBayesModel(classes, counts, FeatureSettings())
+    sent, whole = [], type(counts).toArrow
+    monkeypatch.setattr(type(counts), "toArrow", lambda df: sent.append(whole(df)) or sent[-1])
+    table = model.scorer().broadcast.value["corrections"]
+    assert 0 < sum(t.nbytes for t in sent) < 2 * (3 << 18)
+    known = whole(counts).to_pydict()
+    want = np.zeros_like(table)
+    want[np.array(known["label"], int), known["bucket"]] = np.log1p(known["tf"])
+    assert np.allclose(table, want, rtol=1e-12, atol=0)
+
+
 def test_null_text_gets_null_scores_and_every_row_survives(spark, sf0001):
     model = trained_model(Inputs(spark, sf0001))
     df = spark.createDataFrame([(1, None), (2, "   "), (3, "love the camera")],
