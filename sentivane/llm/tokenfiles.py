@@ -33,8 +33,12 @@ from sentivane.session import written
 #: Ids per segment, about.
 SEGMENT = 3_000_000
 
-#: White space and the word after it. No token of a byte-level vocabulary crosses their borders.
-CHUNK = re.compile(r"\s*\S+|\s+")
+#: White space and the word after it, without the marks that end a Latin word. No token of a byte-level
+#: vocabulary crosses their borders.
+CHUNK = re.compile(r"\s*[0-9A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?])|\s*\S+|\s+")
+
+#: A space and letters: one piece for a byte-level vocabulary, wherever it stands.
+PLAIN = re.compile("\x20[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 #: Separators that only some definitions count as white space; texts with them are encoded in one piece.
 UNCLEAR = re.compile("[\x1c-\x1f\x85]")
@@ -48,6 +52,10 @@ class ChunkEncoder:
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token begins with a space, which byte-level vocabularies write as this letter.
+        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -56,13 +64,29 @@ class ChunkEncoder:
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         chunks = [[t] if t and UNCLEAR.search(t) else CHUNK.findall(t or "") for t in texts]
         wanted = set().union(*chunks)
-        if len(self.known) + len(wanted) > self.remembered:
-            self.known = {}
         missing = list(wanted - self.known.keys())
-        for chunk, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        if len(self.known) + len(missing) > self.remembered:
+            self.known = {chunk: self.known[chunk] for chunk in wanted & self.known.keys()}
+        self._learn(missing)
         return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
 
+    def _learn(self, chunks: list[str], together: int = 200) -> None:
+        """Encode new chunks: plain words ``together`` in one text, which is cut where a token has a space."""
+        plain = [chunk for chunk in chunks if PLAIN.fullmatch(chunk)]
+        groups = [plain[i:i + together] for i in range(0, len(plain), together)]
+        single = [chunk for chunk in chunks if not PLAIN.fullmatch(chunk)]
+        for group, ids in zip(groups, self._ids(["".join(group) for group in groups])):
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) != len(group):
+                single += group
+                continue
+            coded, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
+            self.known.update(zip(group, map(coded.__getitem__, map(slice, [0, *ends], ends))))
+        self.known.update(zip(single, (ids.tobytes() for ids in self._ids(single))))
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
 
 @lru_cache(maxsize=1)
 def chunk_encoder(file: str) -> ChunkEncoder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from itertools import combinations
 
 import numpy as np
@@ -205,3 +206,23 @@ def test_token_files_hold_all_documents_in_order(spark):
         assert r.start == at and r.n_tokens == len(r.ids)
         assert r.ids == whole.encode(text_of[r.doc_id] or "", add_special_tokens=False).ids + [0]
         at += r.n_tokens
+
+
+def test_new_words_are_encoded_together_with_the_same_ids():
+    encoder = tokenfiles.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **how):
+            given.extend(texts)
+            return whole.encode_batch_fast(texts, **how)
+
+    encoder.tokenizer = Counting()
+    letters = random.Random(5)
+    words = ["".join(letters.choices("abcdeéöT", k=9)) for _ in range(4000)]
+    marks = ["", ",", "...", "'s", "!x", "_", "\n\n", "  ", "½", "\u0301", "漢.", "<|endoftext|>"]
+    texts = [" ".join(words), "".join(f" {w}{letters.choice(marks)}" for w in words), "Ġa Ġ. é,é"]
+    for text in texts:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        if text is texts[0]:
+            assert len(given) < 100
