@@ -4,8 +4,9 @@ Each id is predicted in three ways: by how often ids occur at all (order 0), by
 what last followed the previous id (order 1), and by what last followed the
 previous two (order 2). The predictions are mixed into one distribution, in
 which orders 1 and 2 weigh as much as they have lately been right, and the id
-is written by arithmetic coding with that distribution. All numbers are
-integers, so every machine decodes alike.
+is written by arithmetic coding with that distribution. All numbers are whole
+and below 2**53. Floating point holds and divides those exactly and much
+faster than integer division does, so every machine decodes alike.
 
 Ids are coded in blocks. Adaptive state starts anew in each block, and each
 block has its own checksum, so damage stays within a block. Because blocks are
@@ -20,215 +21,193 @@ import zlib
 
 import numpy as np
 
-#: Ids per block.
+#: Ids per block, at most.
 BLOCK = 4096
 
-#: Sum of the order-0 frequencies, and the most that one prediction can weigh on top.
-SCALE, HEAVIEST = 1 << 20, np.uint64(1 << 26)
+#: Sum of the order-0 frequencies, and the most that all predictions can weigh together.
+SCALE, HEAVIEST = 1 << 18, 1 << 24
 
 #: Slots in which a block remembers what followed a context.
 SLOTS = 1024
 
 HEADER = struct.Struct("<4sIIII")
-MAGIC = b"IDC1"
+MAGIC = b"IDC2"
 
-_TOP, _BOTTOM, _WORD = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16)
+#: Coded blocks are numbers with digits of 24 bits. An interval is at least one digit wide and at most two.
+DIGIT = float(1 << 24)
 
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
     """Order-0 frequencies: at least 1 for each id that occurs, ``SCALE`` in total."""
     if not counts.any():
-        return np.zeros(len(counts), np.uint64)
+        return np.zeros(len(counts), np.int64)
     found = np.where(counts > 0, np.maximum(1, counts * (SCALE - np.count_nonzero(counts)) // counts.sum()), 0)
     found[np.argmax(found)] += SCALE - found.sum()
-    return found.astype(np.uint64)
+    return found
 
 
 def _odds() -> np.ndarray:
-    """The weight of a guess by its chance of being right, in steps of 1/1024."""
-    chance = np.arange(1024)
-    return np.minimum(SCALE * chance // (1024 - chance), HEAVIEST).astype(np.uint64)
+    """The weight of a guess by its chance of being right, in steps of 1/1024; never zero."""
+    chance = np.arange(1, 1024)
+    return np.minimum(SCALE * chance // (1024 - chance), (HEAVIEST - SCALE) // 2).astype(float)
 
 
-class _Context:
-    """What followed each context of one order, for all blocks side by side."""
+class _Model:
+    """The mixed distribution of the next id in each block.
+
+    Ids are known by their rank: the most frequent one is 0. Arrays with two
+    rows have order 1 in the first and order 2 in the second.
+    """
 
     ODDS = _odds()
 
-    def __init__(self, blocks: int, nothing: int):
-        self.base = np.arange(blocks) * SLOTS
-        # A guessed id times 4, plus how sure it is: 0 for a new slot, then 1 or 2.
-        self.slots = np.full(blocks * SLOTS, nothing * 4, np.uint32)
+    def __init__(self, blocks: int, frequencies: np.ndarray):
+        self.nothing = np.count_nonzero(frequencies)
+        self.ids = np.argsort(-frequencies, kind="stable")[:self.nothing]
+        self.frequency = frequencies[self.ids].astype(float)
+        self.below = np.cumsum(self.frequency) - self.frequency
+        self.rows = rows = np.arange(2 * blocks).reshape(2, blocks)
+        # A guessed rank times 4, plus how sure it is: 0 for a new slot, then 1 or 2. The slots that all
+        # blocks have for a context lie together, so those of frequent contexts stay in the processor's cache.
+        self.slots = np.full(SLOTS * 2 * blocks, self.nothing * 4, np.int32)
         # The chance that a guess is right, times 2**16, for each degree of being sure.
-        self.kinds = np.arange(blocks) * 3
-        self.chance = np.tile(np.array([0, 8_000, 32_000], np.int32), blocks)
-
-    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The guessed ids and their weights."""
-        self.at = self.base[:len(context)] + context
-        slot = self.slots[self.at]
-        self.sure = slot & 3
-        self.guessed = slot >> 2
-        self.kind = self.kinds[:len(context)] + self.sure
-        self.was = self.chance[self.kind]
-        return self.guessed, self.ODDS[self.was >> 6]
-
-    def learn(self, ids: np.ndarray) -> None:
-        hit = self.guessed == ids
-        self.chance[self.kind] = (self.was + (((hit * np.int32(65_535)) - self.was) >> 5)) * (self.sure > 0)
+        self.kinds, self.chance = rows * 3, np.tile(np.array([0, 8_000, 32_000], np.int32), 2 * blocks)
+        self.at, self.last = rows.copy(), np.zeros(blocks, np.int32)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Prepare the next step; returns where the share of the second guess begins, and the total.
+
+        Order 0 has the first ``SCALE`` parts and the first guess those after
+        it. Equal guesses have one share together.
+        """
+        self.slot = self.slots.take(self.at)
+        self.guess = self.slot >> 2
+        self.kind = self.kinds + (self.slot & 3)
+        self.was = self.chance.take(self.kind)
+        one, two = self.ODDS.take(self.was >> 6)
+        second = one * (self.guess[0] != self.guess[1])
+        second += SCALE
+        one += two
+        one += SCALE
+        return second, one
+
+    def learn(self, now: np.ndarray, hit: np.ndarray) -> None:
+        """Remember the ranks that came; ``hit`` says which guesses were right."""
+        change = hit * np.int32(65_000)
+        change -= self.was
+        change >>= 5
+        change += self.was
+        self.chance[self.kind] = change
         # A sure guess survives one miss.
-        kept = np.where(self.sure == 2, self.guessed, ids)
-        self.slots[self.at] = kept * np.uint32(4) + np.uint32(1) + hit
-
-
-class _Model:
-    """The mixed distribution of the next id in each block."""
-
-    def __init__(self, blocks: int, frequencies: np.ndarray):
-        self.nothing = len(frequencies)
-        self.frequency = np.append(frequencies, 0).astype(np.uint64)
-        self.below = np.concatenate([[0], np.cumsum(frequencies)]).astype(np.uint64)
-        self.one, self.two = _Context(blocks, self.nothing), _Context(blocks, self.nothing)
-        self.last = np.zeros(blocks, np.uint32)
-        self.before = np.zeros(blocks, np.uint32)
-
-    def predict(self, count: int) -> np.ndarray:
-        """Prepare the next step for the first ``count`` blocks; returns the total weights."""
-        last, before = self.last[:count], self.before[:count]
-        self.guess1, self.weight1 = self.one.predict(last % SLOTS)
-        self.guess2, self.weight2 = self.two.predict((last * np.uint32(40503) + before * np.uint32(9973)) % SLOTS)
-        return self.weight1 + self.weight2 + np.uint64(SCALE)
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each id's share of the total begins, and how wide it is."""
-        start = (self.below[ids] + self.weight1 * (self.guess1 < ids) + self.weight2 * (self.guess2 < ids))
-        return start, (self.frequency[ids] + self.weight1 * (self.guess1 == ids)
-                       + self.weight2 * (self.guess2 == ids))
-
-    def learn(self, ids: np.ndarray) -> None:
-        self.one.learn(ids)
-        self.two.learn(ids)
-        self.before[:len(ids)] = self.last[:len(ids)]
-        self.last[:len(ids)] = ids
-
-
-def _active(length: int, blocks: int, step: int) -> int:
-    """Blocks that still have an id at ``step``; only the last block can be short."""
-    return blocks if (blocks - 1) * BLOCK + step < length else blocks - 1
-
-
-def _settle(low: np.ndarray, width: np.ndarray, move) -> None:
-    """Shift out the upper 16 bits of each interval for as long as they are settled.
-
-    Intervals that would never settle are narrowed. ``move(at, low)`` is told
-    which blocks shift, and their lower ends before each shift.
-    """
-    at, l, w = None, low, width
-    while True:
-        settled = (l ^ (l + w)) < _TOP
-        narrow = w < _BOTTOM
-        chosen = np.flatnonzero(settled | narrow)
-        if not len(chosen):
-            return
-        at = chosen if at is None else at[chosen]
-        l, w, stuck = l[chosen], w[chosen], ~settled[chosen]
-        if stuck.any():
-            w[stuck] = (~l[stuck] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-        move(at, l)
-        l, w = l << _WORD, w << _WORD
-        low[at], width[at] = l, w
+        kept = np.where(self.slot & 2, self.slot - np.int32(1), now * np.int32(4) + np.int32(1))
+        kept += hit
+        self.slots[self.at] = kept
+        self.at[0] = now & np.int32(SLOTS - 1)
+        self.at[1] = (now * np.int32(405) + self.last * np.int32(997)) & np.int32(SLOTS - 1)
+        self.at *= self.rows.size
+        self.at += self.rows
+        self.last = now
 
 
 def encode(ids: np.ndarray) -> bytes:
     """One segment: header, order-0 counts, and the coded blocks with their checksums."""
     ids = np.ascontiguousarray(ids, "<u4")
     blocks = -(-len(ids) // BLOCK)
+    size = -(-len(ids) // max(1, blocks))
     frequencies = _frequencies(np.bincount(ids) if len(ids) else np.zeros(0, np.int64))
-    steps = np.zeros(blocks * BLOCK, np.uint32)
-    steps[:len(ids)] = ids
-    steps = np.ascontiguousarray(steps.reshape(blocks, BLOCK).T)
     model = _Model(blocks, frequencies)
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
-    # An id takes 26 bits at most, and each block ends with 64 bits.
-    out, filled = np.zeros((blocks, 2 * BLOCK + 4), "<u2"), np.zeros(blocks, np.int64)
-
-    def write(at: np.ndarray, ends: np.ndarray) -> None:
-        out[at, filled[at]] = ends >> np.uint64(48)
-        filled[at] += 1
-
-    for step in range(min(BLOCK, len(ids))):
-        count = _active(len(ids), blocks, step)
-        now, l, w = steps[step, :count], low[:count], width[:count]
-        unit = w // model.predict(count)
-        start, share = model.interval(now)
-        l += unit * start
-        w[:] = unit * share
-        _settle(l, w, write)
-        model.learn(now)
-    for shift in (48, 32, 16, 0):
-        out[np.arange(blocks), filled] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
-        filled += 1
-    sums = [zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK]) for i in range(blocks)]
+    rank = np.zeros(len(frequencies), np.int32)
+    rank[model.ids] = np.arange(model.nothing)
+    # The last block is filled up with the most frequent id.
+    steps = np.zeros(blocks * size, np.int32)
+    steps[:len(ids)] = rank[ids]
+    low, width = np.zeros(blocks), np.full(blocks, DIGIT * DIGIT)
+    # An id takes one digit at most, and each block ends with two.
+    out = np.zeros(blocks * (size + 2), np.uint32)
+    begin = np.arange(blocks) * (size + 2)
+    end = begin.copy()
+    for now in np.ascontiguousarray(steps.reshape(blocks, size).T):
+        second, total = model.predict()
+        hit = model.guess == now
+        place = now.astype(np.intp)
+        start, share = model.below.take(place), model.frequency.take(place)
+        # The second guess comes last, as it counts if both are right.
+        for guess, first, last in ((0, None, second), (1, second, total)):
+            at = np.flatnonzero(hit[guess])
+            begins = SCALE if first is None else first[at]
+            start[at], share[at] = begins, last[at] - begins
+        width /= total
+        np.floor(width, out=width)
+        start *= width
+        low += start
+        width *= share
+        at = np.flatnonzero(width < DIGIT)
+        ends = low[at]
+        digit = np.floor(ends / DIGIT)
+        out[end[at]] = digit
+        end[at] += 1
+        low[at] = (ends - digit * DIGIT) * DIGIT
+        width[at] *= DIGIT
+        model.learn(now, hit)
+    out[end] = low // DIGIT
+    out[end + 1] = low % DIGIT
+    # A digit can have grown by one bit, which belongs to the digit before it.
+    while len(over := np.flatnonzero(out >> 24)):
+        out[over] &= 0xFFFFFF
+        out[over - 1] += 1
+    filled = end + 2 - begin
+    coded = out.reshape(blocks, size + 2)[np.arange(size + 2) < filled[:, None]].astype("<u4")
+    sums = [zlib.crc32(ids[i * size:(i + 1) * size]) for i in range(blocks)]
     table = zlib.compress(frequencies.astype("<u4").tobytes(), 1)
-    coded = out[np.arange(out.shape[1]) < filled[:, None]]
-    return b"".join([HEADER.pack(MAGIC, len(ids), BLOCK, len(frequencies), len(table)), table,
-                     filled.astype("<u4").tobytes(), np.array(sums, "<u4").tobytes(), coded.tobytes()])
+    return b"".join([HEADER.pack(MAGIC, len(ids), size, len(frequencies), len(table)), table, filled.astype("<u4").tobytes(),
+                     np.array(sums, "<u4").tobytes(), coded.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()])
 
 
 def decode(segment: bytes) -> np.ndarray:
     """The ids of a segment; raises ``ValueError`` naming the blocks that are damaged."""
-    magic, length, block, _, table_size = HEADER.unpack_from(segment)
-    if magic != MAGIC or block != BLOCK:
+    magic, length, size, _, table_size = HEADER.unpack_from(segment)
+    if magic != MAGIC or size > BLOCK:
         raise ValueError("not a segment of coded ids")
     at, blocks = HEADER.size + table_size, -(-length // BLOCK)
-    frequencies = np.frombuffer(zlib.decompress(segment[HEADER.size:at]), "<u4").astype(np.uint64)
+    frequencies = np.frombuffer(zlib.decompress(segment[HEADER.size:at]), "<u4").astype(np.int64)
     filled = np.frombuffer(segment, "<u4", blocks, at).astype(np.int64)
     sums = np.frombuffer(segment, "<u4", blocks, at + 4 * blocks)
-    # A few words beyond the end, for blocks whose damaged data asks for more.
-    coded = np.append(np.frombuffer(segment, "<u2", offset=at + 8 * blocks), np.zeros(4, np.uint16)).astype(np.uint64)
+    digits = np.zeros((filled.sum(), 4), np.uint8)
+    digits[:, :3] = np.frombuffer(segment, np.uint8, offset=at + 8 * blocks).reshape(-1, 3)
+    coded = digits.view("<u4").reshape(-1)
     read = np.cumsum(filled) - filled
-    code = np.zeros(blocks, np.uint64)
-    for _ in range(4):
-        code = code << _WORD | coded[read]
-        read += 1
+    code = coded[read] * DIGIT + coded[read + 1]
+    read += 2
     model = _Model(blocks, frequencies)
-    id_at = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies.astype(np.int64))
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
-    steps = np.zeros((BLOCK, blocks), np.uint32)
-
-    def refill(at: np.ndarray, _: np.ndarray) -> None:
-        code[at] = code[at] << _WORD | coded[np.minimum(read[at], len(coded) - 1)]
-        read[at] += 1
-
-    for step in range(min(BLOCK, length)):
-        count = _active(length, blocks, step)
-        c, l, w = code[:count], low[:count], width[:count]
-        total = model.predict(count)
-        unit = w // total
-        place = np.minimum((c - l) // unit, total - np.uint64(1))
-        now = _id_at(model, place, id_at)
-        start, share = model.interval(now)
-        l += unit * start
-        w[:] = unit * share
-        _settle(l, w, refill)
-        steps[step, :count] = now
-        model.learn(now)
-    ids = np.ascontiguousarray(steps.T).reshape(-1)[:length].astype("<u4")
-    damaged = [i for i in range(blocks) if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK]) != sums[i]]
+    rank_at = np.repeat(np.arange(model.nothing, dtype=np.int32), frequencies[model.ids])
+    width = np.full(blocks, DIGIT * DIGIT)
+    steps = np.zeros((size, blocks), np.int32)
+    for now in steps:
+        second, total = model.predict()
+        width /= total
+        np.floor(width, out=width)
+        # Only damaged data reaches beyond the total, or beyond the last digit.
+        part = np.minimum(code / width, total - 1).astype(np.intp)
+        rank_at.take(part, mode="clip", out=now)
+        place = now.astype(np.intp)
+        start, share = model.below.take(place), model.frequency.take(place)
+        at = np.flatnonzero(part >= SCALE)
+        begins, ends = second[at], total[at]
+        late = part[at] >= begins
+        now[at] = np.where(late, model.guess[1][at], model.guess[0][at])
+        start[at] = np.where(late, begins, SCALE)
+        share[at] = np.where(late, ends, begins) - start[at]
+        start *= width
+        code -= start
+        width *= share
+        at = np.flatnonzero(width < DIGIT)
+        wide, more = width[at] * DIGIT, read[at]
+        width[at] = wide
+        code[at] = np.minimum(code[at] * DIGIT + coded.take(more, mode="clip"), wide)
+        read[at] = more + 1
+        model.learn(now, model.guess == now)
+    ids = np.append(model.ids, 0).astype("<u4")[steps.T.reshape(-1)[:length]]
+    damaged = [i for i in range(blocks) if zlib.crc32(ids[i * size:(i + 1) * size]) != sums[i]]
     if damaged:
         raise ValueError(f"damaged blocks: {damaged}")
     return ids
-
-
-def _id_at(model: _Model, place: np.ndarray, id_at: np.ndarray) -> np.ndarray:
-    """The id whose share holds ``place``: a guessed one, or else one by order 0."""
-    rest, found = place, None
-    for guess, weight in ((model.guess1, model.weight1), (model.guess2, model.weight2)):
-        start, share = model.interval(guess)
-        past = place >= start + share
-        rest = rest - weight * past
-        inside = (place >= start) & ~past
-        found = np.where(inside, guess, model.nothing if found is None else found)
-    other = np.flatnonzero(found == model.nothing)
-    found[other] = id_at[rest[other]]
-    return found.astype(np.uint32)

@@ -14,78 +14,142 @@ are ignored, whatever their names.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sentivane.llm import idcoder
-from sentivane.llm.batches import runs
 from sentivane.session import written
 
-#: Ids per segment, about.
-SEGMENT = 3_000_000
+#: Ids per segment, about. The more there are, the more blocks are coded side by side.
+SEGMENT = 8_000_000
 
-#: White space and the word after it, without the marks that end a Latin word. No token of a byte-level
-#: vocabulary crosses their borders.
-CHUNK = re.compile(r"\s*[0-9A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:!?])|\s*\S+|\s+")
+#: Bytes of text that are taken apart at once, about.
+RUN = 1 << 23
 
-#: A space and letters: one piece for a byte-level vocabulary, wherever it stands.
-PLAIN = re.compile("\x20[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: A chunk without white space or control characters but for a space in front (for Arrow's RE2).
+#: Between line ends it has the same ids as by itself.
+PLAIN = r"^\x20?[^\x00-\x20\x{85}\pZ]+$"
 
-#: Separators that only some definitions count as white space; texts with them are encoded in one piece.
-UNCLEAR = re.compile("[\x1c-\x1f\x85]")
+OTHER, WORD, MARK, GAP, LONG = range(5)
+
+
+def _kinds() -> np.ndarray:
+    """The kind of each byte of UTF-8 text: of an ASCII word, a mark, a space or line end, or a longer character."""
+    kinds = np.full(256, OTHER, np.uint8)
+    kinds[0x21:0x7F], kinds[0x80:] = MARK, LONG
+    kinds[[byte for byte in range(128) if chr(byte).isalnum()]] = WORD
+    kinds[[0x20, 0x0A]] = GAP
+    return kinds
+
+
+KINDS = _kinds()
+
+#: The last two bytes of each white space character beyond ASCII, as one number.
+LONG_GAPS = np.array([int.from_bytes(chr(c).encode()[-2:]) for c in range(128, 0x3001) if chr(c).isspace()])
+
+
+def borders(text: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes that no token of a byte-level vocabulary crosses.
+
+    These are before a space or line end after a visible character, between an
+    ASCII word and a mark, and after a single line end between visible ASCII
+    characters. Text cut there has the same ids as in one piece.
+    """
+    kind = KINDS[text]
+    seen = (kind == WORD) | (kind == MARK)
+    cut = np.zeros(len(text), bool)
+    cut[1:] = (kind[1:] == GAP) & seen[:-1] | (kind[1:] == MARK) & (kind[:-1] == WORD)
+    cut[2:] |= seen[2:] & (text[1:-1] == 0x0A) & seen[:-2]
+    at = np.flatnonzero((kind[1:] == GAP) & (kind[:-1] == LONG)) + 1
+    cut[at] = ~np.isin(text[at - 2] * np.int64(256) + text[at - 1], LONG_GAPS)
+    return np.flatnonzero(cut)
 
 
 class ChunkEncoder:
     """Encodes whole texts; words seen before are not encoded again."""
 
-    def __init__(self, file: str, remembered: int = 300_000):
+    def __init__(self, file: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        #: Whether a token begins with a space, which byte-level vocabularies write as this letter.
-        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.spaced[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        return [ids for _, part in runs(texts) for ids in self._encode(part)]
-
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
-        chunks = [[t] if t and UNCLEAR.search(t) else CHUNK.findall(t or "") for t in texts]
-        wanted = set().union(*chunks)
-        missing = list(wanted - self.known.keys())
-        if len(self.known) + len(missing) > self.remembered:
-            self.known = {chunk: self.known[chunk] for chunk in wanted & self.known.keys()}
-        self._learn(missing)
-        return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
-
-    def _learn(self, chunks: list[str], together: int = 200) -> None:
-        """Encode new chunks: plain words ``together`` in one text, which is cut where a token has a space."""
-        plain = [chunk for chunk in chunks if PLAIN.fullmatch(chunk)]
-        groups = [plain[i:i + together] for i in range(0, len(plain), together)]
-        single = [chunk for chunk in chunks if not PLAIN.fullmatch(chunk)]
-        for group, ids in zip(groups, self._ids(["".join(group) for group in groups])):
-            starts = np.flatnonzero(self.spaced[ids])
-            if len(starts) != len(group):
-                single += group
-                continue
-            coded, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
-            self.known.update(zip(group, map(coded.__getitem__, map(slice, [0, *ends], ends))))
-        self.known.update(zip(single, (ids.tobytes() for ids in self._ids(single))))
-
-    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        return (np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        #: The id of a line end, which byte-level vocabularies write as this letter.
+        self.line_end = self.tokenizer.token_to_id("Ċ")
+        #: Known chunks, where the ids of each begin, how many they are, and the ids of all.
+        self.known = pa.array([], pa.string())
+        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[np.ndarray]:
+        """The ids of each text (null: none)."""
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(ends // RUN)) + 1).tolist(), len(texts)]
+        return [ids for first, last in zip(edges, edges[1:]) for ids in self._encode(texts[first:last])]
+
+    def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        if not len(texts) or ends[0] == ends[-1]:
+            return iter([np.zeros(0, "<u4")] * len(texts))
+        cuts = borders(np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]).astype(np.int32) + ends[0]
+        cuts = np.sort(np.concatenate([ends, cuts]), kind="stable")
+        number = self._numbers(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data))
+        ids, starts, counts = self._listed(number)
+        at = np.append(starts, starts[-1] + counts[-1])[np.searchsorted(cuts, ends)].tolist()
+        return (ids[a:b] for a, b in zip(at, at[1:]))
+
+    def _listed(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of known chunks one after the other, where those of each begin, and how many they are."""
+        counts = self.counts[number]
+        starts = np.cumsum(counts) - counts
+        return self.ids[np.repeat(self.starts[number] - starts, counts) + np.arange(counts.sum())], starts, counts
+
+    def _numbers(self, chunks: pa.Array) -> np.ndarray:
+        """The number of each chunk among the known ones, after learning new ones."""
+        found = pc.index_in(chunks, self.known)
+        if not found.null_count:
+            return found.to_numpy()
+        new = chunks.filter(found.is_null()).dictionary_encode()
+        if len(self.known) + len(new.dictionary) > self.remembered:
+            # Only what is in use stays.
+            used = np.unique(found.drop_null().to_numpy())
+            self.ids, self.starts, self.counts = self._listed(used)
+            self.known = self.known.take(pa.array(used))
+            found = pc.index_in(chunks, self.known)
+        number = found.fill_null(-1).to_numpy().copy()
+        number[number < 0] = new.indices.to_numpy() + len(self.known)
+        self._learn(new.dictionary)
+        return number
+
+    def _learn(self, chunks: pa.Array, together: int = 200) -> None:
+        """Encode new chunks: plain ones ``together`` in one text, which is cut at the line ends between them."""
+        is_plain = pc.match_substring_regex(chunks, PLAIN)
+        plain, words = is_plain.to_numpy(zero_copy_only=False), chunks.filter(is_plain)
+        groups = pa.ListArray.from_arrays(pa.array([*range(0, len(words), together), len(words)], pa.int32()), words)
+        joined = self._ids([group + "\n" for group in pc.binary_join(groups, "\n").to_pylist()])
+        line_ends = np.flatnonzero(joined == self.line_end)
+        single = [self._ids([text]) for text in chunks.filter(pc.invert(is_plain)).to_pylist()]
+        starts, counts = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
+        starts[plain] = np.append(0, line_ends + 1)[:-1]
+        counts[plain] = line_ends - starts[plain]
+        counts[~plain] = [len(ids) for ids in single]
+        starts[~plain] = len(joined) + np.cumsum(counts[~plain]) - counts[~plain]
+        self.known = pa.concat_arrays([self.known, chunks])
+        self.starts = np.append(self.starts, starts + len(self.ids))
+        self.counts = np.append(self.counts, counts)
+        self.ids = np.concatenate([self.ids, joined, *single])
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.zeros(0, "<u4"), *(np.array(found.ids, "<u4") for found in coded)])
 
 
 @lru_cache(maxsize=1)
@@ -103,24 +167,23 @@ def write_segments(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> Dat
     is the number of ids before a segment within its part; parts follow each
     other in the order of document ids.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = chunk_encoder(SparkFiles.get(tokenizer_file)), TaskContext.get().partitionId()
         first, size, held, doc_ids = 0, 0, [], []
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
             return pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([first], pa.int64()),
-                pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(h) // 4 for h in held]], pa.list_(pa.int64())),
-                pa.array([idcoder.encode(ids)], pa.binary())], ["part", "first", "doc_ids", "lengths", "coded"])
+                pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(h) for h in held]], pa.list_(pa.int64())),
+                pa.array([idcoder.encode(np.concatenate(held))], pa.binary())], ["part", "first", "doc_ids", "lengths", "coded"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                held.append(ids + end)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                held.append(np.append(ids, end))
                 doc_ids.append(doc_id)
-                size += len(ids) // 4 + 1
+                size += len(held[-1])
                 if size >= SEGMENT:
                     yield segment()
                     first, size, held, doc_ids = first + size, 0, [], []

@@ -226,3 +226,37 @@ def test_new_words_are_encoded_together_with_the_same_ids():
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
         if text is texts[0]:
             assert len(given) < 100
+
+
+def test_known_words_are_not_encoded_again_beside_other_marks():
+    encoder = tokenfiles.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode(["Plum pear fig&&& x\nPlum ###"])
+    whole, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **how):
+            given.extend(texts)
+            return whole.encode_batch_fast(texts, **how)
+
+    encoder.tokenizer = Counting()
+    text = "Plum&&& pear&&&\nPlum fig pear"
+    assert encoder.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert not given
+
+
+def test_texts_of_odd_characters_have_the_ids_of_the_whole_text():
+    encoder = tokenfiles.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), remembered=500)
+    some = random.Random(3)
+    # Texts made up for the test, from words, marks and many kinds of white space.
+    parts = ["a", "the", "don't", "'s", "Z9", " ", "  ", "\n", "\n\n", "\t", "\r\n", ".", "&&", "_", "é", "à", "漢", "😀", "½", "×", "\u0301",
+             *"\x00\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u2029\u205f\u3000\u200b"]
+    for _ in range(10):
+        texts = [None, "", *("".join(some.choices(parts, k=some.randrange(30))) for _ in range(200))]
+        want = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == want
+
+
+@pytest.mark.parametrize("repeats", [1, 6])
+def test_uneven_ids_come_back_from_many_blocks(repeats):
+    ids = np.tile(np.random.default_rng(2).zipf(1.2, 40_000) % 50_257, repeats)
+    assert np.array_equal(idcoder.decode(idcoder.encode(ids)), ids)
